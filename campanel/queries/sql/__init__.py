@@ -1,0 +1,28 @@
+"""Plain DuckDB statements of what the queries return, which the tests compare them with.
+
+Each file is one SELECT over the extracts. A line `-- uses: a, b` makes other files available under their names.
+NaN is recognised by its text: Parquet statistics leave it out, so DuckDB may optimise `isnan` away.
+"""
+
+import re
+from importlib.resources import files
+
+
+def statement(name: str) -> str:
+    """The SQL for `name` as one statement, with everything it uses as common table expressions."""
+    parts: dict[str, str] = {}
+
+    def include(part: str) -> None:
+        if part not in parts:
+            text = files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
+            for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
+                for used in line.split(", "):
+                    include(used)
+            parts[part] = text
+
+    include(name)
+    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"
+
+
+def has_statement(name: str) -> bool:
+    return files(__name__).joinpath(f"{name}.sql").is_file()

@@ -1,0 +1,2 @@
+-- uses: decision_counts
+SELECT * FROM decision_counts

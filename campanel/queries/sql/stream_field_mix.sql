@@ -1,0 +1,2 @@
+-- uses: field_mix_profile
+SELECT * FROM field_mix_profile

@@ -1,0 +1 @@
+SELECT DISTINCT * REPLACE (if(eftsl::TEXT = 'nan', NULL, eftsl) AS eftsl) FROM student_load
