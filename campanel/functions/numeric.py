@@ -1,25 +1,34 @@
-"""Rounding, totals and range guards."""
+"""Rounding, totals and range guards.
+
+The functions that wide tables apply to dozens of columns take SQL text, usually just a column name: a parsed
+expression costs one call into the JVM, where the same one built from Columns costs about fifty.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOTAL_PLACES = 6
+_TOTAL_PLACES = 6
 
 
-def round_half_even(value: Column, places: int) -> Column:
+def round_half_even(value: str, places: int) -> Column:
     """Scale by a power of ten, round to the nearest integer (ties to even) and scale back; never negative zero."""
-    scale = 10.0**places
-    return F.rint(value * scale) / scale + 0.0
+    return F.expr(f"rint(({value}) * 1e{places}) / 1e{places} + 0d")
 
 
-def total(value: Column, where: Column | None = None) -> Column:
+def total(value: str, where: str = "true") -> Column:
     """Aggregate: the sum of `value` over the rows that pass `where`, or 0 if there is nothing to add.
 
     Rounding removes the noise that the order of addition leaves behind, so totals can be compared for ties
     and reversed amounts cancel to exactly 0, however the rows were partitioned.
     """
-    summed = F.sum(value if where is None else F.when(where, value))
-    return round_half_even(F.coalesce(summed, F.lit(0.0)), TOTAL_PLACES)
+    return round_half_even(f"coalesce(sum({value}) FILTER (WHERE {where}), 0d)", _TOTAL_PLACES)
+
+
+def row_total(columns: Sequence[str]) -> Column:
+    """The sum of a row's columns, rounded like `total`."""
+    return round_half_even(" + ".join(f"`{column}`" for column in columns), _TOTAL_PLACES)
 
 
 def share_of_pair(part: Column, other: Column) -> Column:

@@ -55,7 +55,7 @@ def summarise_years(panel: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
         F.count_distinct("prv").alias("n_providers"),
         F.count_if(gap_count(MEASURES) == 0).alias("n_complete"),
-        total(F.col("eftsl_sum")).alias("total_eftsl"),
+        total("eftsl_sum").alias("total_eftsl"),
     )
 
 

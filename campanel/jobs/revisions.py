@@ -77,7 +77,7 @@ def merge_load_files(table: StoredTable, quarantine: StoredTable, chunks: DataFr
 
 def load_by_source(table: StoredTable) -> DataFrame:
     """Per provider-year of the stored load: its lines, its total, and the file it was last restated in, if any."""
-    totals = (F.count("*").alias("n_lines"), total(F.col("eftsl")).alias("total_eftsl"))
+    totals = (F.count("*").alias("n_lines"), total("eftsl").alias("total_eftsl"))
     return table.read().groupBy(*_KEYS, "source_file_id").agg(*totals)
 
 

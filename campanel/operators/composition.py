@@ -5,15 +5,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campanel.functions.numeric import TOTAL_PLACES, round_half_even
+from campanel.functions.numeric import row_total, total
 from campanel.operators.joins import broadcast_if_small, lookup
 
 
-def row_total(columns: Sequence[str]) -> Column:
-    """The sum of the columns, rounded like every other total."""
-    return round_half_even(_sum_of(f"`{column}`" for column in columns), TOTAL_PLACES)
-
-
 def leaders(columns: Sequence[str], largest: str) -> Column:
     """The names of all columns that equal the column `largest`, provided it is above 0."""
     names = ", ".join(f"if(`{column}` = `{largest}`, '{column}', '')" for column in columns)
@@ -57,7 +52,7 @@ def concentration(amounts: DataFrame, keys: Sequence[str], amount: str) -> DataF
     groups = amounts.groupBy(*keys).agg(
         F.max(amount).alias(amount),
         members.alias("n_members"),
-        round_half_even(summed, TOTAL_PLACES).alias("total"),
+        total(amount).alias("total"),
         (F.max(amount) / summed).alias("leader_share"),
         F.greatest(F.lit(0.0), F.least(entropy, F.log2(members))).alias("entropy"),
         (1 - F.sum(value * value) / (summed * summed)).alias("gini_impurity"),

@@ -16,15 +16,17 @@ Range = tuple[float, float]
 Bounds = Mapping[str, Range]
 
 
-class NothingObservedError(ValueError):
-    """A column has no observed value, so no model can be fitted with it."""
+class UnusableColumnError(ValueError):
+    """No model can be fitted with a column."""
 
 
 def observed_profile(df: DataFrame, columns: Sequence[str]) -> Profile:
-    """Profile the columns, refusing any that is wholly null."""
+    """Profile the columns, refusing any that is wholly null or holds an infinity or NaN."""
     summary = profile(df, columns)
     if empty := [column for column, count in zip(columns, summary.n_observed, strict=True) if count == 0]:
-        raise NothingObservedError(f"cannot impute without any observed value of: {', '.join(empty)}")
+        raise UnusableColumnError(f"cannot impute without any observed value of: {', '.join(empty)}")
+    if wild := [column for column, size in zip(columns, summary.magnitudes, strict=True) if not np.isfinite(size)]:
+        raise UnusableColumnError(f"cannot impute with values that are not finite in: {', '.join(wild)}")
     return summary
 
 

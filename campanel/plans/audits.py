@@ -38,14 +38,18 @@ def check_load_lines(lines: DataFrame, providers: DataFrame) -> DataFrame:
 
 def reconcile_load(lines: DataFrame) -> DataFrame:
     """Compare each provider-year's total load with the parts of it that enter the field mix and the two shares."""
-    parts = {"total_eftsl": None, "field_eftsl": has_listed_field()}
-    for name, column, labels in (
-        ("level_eftsl", "course_level", list(LEVEL_SUMS)),
-        ("citizenship_eftsl", "citizenship", list(CITIZENSHIP_SUMS)),
-    ):
-        parts[name] = strip(F.col(column), labels).isin(labels)
-    sums = [total(F.col("eftsl"), where=counted).alias(name) for name, counted in parts.items()]
-    totals = lines.groupBy("code_year").agg(F.count("*").alias("n_lines"), *sums)
+    levels, citizenships = list(LEVEL_SUMS), list(CITIZENSHIP_SUMS)
+    parts = {
+        "total_eftsl": F.lit(True),
+        "field_eftsl": has_listed_field(),
+        "level_eftsl": strip(F.col("course_level"), levels).isin(levels),
+        "citizenship_eftsl": strip(F.col("citizenship"), citizenships).isin(citizenships),
+    }
+    totals = (
+        lines.withColumns({f"in_{part}": counted for part, counted in parts.items()})
+        .groupBy("code_year")
+        .agg(F.count("*").alias("n_lines"), *(total("eftsl", where=f"in_{part}").alias(part) for part in parts))
+    )
     return totals.withColumn("is_reconciled", F.least(*parts) == F.greatest(*parts))
 
 

@@ -46,7 +46,7 @@ def analysis_table(
         .select(*ANALYSIS_COLUMNS, *extra_columns)
     )
     doubles = [name for name, data_type in table.dtypes if data_type == "double"]
-    return table.withColumns({name: round_half_even(F.col(name), _PUBLISHED_PLACES) for name in doubles})
+    return table.withColumns({name: round_half_even(name, _PUBLISHED_PLACES) for name in doubles})
 
 
 def observed_staffing_calibrated(panel: DataFrame) -> DataFrame:

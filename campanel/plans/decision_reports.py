@@ -65,14 +65,14 @@ def load_under_adverse_decisions(lines: DataFrame, decisions: DataFrame) -> Data
         .groupBy("provider_code", "ref_year", "course_id")
         .agg(F.sum("eftsl").alias("eftsl"))
     )
-    affected = F.col("ref_year") >= F.col("adverse_since")
     return (
         lookup(courses, first_adverse, ["course_id"])
+        .withColumn("affected", F.col("ref_year") >= F.col("adverse_since"))
         .groupBy("provider_code", "ref_year")
         .agg(
-            F.count_if(affected).alias("n_courses"),
-            total(F.col("eftsl"), where=affected).alias("affected_eftsl"),
-            total(F.col("eftsl")).alias("total_eftsl"),
+            F.count_if("affected").alias("n_courses"),
+            total("eftsl", where="affected").alias("affected_eftsl"),
+            total("eftsl").alias("total_eftsl"),
         )
         .where(F.col("n_courses") > 0)
         .withColumn("affected_share", F.try_divide("affected_eftsl", "total_eftsl"))

@@ -115,7 +115,7 @@ def file_audit(files: DataFrame, records: DataFrame) -> DataFrame:
         F.count("*").alias("n_records"),
         F.count_if(reason.isNull()).alias("n_accepted"),
         *(F.count_if(reason == name).alias(f"n_bad_{name}") for name in REJECTION_REASONS),
-        total(F.col("eftsl"), where=reason.isNull()).alias("accepted_eftsl"),
+        total("eftsl", where="reason IS NULL").alias("accepted_eftsl"),
     )
     return files.select("file_id", "file_name").join(counts, "file_id", "left").fillna(0)
 

@@ -34,7 +34,7 @@ _IMPUTED_PLACES = 6
 
 def complete_measures(panel: DataFrame, imputer: ChainedImputer) -> DataFrame:
     """Fill every gap in the measures and round them. No row is removed."""
-    rounded = {measure: round_half_even(F.col(measure), _IMPUTED_PLACES) for measure in MEASURES}
+    rounded = {measure: round_half_even(measure, _IMPUTED_PLACES) for measure in MEASURES}
     return imputer.transform(panel).withColumns(rounded)
 
 

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campanel.functions.numeric import share_of_pair, total
+from campanel.functions.numeric import row_total, share_of_pair, total
 from campanel.functions.text import recode, strip
-from campanel.operators.composition import mix_profile, row_total
+from campanel.operators.composition import mix_profile
 
 # The broad fields of education (BFOE): the label in the extracts and its short code.
 FIELD_CODES = {
@@ -61,17 +61,15 @@ def load_sums(lines: DataFrame, keys: Sequence[str | Column] = ("code_year",), b
 
     Also counts the lines, and those that carry each kind of label. Repeated and negative lines count.
     """
-    eftsl = F.col("eftsl")
     breakdowns = {"course_level": LEVEL_SUMS, "citizenship": CITIZENSHIP_SUMS}
     stripped = lines.withColumns({column: strip(F.col(column), list(sums)) for column, sums in breakdowns.items()})
     if by_field:
         breakdowns["primary_bfoe"] = FIELD_CODES
 
-    figures = [F.count("*").alias("n_lines"), total(eftsl).alias("total_eftsl")]
+    figures = [F.count("*").alias("n_lines"), total("eftsl").alias("total_eftsl")]
     for column, sums in breakdowns.items():
-        label = F.col(column)
-        figures.append(F.count(label).alias(f"n_{column}"))
-        figures.extend(total(eftsl, where=label == value).alias(name) for value, name in sums.items())
+        figures.append(F.count(column).alias(f"n_{column}"))
+        figures.extend(total("eftsl", where=f"{column} = '{label}'").alias(name) for label, name in sums.items())
     return stripped.groupBy(*keys).agg(*figures)
 
 

@@ -14,7 +14,13 @@ from campanel.functions.csv_fields import null_if_marked
 from campanel.functions.text import strict_cast
 from campanel.sources.schemas import SourceError, SourceSchema
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 class _Layout(NamedTuple):

@@ -78,10 +78,12 @@ class Extracts:
             return schema.conform(location, name, self._aliases)
         path = str(location)
         if path.startswith("table:"):
-            return schema.conform(self.spark.table(path.removeprefix("table:")), path, self._aliases)
-        if self._is_csv(path):
-            return read_csv(self.spark, path.removeprefix("csv:"), schema, self._aliases)
-        return schema.conform(self.spark.read.parquet(path), path, self._aliases)
+            table = self.spark.table(path.removeprefix("table:"))
+        elif self._is_csv(path):
+            table = read_csv(self.spark, path.removeprefix("csv:"), schema, self._aliases)
+        else:
+            table = self.spark.read.parquet(path)
+        return schema.conform(table, path, self._aliases)
 
     def _is_csv(self, path: str) -> bool:
         if path.startswith("csv:") or path.endswith((".csv", ".csv.gz")):

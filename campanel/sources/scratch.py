@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from campanel.sources.folders import Folder
 
+# Small row groups let many tasks read what few have written.
+_ROW_GROUP_BYTES = 8 * 2**20
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under `spark.checkpoint.dir` that lasts as long as the application."""
@@ -22,7 +25,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache this cuts the lineage, and it tells the optimizer the true size of the result.
     """
     path = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -51,6 +51,6 @@ def track_daily_submissions(feed: Feed) -> StreamingQuery:
         F.count("*").alias("n_lines"),
         F.count_if(eftsl < 0).alias("n_reversals"),
         F.count_if(eftsl.isNull()).alias("n_without_load"),
-        total(eftsl).alias("total_eftsl"),
+        total("eftsl").alias("total_eftsl"),
     )
     return feed.keep_current(totals, ["submitted_on", "ref_year"])

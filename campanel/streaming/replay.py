@@ -11,7 +11,8 @@ from campanel.sources.folders import Folder
 from campanel.sources.scratch import scratch_folder
 from campanel.streaming.feed import Feed
 
-_INPUT_BYTES_PER_STATE_PARTITION = 2**30
+# Every state partition writes a checkpoint per batch, and adaptive execution does not merge them for small inputs.
+_LEAST_BYTES_PER_STATE_PARTITION = 8 * 2**20
 
 
 def replay(extracts: Extracts, source: str, job: Callable[[Feed], StreamingQuery], n_batches: int = 3) -> DataFrame:
@@ -27,14 +28,14 @@ def replay(extracts: Extracts, source: str, job: Callable[[Feed], StreamingQuery
         rows.write.option("maxRecordsPerFile", ceil(rows.count() / n_batches)).parquet(inbox)
         files = spark.read.schema(rows.schema).parquet(inbox).inputFiles()
 
-    by_size = Folder(spark, inbox).size_in_bytes() // _INPUT_BYTES_PER_STATE_PARTITION
+    worthwhile = 1 + Folder(spark, inbox).size_in_bytes() // _LEAST_BYTES_PER_STATE_PARTITION
     feed = Feed(
         spark,
         inbox,
         table=f"{work}/table",
         checkpoint=f"{work}/checkpoint",
         files_per_batch=ceil(len(files) / n_batches),
-        state_partitions=max(spark.sparkContext.defaultParallelism, by_size),
+        state_partitions=min(int(spark.conf.get("spark.sql.shuffle.partitions")), worthwhile),
     )
     job(feed).awaitTermination()
     return feed.stored().read()

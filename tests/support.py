@@ -5,10 +5,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from campanel.queries.sql import statement
 from campanel.sources.schemas import SCHEMAS
+from campanel.sources.scratch import summary_frame
 
 
 def run_sql(name: str, data_dir: str) -> pa.Table:
@@ -19,6 +20,10 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
         return connection.sql(statement(name)).to_arrow_table()
 
 
+def frame_of(spark: SparkSession, ddl: str, *records: tuple) -> DataFrame:
+    return summary_frame(spark, records, ddl)
+
+
 def rows(df: DataFrame) -> list[tuple]:
     """The rows as tuples, in a fixed order with nulls last."""
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is None, value) for value in row])
