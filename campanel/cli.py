@@ -156,7 +156,7 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="campanel", description="Provider-year panels of higher-education statistics.")
+    parser = argparse.ArgumentParser(prog="campanel", description="Build panels of higher-education statistics.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable[[Extracts, Arguments], None]) -> argparse.ArgumentParser:

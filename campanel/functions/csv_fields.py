@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Text that stands for a missing value in the extracts.
 NULL_MARKS = ("", "NA", "N/A", "#N/A", "NULL", "NaN")
+BYTE_ORDER_MARK = "\ufeff"
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 

@@ -25,7 +25,7 @@ def strip(text: Column, usually: Sequence[str] = ()) -> Column:
 
 def last_token(text: Column) -> Column:
     """The last run of characters without white space; null for blank text."""
-    return _null_if_empty(F.regexp_extract(text, r"(?U)(?<!\S)(\S++)\s*+\z", 1))
+    return _null_if_empty(F.regexp_extract(text, r"(?sU)\A(?:.*\s)?(\S++)\s*+\z", 1))
 
 
 def drop_last_tokens(text: Column, count: int) -> Column:
@@ -52,12 +52,15 @@ def contains_any(text: Column, fragments: Iterable[str]) -> Column:
 
 def words_containing(text: Column, fragments: Sequence[str]) -> Column:
     """Every run of letters that holds one of the fragments, in order and with repeats. Fragments are letters only."""
-    if not all(fragment.isalpha() for fragment in fragments):
-        raise ValueError(f"only letters can be part of a word: {list(fragments)}")
-    pattern = rf"(?<!\p{{L}})\p{{L}}*?(?:{'|'.join(fragments)})\p{{L}}*+"
+    pattern = rf"(?<!\p{{L}})\p{{L}}*?{_any_of(fragments)}\p{{L}}*+"
     return F.when(contains_any(text, fragments), F.regexp_extract_all(text, F.lit(pattern), 0))
 
 
+def without_words(text: Column, words: Sequence[str]) -> Column:
+    """Blot out every run of letters that is one of `words`, in any case."""
+    return F.regexp_replace(text, rf"(?iu)(?<!\p{{L}}){_any_of(words)}(?!\p{{L}})", "_") if words else text
+
+
 def name_key(name: Column, ignored_words: Iterable[str]) -> Column:
     """A name's lower-case words and numbers, without `ignored_words`, joined by single spaces; null if none remain."""
     words = F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{Nd}]+"), 0)
@@ -79,5 +82,11 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.array_remove(F.array(*names), "")
 
 
+def _any_of(runs_of_letters: Sequence[str]) -> str:
+    if not all(run.isalpha() for run in runs_of_letters):
+        raise ValueError(f"only letters can be part of a word: {list(runs_of_letters)}")
+    return f"(?:{'|'.join(runs_of_letters)})"
+
+
 def _null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))

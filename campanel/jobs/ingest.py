@@ -33,7 +33,7 @@ def ingest_load_files(chunks: DataFrame, output: str) -> Screened:
 def validate_load(lines: DataFrame, providers: DataFrame, output: str) -> Screened:
     """Store the sound load lines split by year, and quarantine the faulty ones whole, with their `reasons`."""
     checked = check_load_lines(lines, providers)
-    sound = F.col("reasons").isNull()
+    sound = F.col("reasons") == ""
     return _store(Screened(checked.where(sound).drop("reasons"), checked.where(~sound)), output)
 
 

@@ -62,17 +62,18 @@ def store_load(table: StoredTable, lines: DataFrame) -> None:
 def merge_load_files(table: StoredTable, quarantine: StoredTable, chunks: DataFrame) -> None:
     """Replace whole provider-years with their records in the latest delivered file that has any.
 
-    Records that cannot be read go to `quarantine`, which keeps them per file across merges.
+    Records without a `code_year` replace nothing. Those that cannot be read go to `quarantine`, which keeps
+    them per file across merges.
     """
     records = materialize(parse_records(chunks))
     quarantine.declare(rejected(records).schema, ["file_id"])
     quarantine.upsert(rejected(records))
 
-    stored = table.read()
     restated = accepted(records).withColumnsRenamed({"file_id": "source_file_id", "submitted_at": "revised_at"})
-    winners = _newer_than_stored(restated.select(*_KEYS, "source_file_id", "revised_at"), stored, "source_file_id")
+    restatements = restated.select(*_KEYS, "source_file_id", "revised_at")
+    winners = _newer_than_stored(restatements, table.read(), "source_file_id")
     lines = lookup(restated, winners.drop("revised_at"), [*_KEYS, "source_file_id"], "semi")
-    table.upsert(stored.limit(0).unionByName(lines, allowMissingColumns=True))
+    table.upsert(lines)
 
 
 def load_by_source(table: StoredTable) -> DataFrame:
@@ -82,7 +83,8 @@ def load_by_source(table: StoredTable) -> DataFrame:
 
 
 def _unrevised(rows: DataFrame, submission_id: str = "revision_id") -> DataFrame:
-    return rows.withColumns({submission_id: F.lit(None).cast("bigint"), "revised_at": F.lit(None).cast("timestamp_ntz")})
+    never = F.lit(None)
+    return rows.withColumns({submission_id: never.cast("bigint"), "revised_at": never.cast("timestamp_ntz")})
 
 
 def _newer_revisions(revisions: DataFrame, stored: DataFrame) -> DataFrame:

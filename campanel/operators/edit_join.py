@@ -14,6 +14,7 @@ from campanel.sources.scratch import materialize
 MAX_EDITS = 2
 
 _MAX_BLOCKS = 16
+_VARIANTS_PER_TASK = 200_000
 
 
 def near_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -53,7 +54,9 @@ def _signatures(texts: DataFrame, shifts: list[int]) -> DataFrame:
     head = F.substr(text, F.lit(1), start(first))
     middle = F.substr(text, start(first + 1) + first_shift + 1, start(second) - start(first + 1))
     tail = F.substr(text, start(second + 1) + both_shifts + 1)
-    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The texts are small and the work on them is not, so tasks are sized by count instead of by bytes.
+    n_variants = texts.count() * len(shifts) ** 2
+    n_tasks = max(texts.sparkSession.sparkContext.defaultParallelism, n_variants // _VARIANTS_PER_TASK)
     return (
         texts.toDF("text")
         .repartition(n_tasks, text)

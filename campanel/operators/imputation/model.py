@@ -95,7 +95,7 @@ class Replay:
         return np.where(np.isnan(self._observed), estimates, self._observed)
 
     def trace(self, models: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Make further rounds: the moments each visit should be fitted on, and each round's largest and total change."""
+        """Make further rounds. Returns the moments to fit each visit on, and each round's largest and total change."""
         fitted_on, changes = [], []
         for round_models in models.reshape(-1, len(self._order), models.shape[1]):
             start = self._design.copy()

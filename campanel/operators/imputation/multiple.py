@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from campanel.operators.imputation.chained import add_rounds, pattern_moments, unfitted_imputer
 from campanel.operators.imputation.model import ROW_ID
-from campanel.operators.imputation.simple import Bounds
-from campanel.operators.joins import stack
+from campanel.operators.imputation.simple import Bounds, gap_pattern
+from campanel.operators.joins import repeat_rows, stack
 from campanel.session import concurrently
 from campanel.sources.scratch import materialize
 
@@ -18,9 +18,12 @@ def random_completions(df: DataFrame, bounds: Bounds, n_imputations: int, n_roun
     """`df` completed `n_imputations` times over, numbered in the column `imputation`.
 
     Each completion is an independent chain of `n_rounds` rounds in which every visit draws its regression weights
-    from their posterior and adds residual noise to each estimate before clamping it.
+    from their posterior and adds residual noise to each estimate before clamping it. The noise follows from the
+    seed and the row's content, so the result does not depend on the order or partitioning of the rows.
     """
-    rows = materialize(df.withColumn(ROW_ID, F.monotonically_increasing_id()))
+    copies = repeat_rows(df.groupBy(*df.columns).agg(F.count("*").alias("_copies")), F.col("_copies"))
+    row_id = F.xxhash64(gap_pattern(df.columns), *df.columns, "copy_no")
+    rows = materialize(copies.select(*df.columns, row_id.alias(ROW_ID)))
     start = unfitted_imputer(rows, bounds, tolerance=0.0)
     patterns = pattern_moments(rows, start)
     # The weights are random anyway, so their moments need only be right to well within the sampling error.

@@ -1,5 +1,7 @@
 """Data-quality audits. Panel assembly repairs nothing, so these show what it silently drops, blanks or repeats."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from math import prod
 
 from pyspark.sql import DataFrame
@@ -9,7 +11,15 @@ from campanel.functions.numeric import total
 from campanel.functions.text import names_where, strip, words_containing
 from campanel.operators.composition import leaders
 from campanel.operators.joins import broadcast_if_small, lookup, stack
-from campanel.plans.decisions import STANDARD_RULES, KeywordRules, parse_outcomes, yearly_verdicts
+from campanel.plans.decisions import (
+    STANDARD_RULES,
+    KeywordRules,
+    flag_decisions,
+    keyword_flags,
+    parse_outcomes,
+    provider_id,
+    yearly_verdicts,
+)
 from campanel.plans.load import CITIZENSHIP_SUMS, FIELDS, LEVEL_SUMS, has_listed_field, load_by_field
 from campanel.plans.panel import surviving_ids
 from campanel.plans.providers import named_providers
@@ -17,23 +27,25 @@ from campanel.plans.rates import COHORT_SERIES, FIRST_YEAR, RATE_SOURCES, rate_s
 from campanel.plans.staffing import FIGURES, PLAUSIBLE_SESSIONAL_PROP, sessional_prop, staff_figures
 from campanel.sources.extracts import Extracts
 
+# Ordinary words that happen to contain a keyword fragment.
+LOOK_ALIKE_WORDS = ("another", "casualty", "conditioning", "notice", "professional", "successor", "unconditional")
+
 
 def check_load_lines(lines: DataFrame, providers: DataFrame) -> DataFrame:
-    """Add `reasons`: the faults that would keep a load line out of the panel, comma-separated; null if it has none."""
+    """Add `reasons`: the faults that would keep a load line out of the panel, comma-separated, or empty text."""
     code_year, provider_code, ref_year = F.col("code_year"), F.col("provider_code"), F.col("ref_year")
-    reasons = names_where(
-        {
-            "missing_key": code_year.isNull() | provider_code.isNull() | ref_year.isNull(),
-            "key_mismatch": code_year != F.concat(provider_code, F.lit("-"), ref_year),
-            "unknown_provider": F.col("_unknown"),
-            "missing_load": F.col("eftsl").isNull(),
-            "unlisted_field": ~has_listed_field().eqNullSafe(True),
-        }
-    )
+    faults = {
+        "missing_key": code_year.isNull() | provider_code.isNull() | ref_year.isNull(),
+        "key_mismatch": code_year != F.concat(provider_code, F.lit("-"), ref_year),
+        "unknown_provider": F.col("_unknown"),
+        "missing_load": F.col("eftsl").isNull(),
+        "unlisted_field": ~has_listed_field().eqNullSafe(True),
+    }
+    reasons = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
     # The unknown codes are far fewer than the providers, and usually few enough to spare the lines a shuffle.
     unknown = lines.select("provider_code").distinct().join(providers, "provider_code", "anti")
     marked = lookup(lines, broadcast_if_small(unknown.withColumn("_unknown", F.lit(True))), ["provider_code"])
-    return marked.withColumn("reasons", F.nullif(F.array_join(reasons, ","), F.lit(""))).drop("_unknown")
+    return marked.withColumn("reasons", reasons).drop("_unknown")
 
 
 def reconcile_load(lines: DataFrame) -> DataFrame:
@@ -175,7 +187,7 @@ def keyword_hits(outcomes: DataFrame, rules: KeywordRules = STANDARD_RULES) -> D
         # Each row lists its words twice: all of them, to count uses, and then the distinct ones, to count rows.
         is_use = F.col("place") < F.size("words")
         counts = (
-            parse_outcomes(outcomes)
+            (outcomes if column in outcomes.columns else parse_outcomes(outcomes))
             .select(words_containing(F.col(column), fragments).alias("words"))
             .select("words", F.posexplode(F.concat("words", F.array_distinct("words"))).alias("place", "word"))
             .groupBy("word")
@@ -186,6 +198,26 @@ def keyword_hits(outcomes: DataFrame, rules: KeywordRules = STANDARD_RULES) -> D
     return stack(hits)
 
 
+def false_keyword_matches(outcomes: DataFrame, look_alikes: Sequence[str] = LOOK_ALIKE_WORDS) -> DataFrame:
+    """Per decision type and flag: the flagged decisions, and how many of them owe it to look-alike words alone."""
+    careful = keyword_flags(replace(STANDARD_RULES, ignored_words=look_alikes))
+    counts = [
+        F.struct(
+            F.lit(flag).alias("flag"),
+            F.count_if(flag).alias("n_flagged"),
+            F.count_if(F.col(flag) & ~still_holds).alias("n_false"),
+        )
+        for flag, still_holds in careful.items()
+    ]
+    return (
+        flag_decisions(outcomes)
+        .groupBy("decision_type")
+        .agg(F.array(*counts).alias("counts"))
+        .select("decision_type", F.inline("counts"))
+        .withColumn("false_share", F.try_divide("n_false", "n_flagged"))
+    )
+
+
 def row_funnel(extracts: Extracts) -> DataFrame:
     """The rows and provider-years left after each stage of panel assembly.
 
@@ -250,4 +282,4 @@ def _join_matches(extracts: Extracts) -> DataFrame:
 
 
 def _outcomes_per_id(outcomes: DataFrame) -> DataFrame:
-    return parse_outcomes(outcomes).groupBy("prv").agg(F.count("*").alias("n_outcomes"))
+    return outcomes.groupBy(provider_id()).agg(F.count("*").alias("n_outcomes"))

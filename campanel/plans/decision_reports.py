@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campanel.functions.numeric import total
-from campanel.operators.joins import latest_as_of, lookup
+from campanel.operators.joins import broadcast_if_small, latest_as_of, lookup
 from campanel.operators.regression import fit_logistic
 from campanel.plans.decisions import COUNT_KEYS
 from campanel.plans.panel import FINAL_YEAR, long_form, survivor_panel
@@ -47,6 +47,12 @@ def measures_by_verdict(survivors: DataFrame) -> DataFrame:
     )
 
 
+def with_decision_counts(panel: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add each provider-year's decision counts over all decision types; they are null in a year without a decision."""
+    totals = [F.sum(column).alias(column) for column in counts.columns if column not in COUNT_KEYS]
+    return lookup(panel, counts.groupBy("prv", "ref_year").agg(*totals), ["prv", "ref_year"])
+
+
 def with_latest_measures(counts: DataFrame, panel: DataFrame) -> DataFrame:
     """Each year's decision counts beside the provider's figures from its latest panel year up to then."""
     history = panel.groupBy("prv", "ref_year").agg(*(F.avg(measure).alias(measure) for measure in CONTEXT_MEASURES))
@@ -60,18 +66,17 @@ def load_under_adverse_decisions(lines: DataFrame, decisions: DataFrame) -> Data
     `decisions` are flagged decisions. Provider-years without such load are left out.
     """
     first_adverse = decisions.where("dec_negative").groupBy("course_id").agg(F.min("ref_year").alias("adverse_since"))
-    courses = (
-        lines.where(F.col("provider_code").isNotNull() & F.col("ref_year").isNotNull())
-        .groupBy("provider_code", "ref_year", "course_id")
-        .agg(F.sum("eftsl").alias("eftsl"))
-    )
+    dated = lines.where(F.col("provider_code").isNotNull() & F.col("ref_year").isNotNull())
+    # Nearly every line is of another course, so the lines collapse only once the unaffected courses are blanked.
+    affected_course = F.when(F.col("ref_year") >= F.col("adverse_since"), F.col("course_id"))
     return (
-        lookup(courses, first_adverse, ["course_id"])
-        .withColumn("affected", F.col("ref_year") >= F.col("adverse_since"))
+        lookup(dated, broadcast_if_small(first_adverse), ["course_id"])
+        .groupBy("provider_code", "ref_year", affected_course.alias("affected_course"))
+        .agg(F.sum("eftsl").alias("eftsl"))
         .groupBy("provider_code", "ref_year")
         .agg(
-            F.count_if("affected").alias("n_courses"),
-            total("eftsl", where="affected").alias("affected_eftsl"),
+            F.count("affected_course").alias("n_courses"),
+            total("eftsl", where="affected_course IS NOT NULL").alias("affected_eftsl"),
             total("eftsl").alias("total_eftsl"),
         )
         .where(F.col("n_courses") > 0)

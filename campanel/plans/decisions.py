@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campanel.functions.text import contains_any, drop_last_tokens, last_token, strip, whole_number
+from campanel.functions.text import contains_any, drop_last_tokens, last_token, strip, whole_number, without_words
 from campanel.operators.joins import lookup, repeat_rows
 from campanel.sources.schemas import SourceError
 
@@ -18,13 +18,14 @@ _DATE_TOKENS = 3
 
 @dataclass(frozen=True)
 class KeywordRules:
-    """Case-sensitive fragments that mark a decision. They also match inside words."""
+    """Case-sensitive fragments that mark a decision. They also match inside words, except in `ignored_words`."""
 
     extension: Sequence[str]
     rejected_description: Sequence[str]
     rejected_course: Sequence[str]
     condition: Sequence[str]
     topics: Mapping[str, Sequence[str]]
+    ignored_words: Sequence[str] = ()
 
     @property
     def flags(self) -> list[str]:
@@ -46,35 +47,43 @@ STANDARD_RULES = KeywordRules(
 )
 
 
+def provider_id() -> Column:
+    """An outcome's provider id without its padding, as `prv`. Case is kept."""
+    return strip(F.col("provider_id")).alias("prv")
+
+
 def parse_outcomes(outcomes: DataFrame) -> DataFrame:
     """Add the cleaned provider id `prv`, and split the title into `description`, `year_text` and `ref_year`.
 
     A title ends in day, month and year. `ref_year` is null if its last token is not a whole number.
     """
     title = F.col("title")
-    return outcomes.withColumns(
-        {
-            "prv": strip(F.col("provider_id")),
-            "description": drop_last_tokens(title, _DATE_TOKENS),
-            "year_text": last_token(title),
-        }
-    ).withColumn("ref_year", whole_number(F.col("year_text")))
+    parts = F.struct(drop_last_tokens(title, _DATE_TOKENS).alias("description"), last_token(title).alias("year_text"))
+    # Behind a plain alias, Spark would run the patterns again for every filter condition that mentions a part.
+    parsed = outcomes.select("*", provider_id(), F.inline(F.array(parts)))
+    return parsed.withColumn("ref_year", whole_number(F.col("year_text")))
 
 
-def flag_decisions(outcomes: DataFrame, rules: KeywordRules = STANDARD_RULES) -> DataFrame:
-    """Keep the registration and accreditation decisions, other than mere extensions, and flag each by keywords.
+def keyword_flags(rules: KeywordRules) -> dict[str, Column]:
+    """The flags of a parsed outcome.
 
-    A decision is negative if it rejects or imposes conditions. Without any text, the topic flags are null and
-    the decision does not count as conditional, whatever its title says.
+    Without any text, the topic flags are null and the outcome is not conditional, whatever its title says.
     """
-    text, description = F.col("outcome_text"), F.col("description")
+    text, description = (without_words(F.col(name), rules.ignored_words) for name in ("outcome_text", "description"))
     course_rejected = contains_any(F.coalesce("course_id", F.lit("")), rules.rejected_course)
     conditional = contains_any(description, rules.condition) | contains_any(text, rules.condition)
-    flags = {
+    return {
         "dec_rejected": contains_any(description, rules.rejected_description) | course_rejected,
-        "dec_condition": text.isNotNull() & conditional,
+        "dec_condition": F.col("outcome_text").isNotNull() & conditional,
         **{flag: contains_any(text, fragments) for flag, fragments in rules.topics.items()},
     }
+
+
+def flag_decisions(outcomes: DataFrame, rules: KeywordRules = STANDARD_RULES) -> DataFrame:
+    """Keep the registration and accreditation decisions, other than mere extensions, and flag each by keywords.
+
+    A decision is negative if it rejects or imposes conditions.
+    """
     decisions = (
         outcomes.where(F.col("outcome_type") == "Decision")
         .withColumn("decision_type", strip(F.col("decision_type"), DECISION_TYPES))
@@ -82,16 +91,22 @@ def flag_decisions(outcomes: DataFrame, rules: KeywordRules = STANDARD_RULES) ->
     )
     return (
         parse_outcomes(decisions)
-        .where(~contains_any(description, rules.extension))
-        .withColumns(flags)
+        .where(~contains_any(without_words(F.col("description"), rules.ignored_words), rules.extension))
+        .withColumns(keyword_flags(rules))
         .withColumn("dec_negative", F.col("dec_rejected") | F.col("dec_condition"))
     )
 
 
+def repeated_listings(register: DataFrame) -> DataFrame:
+    """The few ids that the register lists more than once, as `prv`, with their number of `listings`."""
+    listings = register.groupBy(F.col("provider_id").alias("prv")).agg(F.count("*").alias("listings"))
+    return listings.where(F.col("listings") > 1)
+
+
 def decision_flags(outcomes: DataFrame, register: DataFrame, rules: KeywordRules = STANDARD_RULES) -> DataFrame:
     """The flagged decisions, each repeated for every time the register lists its provider, and at least once."""
     columns = ["outcome_id", "prv", "year_text", "decision_type", "dec_negative", *rules.flags]
-    listed = _with_listings(flag_decisions(outcomes, rules).select(*columns), register)
+    listed = _with_listings(flag_decisions(outcomes, rules).select(*columns), repeated_listings(register))
     return repeat_rows(listed, F.col("listings")).select(*columns)
 
 
@@ -106,16 +121,16 @@ def tally_decisions(outcomes: DataFrame, rules: KeywordRules = STANDARD_RULES) -
     return flag_decisions(outcomes, rules).groupBy(*COUNT_KEYS).agg(*counts).dropna(subset=COUNT_KEYS)
 
 
-def weigh_by_listings(tallies: DataFrame, register: DataFrame) -> DataFrame:
-    """Count each decision once per register entry of its provider, by multiplying instead of repeating rows."""
+def weigh_by_listings(tallies: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Count each decision once per listing of its provider in `repeated_listings`, without repeating any row."""
     counts = [column for column in tallies.columns if column not in COUNT_KEYS]
     weighted = [(F.col(count) * F.col("listings")).alias(count) for count in counts]
-    return _with_listings(tallies, register).select(*COUNT_KEYS, *weighted)
+    return _with_listings(tallies, repeated).select(*COUNT_KEYS, *weighted)
 
 
 def decision_counts(outcomes: DataFrame, register: DataFrame, rules: KeywordRules = STANDARD_RULES) -> DataFrame:
     """The rows of `decision_flags` that have a provider id and a readable year, counted per flag."""
-    return weigh_by_listings(tally_decisions(outcomes, rules), register)
+    return weigh_by_listings(tally_decisions(outcomes, rules), repeated_listings(register))
 
 
 def yearly_verdicts(outcomes: DataFrame, rules: KeywordRules = STANDARD_RULES, strict: bool = False) -> DataFrame:
@@ -135,7 +150,5 @@ def undated_decisions(outcomes: DataFrame, rules: KeywordRules = STANDARD_RULES)
     return undated.select(*outcomes.columns, "year_text", "dec_negative")
 
 
-def _with_listings(rows: DataFrame, register: DataFrame) -> DataFrame:
-    listings = register.groupBy(F.col("provider_id").alias("prv")).agg(F.count("*").alias("listings"))
-    # Only the few ids that are listed repeatedly change anything, which keeps this side of the join small.
-    return lookup(rows, listings.where(F.col("listings") > 1), ["prv"]).fillna({"listings": 1})
+def _with_listings(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    return lookup(rows, repeated, ["prv"]).fillna({"listings": 1})

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campanel.functions.csv_fields import (
+    BYTE_ORDER_MARK,
     is_plain_decimal,
     null_if_marked,
     plain_double,
@@ -30,7 +31,9 @@ _RECORDS_PER_CHUNK = 1000
 
 def chunks_from_table(files: DataFrame) -> DataFrame:
     """Chunk the files held in `csv_text`. Every file with a header has a chunk, even if it has no record."""
-    lines = F.array_remove(F.split(F.regexp_replace("csv_text", r"\A\ufeff", ""), r"\r?\n"), "")
+    text = F.col("csv_text")
+    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    lines = F.array_remove(F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"), "")
     starts = F.sequence(F.lit(2), F.size("lines") + 1, F.lit(_RECORDS_PER_CHUNK))
     chunks = F.transform(starts, lambda start: F.slice("lines", start, _RECORDS_PER_CHUNK))
     return (
@@ -142,7 +145,9 @@ def inferred_types(chunks: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return cells.groupBy("file_id", (F.col("place") + 1).alias("column_position"), "column_name").agg(
-        inferred_type.alias("inferred_type"), n_values.alias("n_values"), (F.count("text") - n_values).alias("n_missing")
+        inferred_type.alias("inferred_type"),
+        n_values.alias("n_values"),
+        (F.count("text") - n_values).alias("n_missing"),
     )
 
 

@@ -37,13 +37,22 @@ def measure_profile(panel: DataFrame) -> DataFrame:
 
 def measure_quantiles(panel: DataFrame) -> DataFrame:
     """Per sub-sector, year and measure: five quantiles from a mergeable sketch, each within 0.1% of its true rank."""
-    value = F.col("measure_value")
-    sketch = F.percentile_approx(value, list(QUANTILES.values()), _QUANTILE_ACCURACY)
+    # Sketching the measures side by side keeps the groups few enough for Spark to aggregate without sorting.
+    sketches = [
+        F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(measure).alias("n_values"),
+            F.expr(f"percentile_approx({measure}, array{tuple(QUANTILES.values())}, {_QUANTILE_ACCURACY}) AS found"),
+        )
+        for measure in MEASURES
+    ]
     return (
-        long_form(panel, BENCHMARK_KEYS)
-        .where(value.isNotNull())
-        .groupBy(*BENCHMARK_KEYS, "measure")
-        .agg(F.count(value).alias("n_values"), *(sketch[i].alias(name) for i, name in enumerate(QUANTILES)))
+        panel.groupBy(*BENCHMARK_KEYS)
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(*BENCHMARK_KEYS, F.inline("sketches"))
+        .where(F.col("n_values") > 0)
+        .withColumns({name: F.col("found")[i] for i, name in enumerate(QUANTILES)})
+        .drop("found")
     )
 
 

@@ -50,6 +50,11 @@ def decision_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.keyword_hits(Extracts(spark, data_dir)["regulator_outcomes"])
 
 
+def keyword_false_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each decision flag is overstated by words that only resemble its keywords."""
+    return audits.false_keyword_matches(Extracts(spark, data_dir)["regulator_outcomes"])
+
+
 def panel_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows and provider-years each stage of panel assembly loses or adds."""
     return audits.row_funnel(Extracts(spark, data_dir))

@@ -42,6 +42,12 @@ def measures_by_decision_outcome(spark: SparkSession, data_dir: str) -> DataFram
     return decision_reports.measures_by_verdict(survivor_panel(raw_panel(extracts), extracts))
 
 
+def panel_with_decision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole raw panel with its decision counts. Unlike the survivor panel, it drops and doubles no row."""
+    extracts = Extracts(spark, data_dir)
+    return decision_reports.with_decision_counts(raw_panel(extracts), _counts(extracts))
+
+
 def decisions_with_latest_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's decisions beside the provider's most recent panel figures, also after the statistics end."""
     extracts = Extracts(spark, data_dir)

@@ -17,6 +17,11 @@ def sector_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.checked_benchmarks(Extracts(spark, data_dir)["sector_averages"])
 
 
+def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The student-load lines as every job sees them: typed by column name, with NaN as null, otherwise unchanged."""
+    return Extracts(spark, data_dir)["student_load"]
+
+
 def performance_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six success and attrition rates of each provider-year from 2013 on."""
     return rates.performance_rates(Extracts(spark, data_dir))

@@ -1,11 +1,15 @@
 """Plain DuckDB statements of what the queries return, which the tests compare them with.
 
-Each file is one SELECT over the extracts. A line `-- uses: a, b` makes other files available under their names.
+Each `.sql` file lies beside its query and is one SELECT over the extracts. A line `-- uses: a, b` makes other
+files available under their names.
+
 NaN is recognised by its text: Parquet statistics leave it out, so DuckDB may optimise `isnan` away.
 """
 
 import re
-from importlib.resources import files
+from pathlib import Path
+
+_FILES = {file.stem: file for file in Path(__file__).parent.glob("*/*.sql")}
 
 
 def statement(name: str) -> str:
@@ -14,7 +18,7 @@ def statement(name: str) -> str:
 
     def include(part: str) -> None:
         if part not in parts:
-            text = files(__name__).joinpath(f"{part}.sql").read_text(encoding="utf-8")
+            text = _FILES[part].read_text(encoding="utf-8")
             for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
                 for used in line.split(", "):
                     include(used)
@@ -25,4 +29,4 @@ def statement(name: str) -> str:
 
 
 def has_statement(name: str) -> bool:
-    return files(__name__).joinpath(f"{name}.sql").is_file()
+    return name in _FILES

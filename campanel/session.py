@@ -19,6 +19,10 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column triples the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Assembling the panel alone compiles most of the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # The application has one user; a class loader per session only slows that compiling down.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

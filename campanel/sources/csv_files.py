@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from campanel.functions.csv_fields import null_if_marked
+from campanel.functions.csv_fields import BYTE_ORDER_MARK, null_if_marked
 from campanel.functions.text import strict_cast
 from campanel.sources.schemas import SourceError, SourceSchema
 
@@ -84,7 +84,7 @@ def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]
 def _read_layout(
     spark: SparkSession, files: list[str], layout: _Layout, schema: SourceSchema, aliases: Mapping[str, str] | None
 ) -> DataFrame:
-    header = next(csv.reader([layout.header_line.removeprefix("\ufeff")]))
+    header = next(csv.reader([layout.header_line.removeprefix(BYTE_ORDER_MARK)]))
     positions = schema.positions(header, files[0], aliases)
     names = {position: name for name, position in positions.items()}
     as_text = StructType([StructField(names.get(i, f"_ignored_{i}"), StringType()) for i in range(len(header))])

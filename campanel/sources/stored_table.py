@@ -29,9 +29,8 @@ class StoredTable:
     def exists(self) -> bool:
         return self._log.newest() is not None
 
-    def notes(self) -> dict:
-        """What the last `append` recorded."""
-        return self._current()["notes"]
+    def highest_appended_key(self) -> int | None:
+        return self._current()["highest_key"]
 
     def live_folders(self) -> list[str]:
         state = self._current()
@@ -47,19 +46,23 @@ class StoredTable:
         before = self._log.newest()
         self._log.add(_new_state(rows.schema, keys, [self._write(rows)]), before)
 
-    def append(self, rows: DataFrame, notes: dict) -> None:
-        """Add rows whose keys have never been in the table, and record `notes` in the same step."""
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to a table with one integer key. Their keys must never have been in it."""
         state = self._current()
-        self._log.add({**state, "base": [*state["base"], self._write(rows)], "notes": notes}, state)
+        (key,) = state["keys"]
+        added = self._write(rows)
+        highest = self._scan([added], _schema(state)).select(F.greatest(F.max(key), F.lit(state["highest_key"])))
+        self._log.add({**state, "base": [*state["base"], added], "highest_key": highest.first()[0]}, state)
 
     def upsert(self, rows: DataFrame, removed: Column | None = None) -> None:
         """Replace all stored rows of the keys that occur in `rows`. Doing so twice is the same as doing it once.
 
         A row for which `removed` is true is not stored itself; it serves to leave its key without rows.
+        Columns that `rows` lacks are stored as null, and those that the table lacks are dropped.
         """
         state = self._current()
         marks = {"_version": F.lit(state["version"] + 1), "_removed": F.lit(False) if removed is None else removed}
-        change = self._write(rows.withColumns(marks).select(*_schema(state).names, *marks))
+        change = self._write(rows.withColumns(marks).to(_change_schema(state)))
         self._log.add({**state, "changes": [*state["changes"], change]}, state)
         if len(state["changes"]) >= self._max_changes:
             self.compact()
@@ -77,7 +80,7 @@ class StoredTable:
         keys, base = state["keys"], self._scan(state["base"], _schema(state))
         if not state["changes"]:
             return base
-        changes = self._scan(state["changes"], _schema(state).add("_version", "integer").add("_removed", "boolean"))
+        changes = self._scan(state["changes"], _change_schema(state))
         newest = changes.groupBy(*keys).agg(F.max("_version").alias("_version"))
         if len(state["changes"]) > 1:
             changes = lookup(changes, newest, [*keys, "_version"], "semi", match_nulls=True)
@@ -101,8 +104,13 @@ class StoredTable:
 
 
 def _new_state(schema: StructType, keys: Sequence[str], base: list[str]) -> dict:
-    return {"schema": schema.toNullable().jsonValue(), "keys": list(keys), "base": base, "changes": [], "notes": {}}
+    layout = {"schema": schema.toNullable().jsonValue(), "keys": list(keys)}
+    return {**layout, "base": base, "changes": [], "highest_key": None}
 
 
 def _schema(state: dict) -> StructType:
     return StructType.fromJson(state["schema"])
+
+
+def _change_schema(state: dict) -> StructType:
+    return _schema(state).add("_version", "integer").add("_removed", "boolean")

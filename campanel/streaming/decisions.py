@@ -9,6 +9,7 @@ from campanel.plans.decisions import (
     STANDARD_RULES,
     KeywordRules,
     flag_decisions,
+    repeated_listings,
     tally_decisions,
     weigh_by_listings,
 )
@@ -21,8 +22,9 @@ _ALERT_COLUMNS = ("outcome_id", "prv", "ref_year", "decision_type", "dec_rejecte
 
 def track_decision_counts(feed: Feed, register: DataFrame, rules: KeywordRules = STANDARD_RULES) -> StreamingQuery:
     """Keep the decision counts current. An outcome counts in the year of its title, whenever it arrives."""
+    repeated = materialize(repeated_listings(register))
     tallies = tally_decisions(feed.read("regulator_outcomes"), rules)
-    return feed.keep_current(tallies, COUNT_KEYS, lambda changed: weigh_by_listings(changed, register))
+    return feed.keep_current(tallies, COUNT_KEYS, lambda changed: weigh_by_listings(changed, repeated))
 
 
 def raise_adverse_alerts(feed: Feed, providers: DataFrame, rules: KeywordRules = STANDARD_RULES) -> StreamingQuery:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from campanel.operators.joins import broadcast_if_small
 from campanel.session import overriding, prepare
 from campanel.sources.schemas import SCHEMAS
 from campanel.sources.scratch import summary_frame
@@ -25,7 +26,6 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_BROADCAST_IDS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class Feed:
     inbox: str
     table: str
     checkpoint: str
-    files_per_batch: int = 1000
+    files_per_batch: int = 100
     interval: str | None = None
     state_partitions: int | None = None
 
@@ -70,7 +70,7 @@ class Feed:
         The table itself is the memory of what has been seen, so there is no state that grows with every row.
         """
         table = self._declare(rows, [id_column], finish)
-        return self._start(rows, "append", lambda batch: _append_unseen(table, batch, id_column, finish))
+        return self._start(rows, "append", lambda batch: table.append(finish(_unseen(batch, table, id_column))))
 
     def _declare(self, stream: DataFrame, keys: Sequence[str], finish: Finish) -> StoredTable:
         table = self.stored()
@@ -88,21 +88,13 @@ class Feed:
             return writer.foreachBatch(lambda batch, _: land(batch)).start()
 
 
-def _append_unseen(table: StoredTable, batch: DataFrame, id_column: str, finish: Finish) -> None:
-    """Ids mostly rise, so only the few at or below the highest stored one are looked for in the table."""
-    row_id, stored_up_to = F.col(id_column), table.notes().get("highest_id")
-    suspect = row_id <= F.lit(stored_up_to)
-    unique = rows = batch.dropDuplicates([id_column]).persist()
-    try:
-        lowest, highest, n_suspects = unique.agg(
-            F.min(row_id), F.greatest(F.max(row_id), F.lit(stored_up_to)), F.count_if(suspect)
-        ).first()
-        if n_suspects:
-            suspects = unique.select(id_column).where(suspect)
-            if n_suspects <= _BROADCAST_IDS:
-                suspects = F.broadcast(suspects)
-            seen = table.read().select(id_column).where(row_id >= lowest).join(suspects, id_column, "semi")
-            rows = unique.join(seen, id_column, "anti")
-        table.append(finish(rows), {"highest_id": highest})
-    finally:
-        unique.unpersist()
+def _unseen(batch: DataFrame, table: StoredTable, id_column: str) -> DataFrame:
+    """One row per id that the table lacks. Ids mostly rise, so few are low enough to be worth looking for."""
+    unique, row_id = batch.dropDuplicates([id_column]), F.col(id_column)
+    if (highest := table.highest_appended_key()) is None:
+        return unique
+    suspects = broadcast_if_small(batch.select(row_id).where(row_id <= highest).distinct())
+    if (lowest := suspects.agg(F.min(row_id)).first()[0]) is None:
+        return unique
+    seen = table.read().select(row_id).where(row_id >= lowest).join(suspects, id_column, "semi")
+    return unique.join(seen, id_column, "anti")

@@ -27,7 +27,16 @@ _ARROW_TYPES = {
 _CODES = range(1, 61)
 _YEARS = range(2011, 2019)
 _SUBSECTORS = ["university", "for_profit", "vocational"]
-_NAMES = ["The {} College Pty Ltd", "{} College", "{}  COLLEGE, Limited ", '{} "Colege"', "École\n{}", "The Ltd", "NA", ""]
+_NAMES = [
+    "The {} College Pty Ltd",
+    "{} College",
+    "{}  COLLEGE, Limited ",
+    '{} "Colege"',
+    "École\n{}",
+    "The Ltd",
+    "NA",
+    "",
+]
 _TITLES = [
     "Renew registration 3 May {}",
     "  Notice\tof conditions\n1 June {}.0 \xa0",

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from campanel.queries.sql import statement
+from campanel.queries.statements import statement
 from campanel.sources.schemas import SCHEMAS
 from campanel.sources.scratch import summary_frame
 

@@ -127,3 +127,13 @@ def test_multiple_imputation_recovers_hidden_values_and_their_spread(spark):
     assert pooled.std_error > truth.b.sem()
     assert completed.select(F.stddev("b")).first()[0] == pytest.approx(truth.b.std(), rel=0.04)
     assert pool_means(completed, [], "a").first().between_variance == pytest.approx(0, abs=1e-20)
+
+
+def test_random_completions_ignore_row_order_and_tell_copies_apart(spark):
+    table = pd.concat([correlated(150, 0.2)] * 2, ignore_index=True)
+    forwards, backwards = (
+        random_completions(frame(spark, ordered), WIDE, n_imputations=2, n_rounds=2, seed=3).toPandas()
+        for ordered in (table, table[::-1])
+    )
+    assert_same_rows(forwards, backwards)
+    assert forwards[forwards.row.isin(table.row[table.a.isna()])].a.is_unique

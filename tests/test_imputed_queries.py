@@ -120,8 +120,8 @@ def test_holdout_error(spark, data_dir):
         test, train = (~np.isnan(target) & ((panel.subsector == subsector) == held) for held in (True, False))
         predict = dense.bayesian_ridge(features[train], target[train])
         errors = predict(features[test]).clip(*MEASURE_BOUNDS[measure]) - target[test]
-        baseline = np.sqrt(np.mean((target[train].mean() - target[test]) ** 2))
-        expected.append((measure, subsector, train.sum(), test.sum(), np.sqrt(np.mean(errors**2)), errors.mean(), baseline))
+        rmse, baseline = np.sqrt(np.mean(np.square([errors, target[train].mean() - target[test]]), axis=1))
+        expected.append((measure, subsector, train.sum(), test.sum(), rmse, errors.mean(), baseline))
     actual = imputation.imputation_holdout_error(spark, data_dir)
     assert_same_rows(actual, pd.DataFrame(expected, columns=actual.columns), 1e-8)
 

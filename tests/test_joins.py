@@ -19,7 +19,8 @@ CLUSTER_IN_MINIATURE = {
 
 
 @pytest.fixture
-def cluster(spark):
+def cluster(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_HOT_KEY_ROWS", 1000)
     with overriding(spark, CLUSTER_IN_MINIATURE):
         yield spark
 
@@ -42,9 +43,11 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(cluster, hot_key):
     assert largest_task_share(lookup(facts, totals, ["key"])) < 0.1
 
 
-@pytest.mark.parametrize(("hot_frame", "how"), [("a", "left"), ("b", "left"), ("b", "full")])
-def test_align_splits_a_key_that_is_hot_in_any_frame(cluster, hot_frame, how):
-    frames = [keyed(cluster, name, "1" if name == hot_frame else None) for name in "abc"]
+@pytest.mark.parametrize(
+    ("hot_frame", "hot_key", "how"), [("a", "1", "left"), ("a", "NULL", "left"), ("b", "1", "left"), ("b", "1", "full")]
+)
+def test_align_splits_a_key_that_is_hot_in_any_frame(cluster, hot_frame, hot_key, how):
+    frames = [keyed(cluster, name, hot_key if name == hot_frame else None) for name in "abc"]
     assert largest_task_share(align(frames, "key", how)) < 0.1
 
 
@@ -56,8 +59,9 @@ def test_lookup_matches_null_keys_only_on_request(spark):
     assert rows(lookup(facts, labels, ["key"], "inner", match_nulls=True)) == [("a", 1), (None, 2)]
 
 
-@pytest.mark.parametrize("how", ["left", "full"])
-def test_align_equals_chained_outer_joins(spark, how):
+@pytest.mark.parametrize(("how", "hot"), [("left", False), ("left", True), ("full", False)])
+def test_align_equals_chained_outer_joins(spark, monkeypatch, how, hot):
+    monkeypatch.setattr(joins, "_has_hot_key", lambda keys: hot)
     keys = {"a": [1, 1, 2, 5, None], "b": [1, 1, 3, None, None], "c": [2, 3, 3, 4]}
     a, b, c = (frame_of(spark, f"{name} int, key int", *enumerate(values)) for name, values in keys.items())
     assert rows(align([a, b, c], "key", how)) == rows(a.join(b, "key", how).join(c, "key", how))
@@ -87,4 +91,5 @@ def test_latest_as_of_never_looks_ahead_or_past_a_gap_in_the_figures(spark):
 def test_repeat_rows_across_chunk_boundaries(spark):
     counts = [1, 2, 9_999, 10_000, 10_001, 45_678]
     repeated = repeat_rows(frame_of(spark, "times bigint", *zip(counts)), F.col("times"))
-    assert rows(repeated.groupBy("times").count()) == [(count, count) for count in counts]
+    copies = repeated.groupBy("times").agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no") + 1)
+    assert rows(copies) == [(count,) * 4 for count in counts]

@@ -95,7 +95,8 @@ def test_peer_clusters_are_settled_and_beat_grouping_by_dominant_field(spark, da
 
 def test_register_matches_equal_comparing_all_pairs(spark, data_dir):
     names = run_sql("provider_names", data_dir).to_pandas()
-    ours, theirs = names.query("source == 'providers'"), names.query("source == 'register'").dropna(subset="stripped_id")
+    ours = names.query("source == 'providers'")
+    theirs = names.query("source == 'register'").dropna(subset="stripped_id")
     closest = {}
     for provider in ours[~ours.stripped_id.isin(theirs.stripped_id)].dropna(subset="name_key").itertuples():
         for entry in theirs[~theirs.stripped_id.isin(ours.stripped_id)].dropna(subset="name_key").itertuples():

@@ -38,9 +38,9 @@ def test_mix_profile_worked_cases(spark):
 
 
 def test_concentration_keeps_ties_and_is_exact_for_a_sole_member(spark):
-    amounts = frame_of(spark, "market string, id int, x double", ("m", 1, 20), ("m", 2, 20), ("m", 3, 10), (None, 4, 0.7))
-    leaders = concentration(amounts, ["market"], "x").select("id", "n_members", "leader_share", "entropy", "gini_impurity")
-    *tied, sole = rows(leaders)
+    members = [("m", 1, 20), ("m", 2, 20), ("m", 3, 10), (None, 4, 0.7)]
+    leaders = concentration(frame_of(spark, "market string, id int, x double", *members), ["market"], "x")
+    *tied, sole = rows(leaders.select("id", "n_members", "leader_share", "entropy", "gini_impurity"))
     assert tied == [pytest.approx((i, 3, 0.4, log2(5) - 0.8, 0.64)) for i in (1, 2)]
     assert sole == (4, 1, 1.0, 0.0, 0.0)
 
@@ -101,7 +101,8 @@ def test_k_means_fills_as_many_clusters_as_it_can(spark, n_distinct, n_clusters)
 
 
 def test_correlation_is_null_where_it_is_undefined(spark):
-    table = frame_of(spark, "a double, b double, flat double, lone double", (1, -2, 0.1, 5), (2, -4, 0.1, None), (4, -8, None, None))
+    records = [(1, -2, 0.1, 5), (2, -4, 0.1, None), (4, -8, None, None)]
+    table = frame_of(spark, "a double, b double, flat double, lone double", *records)
     found = {(a, b): (n, r) for a, b, n, r in pairwise_correlations(table, table.columns).collect()}
     assert found["a", "b"] == (3, pytest.approx(-1)) and found["a", "b"][1] >= -1
     assert (found["a", "flat"], found["a", "lone"], len(found)) == ((2, None), (1, None), 6)
@@ -114,7 +115,8 @@ def test_correlation_is_null_where_it_is_undefined(spark):
 )
 def test_least_squares_gives_no_estimates_where_there_are_none(spark, n_rows, second, target):
     table = spark.range(n_rows).selectExpr("double(id) AS a", f"double({second}) AS b", f"{target} AS y")
-    assert rows(least_squares(table, "y", ["a", "b"])) == [(term, None, None, n_rows, None) for term in ("a", "b", "intercept")]
+    expected = [(term, None, None, n_rows, None) for term in ("a", "b", "intercept")]
+    assert rows(least_squares(table, "y", ["a", "b"])) == expected
 
 
 def test_logistic_regression_with_a_constant_feature_or_a_single_class(spark):

@@ -3,7 +3,7 @@
 import pytest
 
 from campanel.queries.catalog import QUERIES
-from campanel.queries.sql import has_statement
+from campanel.queries.statements import has_statement
 from tests.support import assert_same_rows, run_sql
 
 STATED = [name for name in QUERIES if has_statement(name)]

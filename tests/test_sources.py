@@ -36,7 +36,8 @@ def test_published_csv_gives_back_every_character(spark, tmp_path):
         return "".join(rng.choices(pieces, k=rng.randint(0, 4))) if rng.random() < 0.9 else None
 
     records = [(note(), rng.choice([None, 1e-7, 0.1 + 0.2]), rng.choice([None, True]), note()) for _ in range(3000)]
-    table = frame_of(spark, "first string, x double, flag boolean, last string", *records, ("long" * 50_000, 1, False, ""))
+    records.append(("long" * 50_000, 1, False, ""))
+    table = frame_of(spark, "first string, x double, flag boolean, last string", *records)
     assert rows(publish_csv(Folder(spark, tmp_path), {"out": table})["out"]) == rows(table)
 
 
@@ -77,7 +78,8 @@ def test_csv_faults_are_reported(spark, tmp_path):
 
 
 def test_extract_can_be_a_view_a_renamed_file_or_one_file_per_cohort(spark, tmp_path):
-    write_files(tmp_path, {"provider_register.csv": "Id,provider_name,Category\nP1,n,c\n", "dom.txt": "code_year,success_rate\nk,1\n"})
+    write_files(tmp_path, {"provider_register.csv": "Id,provider_name,Category\nP1,n,c\n"})
+    write_files(tmp_path, {"dom.txt": "code_year,success_rate\nk,1\n"})
     frame_of(spark, "success_rate float, code_year string", (float("nan"), "k")).createOrReplaceTempView("overseas")
     cohorts = {"domestic": f"csv:{tmp_path}/dom.txt", "international": "table:overseas"}
     extracts = Extracts(spark, str(tmp_path), {"success_cohorts": cohorts}, aliases={"Id": "provider_id"})
@@ -91,8 +93,9 @@ def test_extract_can_be_a_view_a_renamed_file_or_one_file_per_cohort(spark, tmp_
 def test_failed_write_keeps_the_earlier_output_and_a_new_one_sets_it_aside(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     publish_csv(folder, {"a": spark.range(3), "b": spark.range(3)})
+    failing = spark.range(1).selectExpr("string(raise_error('stopped')) AS id")
     with pytest.raises(Exception, match="stopped"):
-        publish_csv(folder, {"a": spark.range(5), "b": spark.range(1).selectExpr("string(raise_error('stopped')) AS id")})
+        publish_csv(folder, {"a": spark.range(5), "b": failing})
     assert spark.read.csv(folder / "a", header=True).count() == 3
 
     assert publish_csv(folder, {"a": spark.range(0)})["a"].count() == 0
@@ -100,7 +103,7 @@ def test_failed_write_keeps_the_earlier_output_and_a_new_one_sets_it_aside(spark
     assert spark.read.csv(str(next(tmp_path.glob("_replaced/*/a"))), header=True).count() == 3
 
 
-def test_intermediate_results_go_to_the_checkpoint_folder(spark, tmp_path):
+def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     files = materialize(spark.range(5)).inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(root.removeprefix("file:") in file for file in files)
