@@ -1,19 +1,25 @@
 """An exact join of texts that are at most two edits apart, without comparing all pairs.
 
 Cut one text into blocks. Two edits touch at most two of them, so the other text contains all remaining blocks
-unchanged, displaced by at most one character per edit. Each text is hashed once for every way of leaving two
-blocks out, and only texts that share a hash are compared. A hash covers nearly the whole text, so the common
-words that make shorter keys hot do not bring texts together, and the number of hashes per text is bounded.
+unchanged, displaced by at most one character per edit. Each text therefore gets a signature for every way of
+leaving two blocks out, and only texts that share a signature are compared.
+
+A signature covers nearly the whole text, so common words do not bring texts together. Where many texts share one
+all the same, they differ only in the blocks left out, and the search is repeated on just those.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campanel.operators.joins import lookup
 from campanel.sources.scratch import materialize
 
 MAX_EDITS = 2
 
 _MAX_BLOCKS = 16
+_MOST_TEXTS_PER_SIGNATURE = 100
 _VARIANTS_PER_TASK = 200_000
 
 
@@ -21,29 +27,41 @@ def near_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every pair of a left and a right text at most `MAX_EDITS` insertions, deletions or replacements apart.
 
     Each input is one string column, under different names; the result has both, and `distance`. Repeats and nulls
-    are ignored. Pass the smaller side as `left`, which is hashed nine times as often.
+    are ignored. Both inputs are read several times. Pass the smaller as `left`, which is hashed nine times as often.
     """
     (left_name,), (right_name,) = left.columns, right.columns
-    left, right = (materialize(side.dropna().distinct()) for side in (left, right))
-    candidates = (
-        _signatures(left, shifts=[-1, 0, 1])
-        .toDF("left_id", "signature")
-        # Spark sizes an exploded table by its input, and would broadcast it on that estimate.
-        .join(_signatures(right, shifts=[0]).toDF("right_id", "signature").hint("merge"), "signature")
-        .select("left_id", "right_id")
-        .distinct()
+    left, right = left.dropna().distinct(), right.dropna().distinct()
+    searched = (
+        side.select(F.xxhash64(name).alias("id"), F.lit(0).alias("signature"), F.col(name).alias("text"))
+        for side, name in ((left, left_name), (right, right_name))
     )
-    distance = F.levenshtein(left_name, right_name, MAX_EDITS)
     return (
-        candidates.join(left, F.col("left_id") == F.xxhash64(left_name))
+        _candidates(*searched)
+        .distinct()
+        .join(left, F.col("left_id") == F.xxhash64(left_name))
         .join(right, F.col("right_id") == F.xxhash64(right_name))
-        .select(left_name, right_name, distance.alias("distance"))
+        .select(left_name, right_name, F.levenshtein(left_name, right_name, MAX_EDITS).alias("distance"))
         .where(F.col("distance") >= 0)
     )
 
 
+def _candidates(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The ids of the pairs worth comparing. A signature pairs few texts, unless all its pairs are true matches."""
+    left, right = _signatures(left, shifts=[-1, 0, 1]), _signatures(right, shifts=[0])
+    sizes = right.where(F.length("text") > MAX_EDITS).groupBy("signature").count()
+    crowded = materialize(sizes.where(F.col("count") > _MOST_TEXTS_PER_SIGNATURE))
+
+    uncrowded = lookup(right, crowded, ["signature"], "anti").selectExpr("signature", "id AS right_id")
+    # Spark sizes an exploded table by its input, and would broadcast it on that estimate.
+    pairs = left.join(uncrowded.hint("merge"), "signature").selectExpr("id AS left_id", "right_id")
+    if crowded.isEmpty():
+        return pairs
+    remainders = (materialize(lookup(side, crowded, ["signature"], "semi")) for side in (left, right))
+    return pairs.union(_candidates(*remainders))
+
+
 def _signatures(texts: DataFrame, shifts: list[int]) -> DataFrame:
-    """An id for each text, with its hash for every two blocks left out and every change in their lengths."""
+    """For every two blocks of `text` and change in their lengths: the rest added to `signature`, and them as `text`."""
     text, length, blocks = F.col("text"), F.col("length"), F.col("blocks")
     first, second = F.col("first"), F.col("second")
     first_shift, both_shifts = F.col("first_shift"), F.col("first_shift") + F.col("second_shift")
@@ -51,20 +69,30 @@ def _signatures(texts: DataFrame, shifts: list[int]) -> DataFrame:
     def start(block: Column) -> Column:
         return F.floor(block.cast("bigint") * length / blocks)
 
-    head = F.substr(text, F.lit(1), start(first))
-    middle = F.substr(text, start(first + 1) + first_shift + 1, start(second) - start(first + 1))
-    tail = F.substr(text, start(second + 1) + both_shifts + 1)
+    cuts = [
+        F.lit(0),
+        start(first),
+        start(first + 1) + first_shift,
+        start(second) + first_shift,
+        start(second + 1) + both_shifts,
+        length + both_shifts,
+    ]
+    head, first_block, middle, second_block, tail = (F.substr(text, a + 1, b - a) for a, b in pairwise(cuts))
+
     # The texts are small and the work on them is not, so tasks are sized by count instead of by bytes.
     n_variants = texts.count() * len(shifts) ** 2
     n_tasks = max(texts.sparkSession.sparkContext.defaultParallelism, n_variants // _VARIANTS_PER_TASK)
     return (
-        texts.toDF("text")
-        .repartition(n_tasks, text)
+        texts.repartition(n_tasks, "id")
         .withColumn("first_shift", F.explode(F.lit(shifts)))
         .withColumn("second_shift", F.explode(F.lit(shifts)))
         .withColumn("length", F.length(text) - both_shifts)
         .withColumn("blocks", F.greatest(F.lit(2), F.least(length, F.lit(_MAX_BLOCKS))))
         .withColumn("second", F.explode(F.sequence(F.lit(1), blocks - 1)))
         .withColumn("first", F.explode(F.sequence(F.lit(0), second - 1)))
-        .select(F.xxhash64(text), F.xxhash64(length, first, second, head, middle, tail))
+        .select(
+            "id",
+            F.xxhash64("signature", length, first, second, head, middle, tail).alias("signature"),
+            F.concat(first_block, second_block).alias("text"),
+        )
     )

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campanel.sources.folders import reads_at_most
 from campanel.sources.scratch import materialize
 
 _BROADCAST_ROWS = 500_000
@@ -18,6 +19,7 @@ _BROADCAST_BYTES = 32 * 2**20
 _COPIES_PER_CHUNK = 10_000
 _HOT_KEY_ROWS = 50_000
 _HITS_WHEN_HOT = 50
+_TOO_SMALL_FOR_SKEW_BYTES = 2**20
 
 
 def lookup(
@@ -81,6 +83,8 @@ def align(frames: Sequence[DataFrame], key: str, how: str = "full") -> DataFrame
 
 def _has_hot_key(keys: DataFrame) -> bool:
     """Estimate whether any key has too many rows for one task. The answer picks a plan, never the result."""
+    if reads_at_most(keys, _TOO_SMALL_FOR_SKEW_BYTES):
+        return False
     hits = keys.sample(fraction=_HITS_WHEN_HOT / _HOT_KEY_ROWS, seed=0).groupBy(*keys.columns).count()
     return not hits.where(F.col("count") >= _HITS_WHEN_HOT).isEmpty()
 

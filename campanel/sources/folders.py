@@ -2,9 +2,11 @@
 
 import json
 from datetime import UTC, datetime
+from itertools import accumulate
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def unique_name() -> str:
@@ -12,6 +14,13 @@ def unique_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
 
 
+def reads_at_most(df: DataFrame, n_bytes: int) -> bool:
+    """Whether the frame is read from files, and they are no larger than this together."""
+    files = df.inputFiles()
+    sizes = (Folder(df.sparkSession, unquote(file)).size_in_bytes() for file in files)
+    return bool(files) and all(so_far <= n_bytes for so_far in accumulate(sizes))
+
+
 class Folder:
     """The small-file operations that jobs need around Spark's own reads and writes. Names are relative."""
 

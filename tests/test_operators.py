@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from campanel.operators import edit_join
 from campanel.operators.calibration import calibrate
 from campanel.operators.clustering import k_means
 from campanel.operators.components import connected_components
@@ -73,7 +74,9 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert sorted(groups.agg(sorted)) == [list(range(300)), list(range(1000, 1400)), [2000, 2001, 2002]]
 
 
-def test_near_pairs_equal_comparing_all_pairs(spark):
+@pytest.mark.parametrize("crowd", [100, 1], ids=["one level", "searching crowded signatures again"])
+def test_near_pairs_equal_comparing_all_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(edit_join, "_MOST_TEXTS_PER_SIGNATURE", crowd)
     rng = random.Random(11)
 
     def mistype(word: str) -> str:
@@ -90,6 +93,11 @@ def test_near_pairs_equal_comparing_all_pairs(spark):
     assert rows(found) == sorted((*pair, distance) for pair, distance in distances.items() if distance <= 2)
 
 
+def test_shared_boilerplate_does_not_make_every_pair_a_candidate(spark):
+    texts = spark.range(300).selectExpr("id", "0 AS signature", "left(md5(string(id)), 8) || repeat(' of', 60) AS text")
+    assert edit_join._candidates(texts.limit(30), texts).distinct().count() < 2 * 30
+
+
 @pytest.mark.parametrize(("n_distinct", "n_clusters"), [(1, 1), (4, 4), (5, 4), (40, 4)])
 def test_k_means_fills_as_many_clusters_as_it_can(spark, n_distinct, n_clusters):
     points = frame_of(spark, "x double, y double", *[(i % n_distinct, (i % n_distinct) ** 2) for i in range(80)])
