@@ -4,7 +4,7 @@ The method (van Buuren and Groothuis-Oudshoorn, 2011) is sequential. A visit reg
 values of the others and at once rewrites that column's gaps, which the next visit then depends on. Taken
 literally that is one Spark job per column and round: hundreds of passes. This module guesses and verifies instead.
 
-1. Forecast. Apart from clamping, a visit is the same linear map for all rows with the same pattern of gaps. One
+1. Forecast. A visit is the same linear map for all rows with the same pattern of gaps and clamped cells. One
    moment matrix per pattern therefore predicts the models of many rounds without touching a row.
 2. Verify. One pass takes all rows through the forecast models, clamping included, and measures the moments on
    which each visit should have been fitted.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from campanel.operators.imputation.forecast import Forecast
 from campanel.operators.imputation.model import ChainedImputer, Replay
-from campanel.operators.imputation.simple import Bounds, gap_pattern, observed_profile
+from campanel.operators.imputation.simple import Bounds, observed_profile
 from campanel.operators.moments import group_moments, reduce_batches
 
 logger = logging.getLogger(__name__)
@@ -32,9 +32,9 @@ MAX_ROUNDS = 10_000
 TOLERANCE = 0.001
 
 _ROUNDING_ERROR = 1e-11
-_FORECAST_PATTERNS = 256
+_PATTERNS = 1000
 _FIRST_HORIZON = 20
-_LONGEST_HORIZON = 80
+_LONGEST_HORIZON = 40
 
 
 def fit_chained(
@@ -55,8 +55,7 @@ def fit_chained(
     if resume is not None:
         _check_same_problem(imputer, resume)
         imputer = resume
-    if not imputer.converged and imputer.n_rounds < max_rounds:
-        imputer = add_rounds(df, imputer, pattern_moments(df, imputer), max_rounds, _ROUNDING_ERROR, on_progress)
+    imputer = add_rounds(df, imputer, max_rounds, _ROUNDING_ERROR, on_progress)
     if imputer.converged:
         logger.info("imputation settled after %d rounds", imputer.n_rounds)
     else:
@@ -74,24 +73,9 @@ def unfitted_imputer(df: DataFrame, bounds: Bounds, tolerance: float) -> Chained
     return ChainedImputer(columns, summary.n_observed, summary.means, lower, upper, threshold, no_models, no_changes)
 
 
-def pattern_moments(df: DataFrame, imputer: ChainedImputer) -> dict[str, np.ndarray]:
-    """The moments of the mean-filled rows for each of the most common gap patterns.
-
-    Rows with rarer patterns are counted as complete. That bounds the result and only blurs the forecast;
-    verification treats every row by its true gaps.
-    """
-    width = len(imputer.columns)
-    pattern = gap_pattern(imputer.columns)
-    common = df.groupBy(pattern.alias("pattern")).count().orderBy(F.desc("count"), "pattern").take(_FORECAST_PATTERNS)
-    group = F.when(pattern.isin([row.pattern for row in common]), pattern).otherwise("0" * width)
-    moments = group_moments(df, group, imputer.columns, imputer.means).collect()
-    return {row.group: np.reshape(row.moments, (width + 1, width + 1)) for row in sorted(moments)}
-
-
 def add_rounds(
     df: DataFrame,
     imputer: ChainedImputer,
-    patterns: dict[str, np.ndarray],
     max_rounds: int,
     precision: float,
     on_progress: Callable[[ChainedImputer], None] | None = None,
@@ -102,9 +86,12 @@ def add_rounds(
     """
     rows = df.select(*imputer.inputs)
     width = len(imputer.columns)
-    forecast = Forecast(imputer, patterns, precision)
-    horizon = _FIRST_HORIZON
+    forecast = Forecast(imputer, precision)
+    horizon, unconfirmed = _FIRST_HORIZON, imputer.models[:0]
     while not imputer.converged and imputer.n_rounds < max_rounds:
+        if forecast.is_stale():
+            halfway = unconfirmed[: (horizon + 1) // 2 * width]
+            forecast.start_from(_pattern_moments(rows, imputer, halfway), unconfirmed)
         models = forecast.models(min(horizon, max_rounds - imputer.n_rounds) * width)
         measured, changes = _verify(rows, imputer, models)
         finished, near = forecast.confirm(measured)
@@ -116,14 +103,22 @@ def add_rounds(
             horizon = min(horizon, settled[0] + 2 - finished)
         logger.debug("verified %d rounds and finished %d of them", len(changes), finished)
 
+        confirmed, unconfirmed = np.split(models, [finished * width])
         if finished:
-            forecast.advance(models[: finished * width])
-            imputer = imputer.extended(models[: finished * width], changes[:finished])
+            forecast.advance(confirmed)
+            imputer = imputer.extended(confirmed, changes[:finished])
             if on_progress:
                 on_progress(imputer)
     return imputer
 
 
+def _pattern_moments(rows: DataFrame, imputer: ChainedImputer, trial: np.ndarray) -> dict[bytes, np.ndarray]:
+    """One pass: the moments of the most common patterns. Rarer ones only miss the forecast, never the verification."""
+    moments = group_moments(rows, "binary", lambda batch: Replay(imputer, batch).common_patterns(trial, _PATTERNS))
+    common = moments.orderBy(F.element_at("moments", -1).desc(), "group").take(_PATTERNS)
+    return {bytes(row.group): np.reshape(row.moments, (len(imputer.columns) + 1, -1)) for row in common}
+
+
 def _verify(rows: DataFrame, imputer: ChainedImputer, models: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One pass: the true moments behind each of `models`, and the largest and total change of each round."""
     moments, largest, total = reduce_batches(

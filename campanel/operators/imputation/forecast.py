@@ -1,103 +1,135 @@
 """Predicting the coming visits of a chained imputation from small moment matrices alone."""
 
+from itertools import cycle
+
 import numpy as np
 
-from campanel.operators.imputation.model import ChainedImputer
+from campanel.operators.imputation.model import ESTIMATED, OBSERVED, ChainedImputer
 from campanel.operators.imputation.ridge import fit_ridge
 
 # Both relative to the size of the moments.
 _NEAR_MISS = 0.1
 _LARGEST_SHIFT = 100.0
 
+# Pattern moments are measured again once they have served this many passes and a pass gains less than this factor.
+_LEAST_PASSES_PER_START = 4
+_LEAST_GAIN = 10.0
+
 
 class Forecast:
-    """Follows the moments of each gap pattern as if no estimate were ever clamped, corrected by what was measured.
+    """Follows the moments of each pattern as if no cell ever reached or left a bound, corrected by what was measured.
 
-    Call `models` and `confirm` in turns, and `advance` once rounds are final.
+    Call `start_from` whenever it `is_stale`, `models` and `confirm` in turns, and `advance` once rounds are final.
     """
 
-    def __init__(self, imputer: ChainedImputer, patterns: dict[str, np.ndarray], precision: float):
+    def __init__(self, imputer: ChainedImputer, precision: float):
         self._order, self._seed = imputer.order, imputer.seed
         self._precision = precision
-        self._gaps = np.array([[mark == "1" for mark in pattern] for pattern in patterns])
-        self._start = np.array(list(patterns.values()))
-        self._mean_filled = [self._start[~lacking].sum(axis=0) for lacking in self._gaps.T]
+        self._visits_done = len(imputer.models)
+        # The size of each column, for judging errors. Starting from its mean keeps a constant column's above zero.
+        self._squares = imputer.n_observed.max() * np.append(imputer.means / 1000, 1.0) ** 2
+
+        # Per pattern: the state of each cell, and the moments after the finished rounds.
+        self._cells = self._start = np.empty(0)
+        # Per column: the moments of its observed rows when the patterns were measured.
+        self._fallback = []
+        # Per coming visit: the moments that the patterns gave last time, those it was fitted on, and the best known.
+        self._linear, self._assumed, self._known = [], [], []
+        self._n_exact = 0
+        self._worst_errors = []
 
-        # The size of each column, for judging errors. Its mean keeps that of a constant column above zero.
-        squares = self._start.sum(axis=0).diagonal()
-        self._squares = squares + squares[-1] * np.append(imputer.means / 1000, 0.0) ** 2
+    def is_stale(self) -> bool:
+        errors = self._worst_errors
+        stalled = len(errors) >= _LEAST_PASSES_PER_START and errors[-1] * _LEAST_GAIN > errors[-2]
+        return stalled or not self._start.size
 
-        # Per coming visit: the unclamped moments in the last forecast, those it was fitted on, and the best known.
-        self._unclamped, self._assumed, self._known = [], [], []
-        self._n_exact = 0
-        self._visits_done = 0
-        self.advance(imputer.models)
+    def start_from(self, patterns: dict[bytes, np.ndarray], last_models: np.ndarray) -> None:
+        """Take freshly measured pattern moments. `last_models` are the unfinished visits of the last forecast."""
+        self._cells = np.array([list(pattern) for pattern in patterns])
+        self._start = np.array(list(patterns.values()))
+        self._squares = np.maximum(self._squares, self._start.sum(axis=0).diagonal())
+        self._fallback = [self._observed(self._start, column) for column in range(len(self._order))]
+        self._linear = self._follow(self._start.copy(), last_models)
+        self._worst_errors = []
 
     @np.errstate(over="ignore", invalid="ignore")
     def models(self, n_visits: int) -> np.ndarray:
         """Fit the next visits, each on its best known moments, shifted by the effect of the new models before it."""
         state = self._start.copy()
-        previous, self._unclamped, self._assumed, models = self._unclamped, [], [], []
+        previous, self._linear, self._assumed, models = self._linear, [], [], []
         for visit in range(n_visits):
             column = self._order[visit % len(self._order)]
-            unclamped = state[~self._gaps[:, column]].sum(axis=0)
+            linear = self._observed(state, column)
             if visit < self._n_exact:
                 assumed = self._known[visit]
             elif visit < len(self._known):
-                assumed = self._shifted(self._known[visit], unclamped - previous[visit])
+                assumed = self._shifted(self._known[visit], linear - previous[visit])
             else:
-                assumed = self._shifted(self._mean_filled[column], unclamped - self._mean_filled[column])
+                assumed = self._shifted(self._fallback[column], linear - self._fallback[column])
 
             rng = None if self._seed is None else np.random.default_rng([self._seed, self._visits_done + visit])
             models.append(np.append(*fit_ridge(assumed, column, rng)))
-            self._unclamped.append(unclamped)
+            self._linear.append(linear)
             self._assumed.append(assumed)
             self._apply(state, column, models[-1])
         return np.array(models)
 
     def confirm(self, measured: np.ndarray) -> tuple[int, int]:
         """Take in the true moments of the last forecast; return how many leading rounds were right, and near."""
-        self._squares = np.maximum(self._squares, measured.diagonal(axis1=1, axis2=2)[: len(self._order)].max(axis=0))
-        errors = np.abs(measured - self._assumed)
+        width = len(self._order)
+        self._squares = np.maximum(self._squares, measured[:width].diagonal(axis1=1, axis2=2).max(axis=0))
+        errors = (np.abs(measured - self._assumed) / self._scale()).max(axis=(1, 2))
         errors[: self._n_exact] = 0.0
-        n_right, n_near = (self._count_leading(errors, limit) for limit in (self._precision, _NEAR_MISS))
+        self._worst_errors.append(errors.max())
+        n_right, n_near = (int((errors <= limit).cumprod().sum()) for limit in (self._precision, _NEAR_MISS))
 
         self._known = [*self._assumed[:n_right], *measured[n_right:]]
         # Every visit before the first wrong one was right, so what was measured for that one is final.
         self._n_exact = min(n_right + 1, len(measured))
-        return n_right // len(self._order), n_near // len(self._order)
+        return n_right // width, n_near // width
 
-    @np.errstate(over="ignore", invalid="ignore")
     def advance(self, models: np.ndarray) -> None:
         """Move the start of the forecast past these finished rounds."""
-        for visit, model in enumerate(models):
-            self._apply(self._start, self._order[visit % len(self._order)], model)
-        self._unclamped, self._known = self._unclamped[len(models) :], self._known[len(models) :]
+        self._follow(self._start, models)
+        self._linear, self._known = self._linear[len(models) :], self._known[len(models) :]
         self._n_exact = max(self._n_exact - len(models), 0)
         self._visits_done += len(models)
 
+    @np.errstate(over="ignore", invalid="ignore")
+    def _follow(self, state: np.ndarray, models: np.ndarray) -> list[np.ndarray]:
+        """Take the pattern moments through given visits. Returns the moments that each would be fitted on."""
+        linear = []
+        for column, model in zip(cycle(self._order), models):
+            linear.append(self._observed(state, column))
+            self._apply(state, column, model)
+        return linear
+
+    def _observed(self, state: np.ndarray, column: int) -> np.ndarray:
+        """The moments of the patterns in which `column` is observed, or of all if only rare patterns have it."""
+        having = self._cells[:, column] == OBSERVED
+        return (state[having] if having.any() else state).sum(axis=0)
+
     def _apply(self, state: np.ndarray, column: int, model: np.ndarray) -> None:
-        """Update the moments of the patterns that lack `column` as if their gaps took the model's estimates."""
+        """Update the moments of the patterns in which `column` takes the model's estimate."""
         weights, noise_scale = model[:-1], model[-1]
-        lacking = self._gaps[:, column]
-        products = state[lacking] @ weights
+        moving = self._cells[:, column] == ESTIMATED
+        products = state[moving] @ weights
         products[:, column] = products @ weights
         if self._seed is not None:
-            products[:, column] += state[lacking, -1, -1] * noise_scale**2
-        state[lacking, column, :] = state[lacking, :, column] = products
+            products[:, column] += state[moving, -1, -1] * noise_scale**2
+        state[moving, column, :] = state[moving, :, column] = products
 
     def _shifted(self, moments: np.ndarray, shift: np.ndarray) -> np.ndarray:
-        """Apply the shift unless no data could have the resulting moments, as happens when clamping is heavy."""
-        if not (np.abs(shift) <= _LARGEST_SHIFT * self._scale()).all():
+        """Apply the shift, unless the forecast has run away and no data could have the resulting moments."""
+        scale = self._scale()
+        if not (np.abs(shift) <= _LARGEST_SHIFT * scale).all():
             return moments
         try:
-            np.linalg.cholesky(moments + shift + np.diag(1e-9 * self._squares + np.finfo(float).tiny))
+            np.linalg.cholesky(moments + shift + 1e-9 * np.diag(scale.diagonal()))
         except np.linalg.LinAlgError:
             return moments
         return moments + shift
 
-    def _count_leading(self, errors: np.ndarray, limit: float) -> int:
-        return int((errors <= limit * self._scale()).all(axis=(1, 2)).cumprod().sum())
-
     def _scale(self) -> np.ndarray:
-        return np.sqrt(np.outer(self._squares, self._squares))
+        sizes = np.sqrt(self._squares) + np.finfo(float).eps
+        return np.outer(sizes, sizes)

@@ -16,6 +16,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROW_ID = "_row_id"
 
+# The states of a cell. A row's pattern is one such byte per column.
+OBSERVED, ESTIMATED, CLAMPED = range(3)
+
 
 @dataclass(frozen=True, eq=False)
 class ChainedImputer:
@@ -85,6 +88,7 @@ class Replay:
         self._gap_rows = [np.flatnonzero(np.isnan(column)) for column in self._observed.T]
         self._row_ids = None if imputer.seed is None else batch[ROW_ID].to_numpy().astype(np.uint64)
         self._design = centred_design(self._observed, imputer.means)
+        self._lower, self._upper = imputer.lower - imputer.means, imputer.upper - imputer.means
         self._visits = 0
         for model in imputer.models:
             self._visit(model)
@@ -107,6 +111,23 @@ class Replay:
             changes.append(np.abs(self._design - start).sum(axis=1))
         return np.array(fitted_on), np.max(changes, axis=1), np.sum(changes, axis=1)
 
+    def common_patterns(self, models: np.ndarray, limit: int) -> tuple[pa.Array, np.ndarray]:
+        """The rows of the batch's `limit` most common patterns, as they are now, and the pattern of each.
+
+        A cell counts as clamped, and takes its bound, if that is where the further visits `models` leave it.
+        """
+        design = self._design.copy()
+        for model in models:
+            self._visit(model)
+        gaps, later = np.isnan(self._observed), self._design[:, :-1]
+        clamped = gaps & ((later == self._lower) | (later == self._upper))
+        design[:, :-1][clamped] = later[clamped]
+
+        states = np.select([clamped, gaps], [CLAMPED, ESTIMATED], OBSERVED).astype(np.uint8, order="C")
+        patterns, _, which, counts = np.unique_all(states.view(f"V{gaps.shape[1]}").ravel())
+        common = np.isin(which, np.argsort(-counts)[:limit])
+        return pa.array(patterns.tolist(), pa.binary()).take(which[common]), design[common]
+
     def _visit(self, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Estimate the next column's gaps. Returns the rows that have them, before and after."""
         imputer = self._imputer
@@ -117,9 +138,8 @@ class Replay:
         estimates = np.einsum("ij,j->i", before, model[:-1])
         if imputer.seed is not None:
             estimates += model[-1] * _standard_normal(self._row_ids[rows], imputer.seed, self._visits)
-        mean = imputer.means[column]
         after = before.copy()
-        after[:, column] = estimates.clip(imputer.lower[column] - mean, imputer.upper[column] - mean)
+        after[:, column] = estimates.clip(self._lower[column], self._upper[column])
         self._design[rows, column] = after[:, column]
         self._visits += 1
         return before, after

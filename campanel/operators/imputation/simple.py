@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from campanel.functions.numeric import clamp
 from campanel.operators.imputation.ridge import fit_ridge
 from campanel.operators.joins import broadcast_if_small, lookup
-from campanel.operators.moments import Profile, group_moments, profile, table_moments
+from campanel.operators.moments import Profile, as_matrix, centred_design, group_moments, profile, table_moments
 
 Range = tuple[float, float]
 Bounds = Mapping[str, Range]
@@ -72,7 +72,10 @@ def holdout_error(df: DataFrame, group: str, target: str, features: Sequence[str
     means = np.nan_to_num(profile(df, columns).means)
     observed = df.where(F.col(target).isNotNull())
     everything = table_moments(observed, columns, means)
-    tested = observed.where(F.col(group).isNotNull())
+    tested = observed.where(F.col(group).isNotNull()).select(group, *columns)
+
+    def group_and_design(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+        return batch[group], centred_design(as_matrix(batch, columns), means)
 
     def fit_on_the_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +93,7 @@ def holdout_error(df: DataFrame, group: str, target: str, features: Sequence[str
             )
 
     group_type = df.schema[group].dataType.simpleString()
-    models = group_moments(tested, F.col(group), columns, means).mapInArrow(
+    models = group_moments(tested, group_type, group_and_design).mapInArrow(
         fit_on_the_rest, f"`{group}` {group_type}, n_train bigint, _train_mean double, _weights array<double>"
     )
     errors = lookup(tested, broadcast_if_small(models), [group], "inner").select(

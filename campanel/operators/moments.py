@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Ships this module's code with the tasks, so that executors need not have the package installed.
@@ -72,30 +72,31 @@ def reduce_batches(
     return [combined[name].to_numpy()[parts == part] for part, name in enumerate(combine)]
 
 
-def group_moments(df: DataFrame, group: Column, columns: Sequence[str], means: np.ndarray) -> DataFrame:
-    """Per value of `group`, the matrix Z'Z flattened into the array column `moments`.
+def group_moments(
+    df: DataFrame, group_type: str, group_and_design: Callable[[pa.RecordBatch], tuple[pa.Array, np.ndarray]]
+) -> DataFrame:
+    """Per `group`, the matrix Z'Z flattened into the array column `moments`.
 
-    Z holds the columns less their `means`, with gaps as 0, followed by a column of ones. The last row of the
-    matrix is therefore the column sums, ending in the row count. Moments of separate groups simply add up.
+    `group_and_design` gives the groups of a batch's rows and their `centred_design` Z. The last row of Z'Z is
+    therefore the column sums, ending in the row count. Moments of separate groups simply add up.
     """
-    rows = df.select(group.alias("group"), *columns)
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(float)
         for batch in batches:
-            design = centred_design(as_matrix(batch, columns), means)
-            groups = batch["group"].dictionary_encode(null_encoding="encode")
+            keys, design = group_and_design(batch)
+            groups = keys.dictionary_encode(null_encoding="encode")
             codes = groups.indices.to_numpy()
             blocks = np.split(design[np.argsort(codes)], np.cumsum(np.bincount(codes)))
             for key, block in zip(groups.dictionary.to_pylist(), blocks, strict=False):
                 totals[key] += (block.T @ block).ravel()
             if len(totals) > _GROUPS_HELD_PER_TASK:
-                yield _drain(totals, batch["group"].type)
+                yield _drain(totals, keys.type)
         if totals:
-            yield _drain(totals, batch["group"].type)
+            yield _drain(totals, keys.type)
 
     return (
-        rows.mapInArrow(accumulate, f"`group` {rows.schema['group'].dataType.simpleString()}, moments array<double>")
+        df.mapInArrow(accumulate, f"`group` {group_type}, moments array<double>")
         .select("group", F.posexplode("moments").alias("cell", "value"))
         .groupBy("group", "cell")
         .agg(F.sum("value").alias("value"))

@@ -138,9 +138,10 @@ def orphan_keys(extracts: Extracts) -> DataFrame:
 def repeated_keys(extracts: Extracts) -> DataFrame:
     """The keys that occur more than once in a source. `n_versions` is 1 for plain repeats and more for conflicts."""
     extracts.require("providers", "provider_register", *RATE_SOURCES)
+    overall = extracts["success_overall"].withColumnRenamed("success_rate", "success_all")
     sources = {
         name: series.withColumnsRenamed({"code_year": "key_value", name: "rate"})
-        for name, series in rate_series(extracts).items()
+        for name, series in {**rate_series(extracts), "success_all": overall}.items()
     }
     # Provider codes are unique, so the code alone tells two provider rows apart.
     sources["providers"] = extracts["providers"].selectExpr("prv AS key_value", "provider_code")

@@ -44,7 +44,7 @@ def test_chained_fit_equals_the_sequential_method(spark, bounds):
 
 
 def test_result_is_exact_when_most_gap_patterns_are_left_out_of_the_forecast(spark, monkeypatch):
-    monkeypatch.setattr(chained, "_FORECAST_PATTERNS", 2)
+    monkeypatch.setattr(chained, "_PATTERNS", 2)
     table = correlated(300, 0.25)
     imputer = fit_chained(frame(spark, table), WIDE, max_rounds=3)
     assert (imputer.n_rounds, imputer.converged) == (3, False)

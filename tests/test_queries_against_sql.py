@@ -4,7 +4,8 @@ import pytest
 
 from campanel.queries.catalog import QUERIES
 from campanel.queries.statements import has_statement
-from tests.support import assert_same_rows, run_sql
+from tests.awkward_extracts import write_extracts
+from tests.support import assert_same_rows, rows, run_sql
 
 STATED = [name for name in QUERIES if has_statement(name)]
 
@@ -17,3 +18,9 @@ def test_query_matches_its_statement(spark, data_dir, name):
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement_without_any_rows(spark, empty_dir, name):
     assert_same_rows(QUERIES[name](spark, empty_dir), run_sql(name, empty_dir))
+
+
+def test_rows_that_differ_only_in_the_provider_name_are_two_versions(spark, tmp_path):
+    overall = [("1-2015", 1, 2015, name, rate) for name, rate in [("A", None), ("A", float("nan")), ("B", None)]]
+    folder = write_extracts(tmp_path, {"success_overall": overall})
+    assert rows(QUERIES["repeated_key_audit"](spark, folder)) == [("success_all", "1-2015", 3, 2)]
