@@ -1,26 +1,31 @@
 """Headed UTF-8 CSV files, in which inner quotes are doubled and a backslash is an ordinary character."""
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Mapping
-from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from campanel.functions.csv_fields import BYTE_ORDER_MARK, null_if_marked
 from campanel.functions.text import strict_cast
+from campanel.operators.joins import broadcast_if_small, lookup, stack
 from campanel.sources.schemas import SourceError, SourceSchema
+from campanel.sources.scratch import materialize
 
 _DIALECT = {
-    "header": True,
+    "header": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "FAILFAST",
 }
+_MOST_BYTES_FOR_ONE_TASK = 2**30
 
 
 class _Layout(NamedTuple):
@@ -28,6 +33,7 @@ class _Layout(NamedTuple):
 
     header_line: str
     spans_lines: bool
+    is_large: bool
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -38,7 +44,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_back_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder made by `write_csv`, giving exactly the rows that were written."""
     # Naming any other null mark stops Spark from also reading quoted empty text as null.
-    options = {"multiLine": True, "lineSep": "\n", "nullValue": "\uffff\uffff", "mode": "FAILFAST"}
+    options = {"multiLine": True, "lineSep": "\n", "nullValue": "\uffff\uffff"}
     return spark.read.schema(schema).options(**_DIALECT, **options).csv(path)
 
 
@@ -53,31 +59,29 @@ def read_csv(
     layouts = _files_by_layout(spark, path)
     if not layouts:
         raise SourceError(f"{path} holds no CSV file with a header")
-    frames = [_read_layout(spark, files, layout, schema, aliases) for layout, files in layouts.items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    return stack([_read_layout(spark, files, layout, schema, aliases) for layout, files in layouts.items()])
 
 
 def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
-    """Find each file's header, and whether a quoted line break keeps it from being split between tasks."""
+    """Find each file's header, and whether a quoted field in it holds a line break."""
     line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     files = (
         spark.read.text(path, lineSep="\n")
-        .where(~line.isin("", "\r"))
+        .where(~_is_blank(line))
         .select(
             F.col("_metadata.file_path").alias("uri"),
+            (F.col("_metadata.file_size") > _MOST_BYTES_FOR_ONE_TASK).alias("is_large"),
             F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("position"),
-            ((quotes % 2 == 1) | line.rlike(r"(?s)\r.")).alias("breaks_field"),
+            (_has_odd_quotes(line) | line.rlike(r"(?s)\r.")).alias("breaks_field"),
             line,
         )
-        .groupBy("uri")
+        .groupBy("uri", "is_large")
         .agg(F.min_by(line, "position").alias("header_line"), F.bool_or("breaks_field").alias("spans_lines"))
-        .select(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("file"), *_Layout._fields)
-        .withColumn("file", F.regexp_replace("file", r"[\[\]{}*?\\]", r"\\$0"))
     )
     layouts = defaultdict(list)
-    for file, *layout in sorted(files.collect()):
-        layouts[_Layout(*layout)].append(file)
+    for uri, *layout in sorted(files.select("uri", *_Layout._fields).collect()):
+        # Spark reads a path as a glob pattern.
+        layouts[_Layout(*layout)].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)))
     return layouts
 
 
@@ -89,15 +93,63 @@ def _read_layout(
     names = {position: name for name, position in positions.items()}
     as_text = StructType([StructField(names.get(i, f"_ignored_{i}"), StringType()) for i in range(len(header))])
 
-    reader = spark.read.schema(as_text).options(**_DIALECT, mode="FAILFAST")
-    if layout.spans_lines:
+    reader = spark.read.schema(as_text).options(**_DIALECT)
+    if not layout.spans_lines:
+        texts = reader.csv(files)
+    elif layout.is_large:
+        fields = F.from_csv("record", as_text.toDDL(), _DIALECT)
+        texts = _data_records(spark, files).select(F.inline(F.array(fields)))
+    else:
         # Naming the line ending stops Spark from rewriting the line breaks inside fields.
-        reader = reader.options(multiLine=True, lineSep="\r\n" if layout.header_line.endswith("\r") else "\n")
+        texts = reader.csv(files, multiLine=True, lineSep="\r\n" if layout.header_line.endswith("\r") else "\n")
 
     values = {name: null_if_marked(F.col(name)) for name in positions}
-    return reader.csv(files).select(
+    return texts.select(
         *(
             (value if schema.types[name] == "string" else strict_cast(value, schema.types[name], name)).alias(name)
             for name, value in values.items()
         )
     )
+
+
+def _data_records(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Rejoin the records of files that Spark's multi-line reader would give to a single task each.
+
+    A record that spans lines begins and ends with a line that has an odd number of quotes, and has no other such
+    line. Counting those lines through the file, block by block, therefore tells which lines belong together.
+    """
+    line, odd, position = F.col("value"), F.col("odd"), F.struct("block", "number")
+    lines = materialize(
+        spark.read.text(files, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("number"),
+            _has_odd_quotes(line).cast("int").alias("odd"),
+            line,
+        )
+    )
+    in_file = Window.partitionBy("file").orderBy("block")
+    in_block = Window.partitionBy("file", "block").orderBy("number")
+    blocks = lines.groupBy("file", "block").agg(F.sum(odd).alias("odd"))
+    earlier = blocks.select("file", "block", (F.sum(odd).over(in_file) - odd).alias("odd_earlier"))
+    counted = lookup(lines, broadcast_if_small(earlier), ["file", "block"]).withColumns(
+        {
+            "odd_so_far": F.col("odd_earlier") + F.sum(odd).over(in_block),
+            "is_header": (F.col("block") == 0) & (F.count_if(~_is_blank(line)).over(in_block) == 1),
+        }
+    )
+    stands_alone = (odd == 0) & (F.col("odd_so_far") % 2 == 0)
+    rejoined = F.array_join(F.sort_array(F.collect_list(F.struct(position, line)))["value"], "\n")
+    return (
+        counted.where(~F.col("is_header") & ~(stands_alone & _is_blank(line)))
+        .groupBy("file", F.ceil(F.col("odd_so_far") / 2), F.when(stands_alone, position))
+        .agg(F.regexp_replace(rejoined, r"\r\z", "").alias("record"))
+    )
+
+
+def _is_blank(line: Column) -> Column:
+    return line.isin("", "\r")
+
+
+def _has_odd_quotes(line: Column) -> Column:
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1

@@ -68,7 +68,9 @@ class Feed:
         """Store each integer id's row once, however much later it is delivered again.
 
         The table itself is the memory of what has been seen, so there is no state that grows with every row.
+        A row without an id stops the job, as it could not be told from a repeat.
         """
+        rows = rows.withColumn(id_column, F.coalesce(id_column, F.raise_error(f"a delivered row has no {id_column}")))
         table = self._declare(rows, [id_column], finish)
         return self._start(rows, "append", lambda batch: table.append(finish(_unseen(batch, table, id_column))))
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from campanel.sources.extracts import Extracts
@@ -15,13 +15,15 @@ from campanel.streaming.feed import Feed
 _LEAST_BYTES_PER_STATE_PARTITION = 8 * 2**20
 
 
-def replay(extracts: Extracts, source: str, job: Callable[[Feed], StreamingQuery], n_batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession, data_dir: str, source: str, job: Callable[[Feed], StreamingQuery], n_batches: int = 3
+) -> DataFrame:
     """Stream all of `source` through `job` in about `n_batches` batches, and return the table it leaves.
 
     A folder of enough Parquet files is streamed where it lies. Anything else is first written out as such files.
     """
-    spark, rows = extracts.spark, extracts[source]
-    work = scratch_folder(spark)
+    extracts, work = Extracts(spark, data_dir), scratch_folder(spark)
+    rows = extracts[source]
     inbox, files = extracts.path(source), rows.inputFiles()
     if len(files) < n_batches or not all(file.endswith(".parquet") for file in files):
         inbox = f"{work}/inbox"

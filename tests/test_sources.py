@@ -11,6 +11,7 @@ from campanel import Extracts
 from campanel.functions.csv_fields import NULL_MARKS
 from campanel.queries.ingestion import outcomes_snapshot_ingest
 from campanel.session import overriding
+from campanel.sources import csv_files
 from campanel.sources.csv_files import read_csv
 from campanel.sources.folders import Folder, VersionLog
 from campanel.sources.outputs import publish_csv
@@ -59,7 +60,7 @@ def test_csv_files_of_different_layouts_are_read_by_name(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("note", "is_split"), [('"a,b"', True), ('"a\nb"', False)])
-def test_large_csv_file_is_split_between_tasks_only_if_that_is_safe(spark, tmp_path, note, is_split):
+def test_csv_file_is_split_at_line_ends_only_if_that_is_safe(spark, tmp_path, note, is_split):
     path = write_files(tmp_path, {"large.csv": "id,note\n" + "".join(f"{i},{note}\n" for i in range(2000))})
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         table = read_csv(spark, path, NOTES)
@@ -67,6 +68,23 @@ def test_large_csv_file_is_split_between_tasks_only_if_that_is_safe(spark, tmp_p
         assert rows(table) == [(i, note.strip('"')) for i in range(2000)]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_very_large_csv_file_with_line_breaks_in_fields_is_read_in_blocks(spark, tmp_path, monkeypatch, ending):
+    rng = random.Random(8)
+    pieces = ["a", " ", ",", '"', "\n", "\r\n", "\r", "\\"]
+    notes = ["".join(rng.choices(pieces, k=rng.randint(1, 9))) for _ in range(900)]
+    notes.insert(400, 'spans "many" blocks\n\n' * 400)
+    records = [f'{i},"{note.replace('"', '""')}"' for i, note in enumerate(notes)]
+    lines = ["\ufeffid,note", "-1,bare", *records[:9], "", *records[9:]]
+    path = write_files(tmp_path, {"large.csv": ending.join(lines)})
+
+    monkeypatch.setattr(csv_files, "_MOST_BYTES_FOR_ONE_TASK", 1000)
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        table = read_csv(spark, path, NOTES)
+    assert len(table.inputFiles()) > 10
+    assert rows(table) == [(-1, "bare"), *enumerate(notes)]
+
+
 def test_csv_faults_are_reported(spark, tmp_path):
     write_files(tmp_path, {"a.csv": "id,note\n<5,x\n", "b.csv": "id,remark\n1,x\n", "c.csv": "id,note,ID\n"})
     with pytest.raises(SourceError, match=r"b\.csv lacks required columns: note"):

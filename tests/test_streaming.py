@@ -76,6 +76,27 @@ def test_leaders_are_added_overtaken_and_retracted(spark, feed):
         assert rows(feed.stored().read().select("primary_bfoe")) == list(zip(leaders))
 
 
+def test_lines_without_an_id_stop_the_job_instead_of_collapsing(awkward_dir, feed):
+    lines = pq.read_table(f"{awkward_dir}/student_load.parquet")
+    pq.write_table(lines.drop_columns("line_id"), f"{feed.inbox}/1.parquet")
+    with pytest.raises(StreamingQueryException, match="has no line_id"):
+        load.store_lines_once(feed).awaitTermination()
+    assert feed.stored().read().isEmpty()
+
+
+def test_appending_sink_runs_with_adaptive_execution_so_that_hot_keys_are_split(awkward_dir, feed):
+    settings = []
+
+    def note_settings(batch):
+        names = ("enabled", "forceOptimizeSkewedJoin")
+        settings.extend(batch.sparkSession.conf.get(f"spark.sql.adaptive.{name}") for name in names)
+        return batch
+
+    pq.write_table(pq.read_table(f"{awkward_dir}/student_load.parquet"), f"{feed.inbox}/1.parquet")
+    feed.append_once(feed.read("student_load"), "line_id", note_settings).awaitTermination()
+    assert settings == ["true"] * 4
+
+
 def test_extract_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path):
     (tmp_path / "student_load").mkdir()
     for number, part in enumerate(shuffled_thirds(f"{awkward_dir}/student_load.parquet")):
@@ -85,5 +106,5 @@ def test_extract_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp
         assert Path(feed.inbox) == tmp_path / "student_load"
         return load.store_lines_once(feed)
 
-    stored = replay(Extracts(spark, str(tmp_path)), "student_load", job)
+    stored = replay(spark, str(tmp_path), "student_load", job)
     assert_same_rows(stored, run_sql("stream_load_dedup", awkward_dir))
