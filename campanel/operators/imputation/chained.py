@@ -25,6 +25,7 @@ from campanel.operators.imputation.forecast import Forecast
 from campanel.operators.imputation.model import ChainedImputer, Replay
 from campanel.operators.imputation.simple import Bounds, observed_profile
 from campanel.operators.moments import group_moments, reduce_batches
+from campanel.sources.scratch import spread_evenly
 
 logger = logging.getLogger(__name__)
 
@@ -84,7 +85,7 @@ def add_rounds(
 
     A visit is confirmed if the moments it was fitted on are within `precision` of the measured ones.
     """
-    rows = df.select(*imputer.inputs)
+    rows = spread_evenly(df.select(*imputer.inputs), int(imputer.n_observed.max()))
     width = len(imputer.columns)
     forecast = Forecast(imputer, precision)
     horizon, unconfirmed = _FIRST_HORIZON, imputer.models[:0]

@@ -105,9 +105,10 @@ class Replay:
             start = self._design.copy()
             moments = start.T @ start
             for model in round_models:
-                before, after = self._visit(model)
-                fitted_on.append(moments - before.T @ before)
-                moments = fitted_on[-1] + after.T @ after
+                column, rows, estimates = self._visit(model)
+                fitted_on.append(moments - rows.T @ rows)
+                rows[:, column] = estimates
+                moments[column, :] = moments[:, column] = fitted_on[-1][column] + estimates @ rows
             changes.append(np.abs(self._design - start).sum(axis=1))
         return np.array(fitted_on), np.max(changes, axis=1), np.sum(changes, axis=1)
 
@@ -128,21 +129,19 @@ class Replay:
         common = np.isin(which, np.argsort(-counts)[:limit])
         return pa.array(patterns.tolist(), pa.binary()).take(which[common]), design[common]
 
-    def _visit(self, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Estimate the next column's gaps. Returns the rows that have them, before and after."""
-        imputer = self._imputer
+    def _visit(self, model: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+        """Estimate the next column's gaps. Returns the column, a copy of those rows as they were, and the estimates."""
         column = self._order[self._visits % len(self._order)]
-        rows = self._gap_rows[column]
-        before = self._design[rows]
+        places = self._gap_rows[column]
+        rows = self._design.take(places, axis=0)
         # Unlike a BLAS product, einsum gives equal rows equal results wherever they lie in the batch.
-        estimates = np.einsum("ij,j->i", before, model[:-1])
-        if imputer.seed is not None:
-            estimates += model[-1] * _standard_normal(self._row_ids[rows], imputer.seed, self._visits)
-        after = before.copy()
-        after[:, column] = estimates.clip(self._lower[column], self._upper[column])
-        self._design[rows, column] = after[:, column]
+        estimates = np.einsum("ij,j->i", rows, model[:-1])
+        if self._imputer.seed is not None:
+            estimates += model[-1] * _standard_normal(self._row_ids[places], self._imputer.seed, self._visits)
+        estimates = estimates.clip(self._lower[column], self._upper[column])
+        self._design[places, column] = estimates
         self._visits += 1
-        return before, after
+        return column, rows, estimates
 
 
 def _standard_normal(row_ids: np.ndarray, seed: int, visit: int) -> np.ndarray:

@@ -122,7 +122,8 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     chunk_starts = F.sequence(F.lit(0), last_copy, F.lit(_COPIES_PER_CHUNK))
     return (
         rows.withColumn("_chunk_start", F.explode(chunk_starts))
-        .hint("rebalance")
+        # Left to choose the number, adaptive execution would merge the chunks again, as they are tiny until expanded.
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
         .withColumn("copy_no", F.explode(F.sequence(start, F.least(start + _COPIES_PER_CHUNK - 1, last_copy))))
         .drop("_chunk_start")
     )

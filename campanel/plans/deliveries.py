@@ -35,12 +35,13 @@ def chunks_from_table(files: DataFrame) -> DataFrame:
     unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     lines = F.array_remove(F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"), "")
     starts = F.sequence(F.lit(2), F.size("lines") + 1, F.lit(_RECORDS_PER_CHUNK))
-    chunks = F.transform(starts, lambda start: F.slice("lines", start, _RECORDS_PER_CHUNK))
+    chunks = F.when(F.size("lines") > 0, F.transform(starts, lambda start: F.slice("lines", start, _RECORDS_PER_CHUNK)))
     return (
         files.select("file_id", "submitted_at", lines.alias("lines"))
         .withColumn("header", _header_names(F.get("lines", 0)))
-        .select("file_id", "submitted_at", "header", F.explode(F.when(F.size("lines") > 0, chunks)).alias("records"))
-        .hint("rebalance")
+        .select("file_id", "submitted_at", "header", F.posexplode(chunks).alias("chunk_no", "records"))
+        .repartition("file_id", "chunk_no")
+        .drop("chunk_no")
     )
 
 

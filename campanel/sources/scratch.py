@@ -2,9 +2,11 @@
 
 import tempfile
 from collections.abc import Iterable, Sequence
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -12,6 +14,7 @@ from campanel.sources.folders import Folder
 
 # Small row groups let many tasks read what few have written.
 _ROW_GROUP_BYTES = 8 * 2**20
+_ROWS_PER_TASK = (25_000, 2_000_000)
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -29,6 +32,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread_evenly(df: DataFrame, n_rows: int) -> DataFrame:
+    """Rewrite a materialized frame of about `n_rows` rows if some task would get far more than its share of them.
+
+    Spark divides files by bytes, so rows that compress well, such as copies, crowd into few tasks. That matters
+    when the work per row is heavy and repeated.
+    """
+    fewest, most = _ROWS_PER_TASK
+    share = min(max(n_rows / df.sparkSession.sparkContext.defaultParallelism, fewest), most)
+    if n_rows <= 2 * share or df.groupBy(F.spark_partition_id()).count().where(F.col("count") > 2 * share).isEmpty():
+        return df
+    return materialize(df.repartition(ceil(n_rows / share)))
+
+
 def summary_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few computed rows, such as a model's coefficients, that needs no Python worker to be read."""
     schema = StructType.fromDDL(ddl)

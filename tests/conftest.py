@@ -18,7 +18,7 @@ def spark():
         # The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("FATAL")
     return session
 

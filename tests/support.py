@@ -6,6 +6,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campanel.queries.statements import statement
 from campanel.sources.schemas import SCHEMAS
@@ -29,6 +30,12 @@ def rows(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is None, value) for value in row])
 
 
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = df.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas().value_counts()
+    return sizes.max() / sizes.sum()
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both tables have the same columns and, in any order, the same rows. Null and NaN count as different."""
     actual, expected = _as_arrow(actual), _as_arrow(expected)

@@ -17,7 +17,7 @@ from campanel.sources.folders import Folder
 from campanel.sources.schemas import SCHEMAS, SourceError
 from campanel.sources.stored_table import StoredTable
 from tests.awkward_extracts import HEADER
-from tests.support import assert_same_rows, frame_of, rows, run_sql
+from tests.support import assert_same_rows, frame_of, largest_task_share, rows, run_sql
 
 
 @pytest.fixture
@@ -90,6 +90,13 @@ def test_no_record_is_lost_between_chunks(spark, n_records):
     assert rows(records.select("provider_code", "reason")) == [(i, None) for i in range(n_records)]
 
 
+def test_one_large_file_is_parsed_by_many_tasks(spark):
+    text = "\n".join([HEADER, *(f"k,{i},2015,a,b,c,{i * i}" for i in range(100_000))])
+    files = frame_of(spark, SCHEMAS["load_files"].ddl, (1, "large.csv", None, text))
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        assert largest_task_share(deliveries.parse_records(deliveries.chunks_from_table(files))) < 0.3
+
+
 def test_validation_splits_the_lines_without_losing_any(extracts, tmp_path):
     lines, providers = extracts.require("student_load", "providers")
     ingest.validate_load(lines.limit(100), providers, str(tmp_path))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from campanel.operators import joins
 from campanel.operators.joins import align, broadcast_if_small, latest_as_of, lookup, repeat_rows
 from campanel.session import overriding
-from tests.support import frame_of, rows
+from tests.support import frame_of, largest_task_share, rows
 
 # No table may be broadcast, and a few kilobytes count as a large partition.
 CLUSTER_IN_MINIATURE = {
@@ -31,11 +31,6 @@ def keyed(spark, name: str, hot_key: str | None = None):
     return spark.range(30_000, numPartitions=16).selectExpr(f"{key} AS key", f"sha2(string(id), 512) AS {name}")
 
 
-def largest_task_share(df) -> float:
-    sizes = df.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas().value_counts()
-    return sizes.max() / sizes.sum()
-
-
 @pytest.mark.parametrize("hot_key", ["1", "NULL"])
 def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(cluster, hot_key):
     facts, totals = keyed(cluster, "fact", hot_key), keyed(cluster, "other").groupBy("key").count()
@@ -93,3 +88,8 @@ def test_repeat_rows_across_chunk_boundaries(spark):
     repeated = repeat_rows(frame_of(spark, "times bigint", *zip(counts)), F.col("times"))
     copies = repeated.groupBy("times").agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no") + 1)
     assert rows(copies) == [(count,) * 4 for count in counts]
+
+
+def test_copies_of_one_row_are_made_by_all_cores(spark):
+    repeated = repeat_rows(frame_of(spark, "times bigint", (1_000_000,)), F.col("times"))
+    assert largest_task_share(repeated) < 1 / spark.sparkContext.defaultParallelism + 0.02

@@ -16,9 +16,9 @@ from campanel.sources.csv_files import read_csv
 from campanel.sources.folders import Folder, VersionLog
 from campanel.sources.outputs import publish_csv
 from campanel.sources.schemas import SourceError, SourceSchema
-from campanel.sources.scratch import materialize
+from campanel.sources.scratch import materialize, spread_evenly
 from campanel.sources.stored_table import StoredTable
-from tests.support import assert_same_rows, frame_of, rows
+from tests.support import assert_same_rows, frame_of, largest_task_share, rows
 
 NOTES = SourceSchema({"id": "int", "note": "string"})
 
@@ -127,6 +127,13 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert files and all(root.removeprefix("file:") in file for file in files)
 
 
+def test_rows_crowded_into_one_small_file_are_spread_once(spark):
+    copies = materialize(spark.range(400_000, numPartitions=1).select(F.lit(1.5).alias("x")))
+    spread = spread_evenly(copies, 400_000)
+    assert largest_task_share(copies) == 1 and largest_task_share(spread) < 0.3
+    assert spread.count() == 400_000 and spread_evenly(spread, 400_000) is spread
+
+
 def test_version_log_finds_its_newest_entry_and_refuses_a_second_writer(spark, tmp_path):
     log = VersionLog(Folder(spark, tmp_path))
     for version in range(1, 12):
