@@ -12,13 +12,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Ships this module's code with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _GROUPS_HELD_PER_TASK = 10_000
+_CELLS_PER_PIECE = 2000
 
 
 class Profile(NamedTuple):
@@ -58,18 +59,16 @@ def reduce_batches(
             arrays = summarise(batch)
             totals = [merge(a, b) for merge, a, b in zip(operations, totals, arrays, strict=True)] if totals else arrays
         for part, array in enumerate(totals):
-            cells = {"part": np.full(array.size, part), "cell": np.arange(array.size)}
-            yield pa.record_batch({**cells, "value": array.ravel().astype(float)})
-
-    combined = (
-        df.mapInArrow(summarise_task, "part bigint, cell bigint, value double")
-        .groupBy("part", "cell")
-        .agg(F.sum("value").alias("sum"), F.max("value").alias("max"))
-        .toArrow()
-        .sort_by("cell")
-    )
-    parts = combined["part"].to_numpy()
-    return [combined[name].to_numpy()[parts == part] for part, name in enumerate(combine)]
+            pieces = np.split(array.ravel().astype(float), range(_CELLS_PER_PIECE, array.size, _CELLS_PER_PIECE))
+            yield pa.record_batch({"part": [part] * len(pieces), "piece": range(len(pieces)), "cells": pieces})
+
+    takes_max = F.col("part").isin([part for part, name in enumerate(combine) if name == "max"])
+    partials = df.mapInArrow(summarise_task, "part bigint, piece bigint, cells array<double>")
+    combined = _cell_by_cell(partials, ["part", "piece"], F.when(takes_max, F.max("value")).otherwise(F.sum("value")))
+    arrays = [[] for _ in combine]
+    for part, _, cells in sorted(combined.collect()):
+        arrays[part].extend(cells)
+    return [np.array(cells) for cells in arrays]
 
 
 def group_moments(
@@ -95,14 +94,8 @@ def group_moments(
         if totals:
             yield _drain(totals, keys.type)
 
-    return (
-        df.mapInArrow(accumulate, f"`group` {group_type}, moments array<double>")
-        .select("group", F.posexplode("moments").alias("cell", "value"))
-        .groupBy("group", "cell")
-        .agg(F.sum("value").alias("value"))
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list(F.struct("cell", "value")))["value"].alias("moments"))
-    )
+    partials = df.mapInArrow(accumulate, f"`group` {group_type}, cells array<double>")
+    return _cell_by_cell(partials, ["group"], F.sum("value")).withColumnRenamed("cells", "moments")
 
 
 def table_moments(df: DataFrame, columns: Sequence[str], means: np.ndarray) -> np.ndarray:
@@ -122,7 +115,19 @@ def centred_design(values: np.ndarray, means: np.ndarray) -> np.ndarray:
     return np.column_stack([np.where(np.isnan(values), 0.0, values - means), np.ones(len(values))])
 
 
+def _cell_by_cell(partials: DataFrame, keys: Sequence[str], combined_value: Column) -> DataFrame:
+    """Combine each key's fixed-length arrays `cells`. A task contributes about one, however many rows it saw."""
+    return (
+        partials.repartition(*keys)
+        .select(*keys, F.posexplode("cells").alias("cell", "value"))
+        .groupBy(*keys, "cell")
+        .agg(combined_value.alias("value"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("cell", "value")))["value"].alias("cells"))
+    )
+
+
 def _drain(totals: dict, key_type: pa.DataType) -> pa.RecordBatch:
-    batch = pa.record_batch({"group": pa.array(list(totals), key_type), "moments": list(totals.values())})
+    batch = pa.record_batch({"group": pa.array(list(totals), key_type), "cells": list(totals.values())})
     totals.clear()
     return batch

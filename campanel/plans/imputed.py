@@ -106,7 +106,11 @@ def staffing_holdout_error(panel: DataFrame) -> DataFrame:
 
 
 def pooled_subsector_means(panel: DataFrame, n_imputations: int = 5, n_rounds: int = 20, seed: int = 0) -> DataFrame:
-    """Each measure's mean per sub-sector, with a standard error that includes the uncertainty of imputation."""
+    """Each measure's mean per sub-sector, with a standard error that includes the uncertainty of imputation.
+
+    The model is that of `impute_panel`, which knows a row's sub-sector only through its published averages. The
+    errors allow for the gaps under that model, not for its bias; `staffing_holdout_error` measures the latter.
+    """
     completed = random_completions(panel.select("subsector", *MEASURES), MEASURE_BOUNDS, n_imputations, n_rounds, seed)
     return pool_means(long_form(completed, ["subsector", "imputation"]), ["subsector", "measure"], "measure_value")
 

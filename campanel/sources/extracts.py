@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,12 +78,15 @@ class Extracts:
         if isinstance(location, DataFrame):
             return schema.conform(location, name, self._aliases)
         path = str(location)
-        if path.startswith("table:"):
-            table = self.spark.table(path.removeprefix("table:"))
-        elif self._is_csv(path):
-            table = read_csv(self.spark, path.removeprefix("csv:"), schema, self._aliases)
-        else:
-            table = self.spark.read.parquet(path)
+        try:
+            if path.startswith("table:"):
+                table = self.spark.table(path.removeprefix("table:"))
+            elif self._is_csv(path):
+                table = read_csv(self.spark, path.removeprefix("csv:"), schema, self._aliases)
+            else:
+                table = self.spark.read.parquet(path)
+        except AnalysisException as error:
+            raise SourceError(f"cannot open {name}: {error}") from error
         return schema.conform(table, path, self._aliases)
 
     def _is_csv(self, path: str) -> bool:

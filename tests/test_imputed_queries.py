@@ -140,5 +140,6 @@ def test_pooled_errors_grow_with_the_share_of_gaps(spark, sample_dir):
     assert pooled.groupby("measure").n_rows.sum().eq(len(raw(sample_dir))).all()
     assert (pooled.std_error**2).tolist() == pytest.approx(pooled.within_variance + 1.2 * pooled.between_variance)
 
-    mostly_missing = pooled.measure.isin(STAFFING_MEASURES) & (pooled.subsector != "university")
+    gap_shares = raw(sample_dir)[MEASURES].isna().groupby(raw(sample_dir).subsector.fillna("")).mean().stack()
+    mostly_missing = [gap_shares[row.subsector or "", row.measure] > 0.5 for row in pooled.itertuples()]
     assert pooled.missing_information[mostly_missing].mean() > 0.5 > 0.2 > pooled.missing_information.median()

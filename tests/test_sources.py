@@ -106,6 +106,8 @@ def test_extract_can_be_a_view_a_renamed_file_or_one_file_per_cohort(spark, tmp_
     assert rows(extracts["success_cohorts"]) == [("k", "domestic", 1.0), ("k", "international", None)]
     with pytest.raises(SourceError, match="has no providers"):
         extracts.require("providers")
+    with pytest.raises(SourceError, match="cannot open providers"):
+        Extracts(spark, locations={"providers": f"{tmp_path}/absent.csv"}).require("providers")
 
 
 def test_failed_write_keeps_the_earlier_output_and_a_new_one_sets_it_aside(spark, tmp_path):
