@@ -10,12 +10,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from campanel.sources.folders import reads_at_most
 from campanel.sources.scratch import materialize
 
-_BROADCAST_ROWS = 500_000
 _BROADCAST_BYTES = 32 * 2**20
+_ROW_OVERHEAD_BYTES = 32
 _COPIES_PER_CHUNK = 10_000
 _HOT_KEY_ROWS = 50_000
 _HITS_WHEN_HOT = 50
@@ -39,15 +40,23 @@ def lookup(
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a table whose size Spark cannot foresee, and broadcast it if it proves small.
+    """Compute a table whose size Spark cannot foresee, once, and broadcast it if it proves small.
 
     Adaptive execution would come to the same choice, but only after shuffling the large side of the join.
-    A larger table is returned as it is, to be joined by shuffle.
+    A larger table is joined by shuffle. The size is that of the values, as files may be compressed to any degree.
     """
-    head = table.limit(_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > _BROADCAST_ROWS or head.nbytes > _BROADCAST_BYTES:
-        return table
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+    stored = materialize(table)
+    row_bytes = sum(map(_value_bytes, table.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
+    return F.broadcast(stored) if (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= _BROADCAST_BYTES else stored
+
+
+def _value_bytes(field: StructField) -> Column:
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        value = F.to_json(value)
+    elif not isinstance(field.dataType, StringType | BinaryType):
+        return F.lit(8)
+    return 8 + F.coalesce(F.octet_length(value), F.lit(0))
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
