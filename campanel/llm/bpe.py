@@ -88,7 +88,7 @@ class BytePairCodec:
 
         The fold holds the word as a byte array of fixed-width symbols, one per token. Each step looks up all
         neighbouring pairs and merges every occurrence of the lowest-ranked one, from the left. A long word thus takes
-        one step per rank that it uses, and not one per byte.
+        one step per rank that it uses, and not one per byte. A full stop marks a word that has no pair left to merge.
         """
         width = self._digits + 1
         byte_symbols = literal([self._symbol(bytes([byte])) for byte in range(256)], "array<string>")
@@ -100,16 +100,16 @@ class BytePairCodec:
         def merge_lowest(symbols: Column) -> Column:
             def apply(rule: Column) -> Column:
                 merged = F.replace(_as_text(symbols), F.right(rule, F.lit(2 * width)), F.left(rule, F.lit(width)))
-                return _fold_state(F.coalesce(merged.cast("binary"), symbols), rule.isNull())
+                return F.coalesce(merged.cast("binary"), F.concat(symbols, F.lit(b".")))
 
             return let(F.array_min(F.transform(_windows(symbols, 2 * width, width), rule_for)), apply)
 
         start = F.transform(_windows(word, 1, 1), lambda b: F.get(byte_symbols, F.conv(F.hex(b), 16, 10).cast("int")))
         return F.aggregate(
             F.array_repeat(F.lit(0), F.length(word) - 1),
-            _fold_state(F.array_join(start, "").cast("binary"), F.lit(False)),
-            lambda state, _: F.when(state["done"], state).otherwise(merge_lowest(state["symbols"])),
-            lambda state: _windows(state["symbols"], width, width).cast("array<string>").cast("array<int>"),
+            F.array_join(start, "").cast("binary"),
+            lambda symbols, _: F.when(F.length(symbols) % width == 0, merge_lowest(symbols)).otherwise(symbols),
+            lambda symbols: _windows(symbols, width, width).cast("array<string>").cast("array<int>"),
         )
 
     def _symbol(self, piece: bytes) -> str:
@@ -131,10 +131,6 @@ def _as_text(data: Column) -> Column:
     return data.cast("string")
 
 
-def _fold_state(symbols: Column, done: Column) -> Column:
-    return F.struct(symbols.alias("symbols"), done.alias("done"))
-
-
 def _windows(data: Column, size: int, step: int) -> Column:
     """Every `step`-th stretch of `size` bytes."""
     last_start = F.length(data) - size + 1

@@ -30,7 +30,7 @@ def literal(value: list | dict, data_type: str) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` uses it. Spark shares no subexpressions inside lambdas."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def count_below(ascending: Column, value: Column) -> Column:
