@@ -20,10 +20,14 @@ def round_half_even(value: str, places: int) -> Column:
 def total(value: str, where: str = "true") -> Column:
     """Aggregate: the sum of `value` over the rows that pass `where`, or 0 if there is nothing to add.
 
-    Rounding removes the noise that the order of addition leaves behind, so totals can be compared for ties
-    and reversed amounts cancel to exactly 0, however the rows were partitioned.
+    Each value is split into whole numbers of 1e-4 and of 1e-12. Doubles add whole numbers exactly, here for totals up
+    to 9e11, and beyond that lose precision instead of overflowing. Totals can thus be compared for ties, and reversed
+    amounts cancel, in whatever order the rows come. The result is rounded to 6 places.
     """
-    return round_half_even(f"coalesce(sum({value}) FILTER (WHERE {where}), 0d)", _TOTAL_PLACES)
+    coarse = f"rint(({value}) * 1e4)"
+    fine = f"nanvl(rint((({value}) * 1e4 - {coarse}) * 1e8), 0d)"
+    millionths = f"sum({coarse}) FILTER (WHERE {where}) * 1e2 + sum({fine}) FILTER (WHERE {where}) / 1e6"
+    return F.expr(f"coalesce(rint({millionths}) / 1e6 + 0d, 0d)")
 
 
 def row_total(columns: Sequence[str]) -> Column:
