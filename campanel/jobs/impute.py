@@ -1,5 +1,7 @@
 """Imputation as a job that can be stopped and resumed, and whose fitted imputer can be used again."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from campanel.operators.imputation.chained import MAX_ROUNDS, fit_chained
@@ -20,16 +22,20 @@ def fit_and_store(
     be kept, since they determine every estimate. Rounds that were fitted on other data raise `ValueError`.
     """
     log = _imputer_log(panel.sparkSession, folder)
+    resume = _stored_imputer(log)
+    n_stored = resume.n_rounds if resume else 0
 
     def store(imputer: ChainedImputer) -> None:
-        log.add({"imputer": imputer.to_document()}, after=log.newest())
+        nonlocal n_stored
+        log.add({"imputer": imputer.from_round(n_stored).to_document()}, after=log.newest())
+        n_stored = imputer.n_rounds
 
-    return fit_chained(panel, bounds, max_rounds, resume=_newest_imputer(log), on_progress=store)
+    return fit_chained(panel, bounds, max_rounds, resume=resume, on_progress=store)
 
 
 def load_imputer(spark: SparkSession, folder: str) -> ChainedImputer:
     """The imputer that `fit_and_store` left in `folder`."""
-    if (imputer := _newest_imputer(_imputer_log(spark, folder))) is None:
+    if (imputer := _stored_imputer(_imputer_log(spark, folder))) is None:
         raise FileNotFoundError(f"there is no stored imputer in {folder}")
     return imputer
 
@@ -47,6 +53,7 @@ def _imputer_log(spark: SparkSession, folder: str) -> VersionLog:
     return VersionLog(Folder(spark, f"{folder}/imputer"))
 
 
-def _newest_imputer(log: VersionLog) -> ChainedImputer | None:
-    document = log.newest()
-    return ChainedImputer.from_document(document["imputer"]) if document else None
+def _stored_imputer(log: VersionLog) -> ChainedImputer | None:
+    """Each document holds only the rounds that were finished since the one before."""
+    parts = [ChainedImputer.from_document(document["imputer"]) for document in log.documents()]
+    return reduce(lambda whole, part: whole.extended(part.models, part.changes), parts) if parts else None

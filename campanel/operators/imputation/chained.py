@@ -25,7 +25,7 @@ from campanel.operators.imputation.forecast import Forecast
 from campanel.operators.imputation.model import ChainedImputer, Replay
 from campanel.operators.imputation.simple import Bounds, observed_profile
 from campanel.operators.moments import group_moments, reduce_batches
-from campanel.sources.scratch import spread_evenly
+from campanel.sources.scratch import materialize, spread_evenly
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +36,8 @@ _ROUNDING_ERROR = 1e-11
 _PATTERNS = 1000
 _FIRST_HORIZON = 20
 _LONGEST_HORIZON = 40
+# Every pass replays the finished rounds, so in a long fit their estimates are written down this often.
+_ROUNDS_BETWEEN_SAVES = 100
 
 
 def fit_chained(
@@ -56,7 +58,7 @@ def fit_chained(
     if resume is not None:
         _check_same_problem(imputer, resume)
         imputer = resume
-    imputer = add_rounds(df, imputer, max_rounds, _ROUNDING_ERROR, on_progress)
+    imputer = add_rounds(df, imputer, max_rounds, on_progress)
     if imputer.converged:
         logger.info("imputation settled after %d rounds", imputer.n_rounds)
     else:
@@ -78,18 +80,20 @@ def add_rounds(
     df: DataFrame,
     imputer: ChainedImputer,
     max_rounds: int,
-    precision: float,
     on_progress: Callable[[ChainedImputer], None] | None = None,
 ) -> ChainedImputer:
     """Forecast and verify until the imputer has converged or has `max_rounds` rounds.
 
-    A visit is confirmed if the moments it was fitted on are within `precision` of the measured ones.
+    A visit is confirmed if the moments it was fitted on are the measured ones, but for rounding error.
     """
-    rows = spread_evenly(df.select(*imputer.inputs), int(imputer.n_observed.max()))
+    n_rows = int(imputer.n_observed.max())
+    rows = spread_evenly(df.select(*imputer.inputs), n_rows)
     width = len(imputer.columns)
-    forecast = Forecast(imputer, precision)
-    horizon, unconfirmed = _FIRST_HORIZON, imputer.models[:0]
+    forecast = Forecast(imputer, _ROUNDING_ERROR)
+    horizon, unconfirmed, n_saved = _FIRST_HORIZON, imputer.models[:0], 0
     while not imputer.converged and imputer.n_rounds < max_rounds:
+        if imputer.n_rounds - n_saved >= _ROUNDS_BETWEEN_SAVES:
+            rows, n_saved = spread_evenly(materialize(imputer.with_estimates(rows)), n_rows), imputer.n_rounds
         if forecast.is_stale():
             halfway = unconfirmed[: (horizon + 1) // 2 * width]
             forecast.start_from(_pattern_moments(rows, imputer, halfway), unconfirmed)

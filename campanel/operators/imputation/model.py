@@ -15,6 +15,7 @@ from campanel.operators.moments import as_matrix, centred_design
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROW_ID = "_row_id"
+_ESTIMATES, _VISITS = "_estimates", "_visits"
 
 # The states of a cell. A row's pattern is one such byte per column.
 OBSERVED, ESTIMATED, CLAMPED = range(3)
@@ -59,6 +60,20 @@ class ChainedImputer:
     def extended(self, models: np.ndarray, changes: np.ndarray) -> "ChainedImputer":
         return replace(self, models=np.vstack([self.models, models]), changes=np.vstack([self.changes, changes]))
 
+    def from_round(self, first: int) -> "ChainedImputer":
+        """Only the rounds from number `first` on, with which an imputer of the earlier ones can be `extended`."""
+        return replace(self, models=self.models[first * len(self.columns) :], changes=self.changes[first:])
+
+    def with_estimates(self, rows: DataFrame) -> DataFrame:
+        """The `inputs` with their state after all visits so far, from which a later replay can go on."""
+
+        def note_state(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch({name: batch[name] for name in self.inputs} | Replay(self, batch).state())
+
+        inputs = rows.select(*self.inputs).schema.toNullable().toDDL()
+        return rows.mapInArrow(note_state, f"{inputs}, {_ESTIMATES} array<double>, {_VISITS} bigint")
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Fill the gaps in the imputer's columns, which must be doubles. Everything else passes through."""
 
@@ -90,9 +105,17 @@ class Replay:
         self._design = centred_design(self._observed, imputer.means)
         self._lower, self._upper = imputer.lower - imputer.means, imputer.upper - imputer.means
         self._visits = 0
-        for model in imputer.models:
+        if _ESTIMATES in batch.schema.names and len(batch):
+            self._design = np.array(batch[_ESTIMATES].flatten()).reshape(self._design.shape)
+            self._visits = batch[_VISITS][0].as_py()
+        for model in imputer.models[self._visits :]:
             self._visit(model)
 
+    def state(self) -> dict:
+        n_rows, width = self._design.shape
+        estimates = pa.ListArray.from_arrays(np.arange(n_rows + 1) * width, self._design.ravel())
+        return {_ESTIMATES: estimates, _VISITS: np.full(n_rows, self._visits)}
+
     def completed(self) -> np.ndarray:
         """The observed values, exactly as they came, and the current estimates."""
         estimates = np.clip(self._design[:, :-1] + self._imputer.means, self._imputer.lower, self._imputer.upper)

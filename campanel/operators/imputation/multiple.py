@@ -25,12 +25,10 @@ def random_completions(df: DataFrame, bounds: Bounds, n_imputations: int, n_roun
     row_id = F.xxhash64(gap_pattern(df.columns), *df.columns, "copy_no")
     rows = materialize(copies.select(*df.columns, row_id.alias(ROW_ID)))
     start = unfitted_imputer(rows, bounds, tolerance=0.0)
-    # The weights are random anyway, so their moments need only be right to well within the sampling error.
-    precision = 0.05 / start.n_observed.max() ** 0.5
 
     def complete(imputation: int) -> DataFrame:
         chain = replace(start, seed=seed * n_imputations + imputation)
-        imputer = add_rounds(rows, chain, n_rounds, precision)
+        imputer = add_rounds(rows, chain, n_rounds)
         return imputer.transform(rows).withColumn("imputation", F.lit(imputation))
 
     return stack(concurrently(df.sparkSession, complete, range(n_imputations))).drop(ROW_ID)

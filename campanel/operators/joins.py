@@ -12,15 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from campanel.sources.folders import reads_at_most
+from campanel.session import shuffle_partitions
 from campanel.sources.scratch import materialize
 
 _BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32
-_COPIES_PER_CHUNK = 10_000
-_HOT_KEY_ROWS = 50_000
-_HITS_WHEN_HOT = 50
-_TOO_SMALL_FOR_SKEW_BYTES = 2**20
+_COPIES_PER_CHUNK = 1000
 
 
 def lookup(
@@ -64,40 +61,6 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def align(frames: Sequence[DataFrame], key: str, how: str = "full") -> DataFrame:
-    """Outer-join many frames on one key: a row for each combination of the rows that share it.
-
-    'full' keeps every key, 'left' those of the first frame. A row with a null key matches nothing.
-
-    Plain left joins are cheapest, but can split a hot key only in the first frame, and full joins in none.
-    Where they will not do, each frame first gets a blank row for every key it lacks. All the joins are then
-    inner joins, which share one partitioning and can split a key that is hot in any frame.
-    """
-    leading = {"full": frames, "left": frames[:1]}[how]
-    has_key = F.col(key).isNotNull()
-    if how == "left" and not _has_hot_key(stack([frame.select(key) for frame in frames[1:]]).where(has_key)):
-        return reduce(lambda left, right: left.join(right, key, "left"), frames)
-
-    keyed = [frame.where(has_key) for frame in frames]
-    incomplete = materialize(
-        stack([frame.select(key, F.lit(1 << i).alias("frames")) for i, frame in enumerate(keyed)])
-        .groupBy(key)
-        .agg(F.bit_or("frames").alias("frames"))
-        .where(f"bit_count(frames) < {len(frames)} AND frames & {(1 << len(leading)) - 1} != 0")
-    )
-    padded = [stack([frame, incomplete.where(f"frames & {1 << i} = 0").select(key)]) for i, frame in enumerate(keyed)]
-    matched = reduce(lambda left, right: left.join(right, key), padded)
-    return stack([matched, *(frame.where(~has_key) for frame in leading)])
-
-
-def _has_hot_key(keys: DataFrame) -> bool:
-    """Estimate whether any key has too many rows for one task. The answer picks a plan, never the result."""
-    if reads_at_most(keys, _TOO_SMALL_FOR_SKEW_BYTES):
-        return False
-    hits = keys.sample(fraction=_HITS_WHEN_HOT / _HOT_KEY_ROWS, seed=0).groupBy(*keys.columns).count()
-    return not hits.where(F.col("count") >= _HITS_WHEN_HOT).isEmpty()
-
-
 def overwrite_columns(rows: DataFrame, table: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Replace `columns` with those of the `table` row that has the same keys, or with null if there is none."""
     return lookup(rows.drop(*columns), table.select(*keys, *columns), keys).select(*rows.columns)
@@ -122,17 +85,22 @@ def latest_as_of(rows: DataFrame, history: DataFrame, entity: str, period: str,
     )
 
 
-def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: Column, at_most: int | None = None) -> DataFrame:
     """Repeat each row `times` times, at least once, numbering its copies from 0 in `copy_no`.
 
-    Large counts are cut into chunks and spread between tasks.
+    Rows are repeated where they lie. Only large counts are cut into chunks and spread between tasks, for which `rows`
+    is read a second time, unless `at_most` says that there are none.
     """
     last_copy, start = F.greatest(times - 1, F.lit(0)), F.col("_chunk_start")
-    chunk_starts = F.sequence(F.lit(0), last_copy, F.lit(_COPIES_PER_CHUNK))
-    return (
-        rows.withColumn("_chunk_start", F.explode(chunk_starts))
+    all_copies = F.explode(F.sequence(F.lit(0), last_copy))
+    if at_most is not None and at_most <= _COPIES_PER_CHUNK:
+        return rows.withColumn("copy_no", all_copies)
+    spread = (
+        rows.where(last_copy >= _COPIES_PER_CHUNK)
+        .withColumn("_chunk_start", F.explode(F.sequence(F.lit(0), last_copy, F.lit(_COPIES_PER_CHUNK))))
         # Left to choose the number, adaptive execution would merge the chunks again, as they are tiny until expanded.
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .repartition(shuffle_partitions(rows.sparkSession))
         .withColumn("copy_no", F.explode(F.sequence(start, F.least(start + _COPIES_PER_CHUNK - 1, last_copy))))
         .drop("_chunk_start")
     )
+    return rows.where(last_copy < _COPIES_PER_CHUNK).withColumn("copy_no", all_copies).union(spread)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campanel.operators.joins import align
+from campanel.operators.alignment import align
 from campanel.sources.extracts import Extracts
 
 RATE_SOURCES = ("success_overall", "success_cohorts", "attrition_cohorts")

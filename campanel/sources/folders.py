@@ -2,11 +2,9 @@
 
 import json
 from datetime import UTC, datetime
-from itertools import accumulate
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def unique_name() -> str:
@@ -14,13 +12,6 @@ def unique_name() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
 
 
-def reads_at_most(df: DataFrame, n_bytes: int) -> bool:
-    """Whether the frame is read from files, and they are no larger than this together."""
-    files = df.inputFiles()
-    sizes = (Folder(df.sparkSession, unquote(file)).size_in_bytes() for file in files)
-    return bool(files) and all(so_far <= n_bytes for so_far in accumulate(sizes))
-
-
 class Folder:
     """The small-file operations that jobs need around Spark's own reads and writes. Names are relative."""
 
@@ -39,8 +30,16 @@ class Folder:
     def has_match(self, pattern: str) -> bool:
         return bool(self._files.globStatus(self._at(pattern)))
 
-    def size_in_bytes(self) -> int:
-        return self._files.getContentSummary(self._at("")).getLength()
+    def size_in_bytes(self, name: str = "") -> int:
+        return self._files.getContentSummary(self._at(name)).getLength()
+
+    def hidden_content(self) -> list[str]:
+        """The non-empty files and folders, at any depth, that Spark's readers pass over because of their names."""
+        found, above = [], ""
+        while self.has_match(f"{above}*"):
+            found += [entry.getPath() for entry in self._files.globStatus(self._at(f"{above}[_.]*"))]
+            above += "*/"
+        return [path.toString() for path in found if self._files.getContentSummary(path).getLength()]
 
     def new_temporary(self) -> str:
         """Make an empty subfolder that is removed when the application ends."""
@@ -108,6 +107,11 @@ class VersionLog:
                 step //= 2
         return self._folder.read_json(self._name(known)) if known else None
 
+    def documents(self) -> list[dict]:
+        """All documents, oldest first."""
+        n_versions = (self.newest() or {}).get("version", 0)
+        return [self._folder.read_json(self._name(version + 1)) for version in range(n_versions)]
+
     def add(self, document: dict, after: dict | None) -> None:
         """Store the successor of `after`. Raises `FileExistsError` if another writer has done so meanwhile."""
         version = after["version"] + 1 if after else 1

@@ -1,5 +1,7 @@
 """The imputers on small tables with a known structure."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -137,3 +139,24 @@ def test_random_completions_ignore_row_order_and_tell_copies_apart(spark):
     )
     assert_same_rows(forwards, backwards)
     assert forwards[forwards.row.isin(table.row[table.a.isna()])].a.is_unique
+
+
+def test_random_completions_do_not_depend_on_how_many_patterns_are_forecast(spark, monkeypatch):
+    table = frame(spark, correlated(300, 0.25))
+    completions = []
+    for n_patterns in (2, 1000):
+        monkeypatch.setattr(chained, "_PATTERNS", n_patterns)
+        completions.append(random_completions(table, WIDE, n_imputations=1, n_rounds=3, seed=5).toArrow())
+    assert_same_rows(*completions, 1e-8)
+
+
+def test_long_fit_goes_on_from_saved_estimates_and_stores_each_round_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(chained, "_ROUNDS_BETWEEN_SAVES", 2)
+    monkeypatch.setattr(chained, "_FIRST_HORIZON", 1)
+    monkeypatch.setattr(chained, "_LONGEST_HORIZON", 1)
+    table = correlated(300, 0.25)
+    fit_and_store(frame(spark, table), str(tmp_path), WIDE, max_rounds=5)
+    completed = load_imputer(spark, str(tmp_path)).transform(frame(spark, table))
+    assert_same_rows(completed, dense.chained(table, WIDE, max_rounds=5).completed, 1e-8)
+    saves = [json.loads(file.read_text()) for file in tmp_path.glob("imputer/versions/*.json")]
+    assert [len(save["imputer"]["changes"]) for save in saves] == [1] * 5

@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from campanel.operators import joins
-from campanel.operators.joins import align, broadcast_if_small, latest_as_of, lookup, repeat_rows
+from campanel.operators import alignment, joins
+from campanel.operators.alignment import align
+from campanel.operators.joins import broadcast_if_small, latest_as_of, lookup, repeat_rows
+from campanel.queries import features
 from campanel.session import overriding
+from tests.awkward_extracts import write_extracts
 from tests.support import frame_of, largest_task_share, rows
 
 # No table may be broadcast, and a few kilobytes count as a large partition.
@@ -19,8 +22,7 @@ CLUSTER_IN_MINIATURE = {
 
 
 @pytest.fixture
-def cluster(spark, monkeypatch):
-    monkeypatch.setattr(joins, "_HOT_KEY_ROWS", 1000)
+def cluster(spark):
     with overriding(spark, CLUSTER_IN_MINIATURE):
         yield spark
 
@@ -54,21 +56,38 @@ def test_lookup_matches_null_keys_only_on_request(spark):
     assert rows(lookup(facts, labels, ["key"], "inner", match_nulls=True)) == [("a", 1), (None, 2)]
 
 
-@pytest.mark.parametrize(("how", "hot"), [("left", False), ("left", True), ("full", False)])
-def test_align_equals_chained_outer_joins(spark, monkeypatch, how, hot):
-    monkeypatch.setattr(joins, "_has_hot_key", lambda keys: hot)
-    keys = {"a": [1, 1, 2, 5, None], "b": [1, 1, 3, None, None], "c": [2, 3, 3, 4]}
+@pytest.mark.parametrize("how", ["left", "full"])
+@pytest.mark.parametrize("per_cell", [2, 10_000])
+def test_align_equals_chained_outer_joins(spark, monkeypatch, how, per_cell):
+    monkeypatch.setattr(alignment, "_COMBINATIONS_WHEN_CROWDED", per_cell)
+    monkeypatch.setattr(alignment, "_COMBINATIONS_PER_CELL", per_cell)
+    keys = {"a": [1, 1, 2, 5, None, 6, 6, 6], "b": [1, 1, 3, None, None, 6, 6], "c": [2, 3, 3, 4, 6, 6, 6, 6, 6]}
     a, b, c = (frame_of(spark, f"{name} int, key int", *enumerate(values)) for name, values in keys.items())
     assert rows(align([a, b, c], "key", how)) == rows(a.join(b, "key", how).join(c, "key", how))
 
 
+@pytest.mark.parametrize("query", [features.performance_rates, features.rates_outer_alignment])
+def test_key_that_repeats_in_every_series_is_spread_at_default_settings(spark, tmp_path, query):
+    rates = [float(rate) for rate in range(14)]
+    tables = {
+        "success_overall": [("1-2015", 1, 2015, "A", rate) for rate in rates],
+        "success_cohorts": [("1-2015", cohort, rate) for cohort in ("domestic", "international") for rate in rates],
+    }
+    tables["attrition_cohorts"] = [*tables["success_cohorts"], *(("1-2015", "overall", rate) for rate in rates)]
+    aligned = query(spark, write_extracts(tmp_path, tables))
+    per_task = [count for _, count in aligned.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 14**6 and max(per_task) < 0.2 * 14**6
+
+
 def test_only_a_table_that_proves_small_is_broadcast(cluster, monkeypatch, capsys):
-    monkeypatch.setattr(joins, "_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(joins, "_BROADCAST_BYTES", 400)
     for n_rows, broadcast in [(10, True), (11, False)]:
         joined = cluster.range(100).join(broadcast_if_small(cluster.range(n_rows)), "id")
         joined.explain()
         assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
         assert joined.count() == n_rows
+    cluster.range(100).join(broadcast_if_small(cluster.range(1).selectExpr("id", "repeat('x', 999)")), "id").explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
 
 
 def test_latest_as_of_never_looks_ahead_or_past_a_gap_in_the_figures(spark):
