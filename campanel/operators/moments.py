@@ -110,6 +110,29 @@ def table_moments(df: DataFrame, columns: Sequence[str], means: np.ndarray) -> n
     return moments.reshape(width, width) if moments.size else np.zeros((width, width))
 
 
+def pair_extents(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """At [a, b]: the count, sum, maximum and negated minimum of column b over the rows that also have column a."""
+    figures = []
+    for rows in _rows_having_each_column(batch):
+        extremes = (np.fmax.reduce(signed, initial=-np.inf) for signed in (rows, -rows))
+        figures.append([np.sum(~np.isnan(rows), axis=0), np.nansum(rows, axis=0), *extremes])
+    return list(np.stack(figures, axis=1))
+
+
+def pair_scatter(batch: pa.RecordBatch, means: np.ndarray) -> list[np.ndarray]:
+    """At [a, b], around those rows' own `means`: the squares of column b, and its products with column a."""
+    figures = []
+    for a, rows in enumerate(_rows_having_each_column(batch)):
+        centred = rows - means[a]
+        figures.append([np.nansum(centred * other, axis=0) for other in (centred, rows[:, [a]] - means[:, a])])
+    return list(np.stack(figures, axis=1))
+
+
+def _rows_having_each_column(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    values = as_matrix(batch, batch.schema.names)
+    return (values[~np.isnan(column)] for column in values.T)
+
+
 def centred_design(values: np.ndarray, means: np.ndarray) -> np.ndarray:
     """Subtract the means, which turns a mean-filled gap into 0, and append a column of ones."""
     return np.column_stack([np.where(np.isnan(values), 0.0, values - means), np.ones(len(values))])

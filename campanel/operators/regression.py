@@ -1,6 +1,7 @@
 """Correlations, least squares with standard errors, and logistic regression."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
@@ -9,12 +10,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campanel.functions.numeric import clamp
-from campanel.operators.joins import stack
-from campanel.sources.scratch import summary_frame
+from campanel.operators.moments import pair_extents, pair_scatter, reduce_batches
+from campanel.sources.scratch import materialize, summary_frame
 
 # Features count as linearly dependent if their correlation matrix has an eigenvalue below this.
 _LEAST_EIGENVALUE = 1e-12
+_MAX_ITERATIONS = 1000
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -22,22 +23,20 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Returns `column_a`, `column_b`, `n_pairs` and `correlation`, also for pairs that no row has.
     """
-    blank_row = df.sparkSession.range(1, numPartitions=1).select()
-    pairs = ", ".join(f"({a}, {b})" for a, b in combinations(range(len(columns)), 2))
-    cells = (
-        stack([df.select(*columns), blank_row])
-        .select(F.array(*columns).alias("row"))
-        .selectExpr("row", f"inline(array({pairs})) AS (a, b)")
-        .selectExpr("a", "b", "if(row[b] IS NULL, NULL, row[a]) AS x", "if(row[a] IS NULL, NULL, row[b]) AS y")
-    )
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    names = F.lit(list(columns))
-    return (
-        cells.groupBy("a", "b")
-        .agg(F.count("x").alias("n_pairs"), F.when(both_vary, clamp(correlation, -1.0, 1.0)).alias("correlation"))
-        .select(names[F.col("a")].alias("column_a"), names[F.col("b")].alias("column_b"), "n_pairs", "correlation")
-    )
+    rows, width = materialize(df.select(*columns)), len(columns)
+    pairs = list(combinations(range(width), 2))
+    ddl = "column_a string, column_b string, n_pairs bigint, correlation double"
+    if not (extents := reduce_batches(rows, pair_extents, ["sum", "sum", "max", "max"]))[0].size:
+        return summary_frame(df.sparkSession, [(columns[a], columns[b], 0, None) for a, b in pairs], ddl)
+
+    n, sums, highest, negated_lowest = (array.reshape(width, width) for array in extents)
+    scatter = reduce_batches(rows, partial(pair_scatter, means=sums / np.maximum(n, 1)), ["sum", "sum"])
+    squares, products = (array.reshape(width, width) for array in scatter)
+    with np.errstate(all="ignore"):
+        spreads = np.where(highest > -negated_lowest, np.sqrt(squares), np.nan)
+        correlations = np.ma.masked_invalid(products / spreads / spreads.T).clip(-1, 1).tolist()
+    found = [(columns[a], columns[b], int(n[a, b]), correlations[a][b]) for a, b in pairs]
+    return summary_frame(df.sparkSession, found, ddl)
 
 
 def least_squares(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
@@ -107,6 +106,8 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str]) -> Column:
     examples = training.select(
         F.col(label).cast("double").alias("label"), array_to_vector(F.array(*standardised)).alias("features")
     )
-    model = LogisticRegression(regParam=1 / n, standardization=False, tol=1e-12, maxIter=200).fit(examples)
+    model = LogisticRegression(regParam=1 / n, standardization=False, tol=1e-12, maxIter=_MAX_ITERATIONS).fit(examples)
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        raise ArithmeticError(f"the model of {label} had not converged after {_MAX_ITERATIONS} iterations")
     terms = (weight * value for weight, value in zip(model.coefficients.toArray().tolist(), standardised, strict=True))
     return 1 / (1 + F.exp(-sum(terms, model.intercept)))
