@@ -2,20 +2,20 @@
 
 import csv
 import re
-from collections import defaultdict
 from collections.abc import Mapping
-from typing import NamedTuple
+from functools import reduce
+from operator import and_
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from campanel.functions.csv_fields import BYTE_ORDER_MARK, null_if_marked
-from campanel.functions.text import strict_cast
-from campanel.operators.joins import broadcast_if_small, lookup, stack
+from campanel.functions.text import contains_any, strict_cast
+from campanel.operators.joins import stack
+from campanel.sources.csv_records import data_records, ends_inside_quotes, is_blank
 from campanel.sources.schemas import SourceError, SourceSchema
-from campanel.sources.scratch import materialize
 
 _DIALECT = {
     "header": "true",
@@ -24,16 +24,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-_MOST_BYTES_FOR_ONE_TASK = 2**30
-
-
-class _Layout(NamedTuple):
-    """What files must have in common to be read together."""
-
-    header_line: str
-    spans_lines: bool
-    is_large: bool
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -53,103 +45,71 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or folder by column name, with declared types and missing-value marks as null.
 
-    Files may differ in column order, extra columns, line endings and byte-order marks. A file without a
-    required column raises `SourceError` at once; a value that does not fit its type fails the job that reads it.
+    Files may differ in column order, extra columns, line endings and byte-order marks, and a whole number may have a
+    zero fraction. A file without a required column raises `SourceError` at once; a value that does not fit its type
+    fails the job that reads it. Every uncompressed file is read by as many tasks as its size calls for.
     """
-    layouts = _files_by_layout(spark, path)
+    alike = _file_layouts(spark, path, schema, aliases).groupBy("header_line", "spans_lines")
+    layouts = sorted(alike.agg(F.sort_array(F.collect_list("uri")).alias("uris")).collect(), key=lambda row: row.uris)
     if not layouts:
         raise SourceError(f"{path} holds no CSV file with a header")
-    return stack([_read_layout(spark, files, layout, schema, aliases) for layout, files in layouts.items()])
+    return stack([_read_files(spark, *layout, schema, aliases) for layout in layouts])
 
 
-def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
-    """Find each file's header, and whether a quoted field in it holds a line break."""
-    line = F.col("value")
-    files = (
+def _file_layouts(spark: SparkSession, path: str, schema: SourceSchema, aliases: Mapping[str, str] | None) -> DataFrame:
+    """Each file's `uri`, its `header_line` unless that plainly lacks a column, and whether any field `spans_lines`.
+
+    Only a line that names every required column keeps its text, so the data lines collapse where they are read.
+    """
+    line, spellings = F.col("value"), schema.spellings(aliases)
+    in_first_block = F.col("_metadata.file_block_start") == 0
+    names_column = [
+        contains_any(F.lower(line), [name, *(header for header, meant in spellings.items() if meant == name)])
+        for name in schema.types
+        if name not in schema.optional
+    ]
+    return (
         spark.read.text(path, lineSep="\n")
-        .where(~_is_blank(line))
+        .where(~is_blank(line))
         .select(
             F.col("_metadata.file_path").alias("uri"),
-            (F.col("_metadata.file_size") > _MOST_BYTES_FOR_ONE_TASK).alias("is_large"),
-            F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("position"),
-            (_has_odd_quotes(line) | line.rlike(r"(?s)\r.")).alias("breaks_field"),
-            line,
+            F.when(reduce(and_, names_column, in_first_block), line).alias("header_line"),
+            F.when(in_first_block, F.monotonically_increasing_id()).alias("position"),
+            (ends_inside_quotes(line) | (line.contains("\r") & line.rlike(r"(?s)\r."))).alias("spans_lines"),
         )
-        .groupBy("uri", "is_large")
-        .agg(F.min_by(line, "position").alias("header_line"), F.bool_or("breaks_field").alias("spans_lines"))
+        .groupBy("uri", "header_line")
+        .agg(F.min("position").alias("position"), F.bool_or("spans_lines").alias("spans_lines"))
+        .groupBy("uri")
+        .agg(F.min_by("header_line", "position").alias("header_line"), F.bool_or("spans_lines").alias("spans_lines"))
     )
-    layouts = defaultdict(list)
-    for uri, *layout in sorted(files.select("uri", *_Layout._fields).collect()):
-        # Spark reads a path as a glob pattern.
-        layouts[_Layout(*layout)].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)))
-    return layouts
 
 
-def _read_layout(
-    spark: SparkSession, files: list[str], layout: _Layout, schema: SourceSchema, aliases: Mapping[str, str] | None
+def _read_files(
+    spark: SparkSession,
+    header_line: str | None,
+    spans_lines: bool,
+    uris: list[str],
+    schema: SourceSchema,
+    aliases: Mapping[str, str] | None,
 ) -> DataFrame:
-    header = next(csv.reader([layout.header_line.removeprefix(BYTE_ORDER_MARK)]))
+    # Spark reads a path as a glob pattern.
+    files = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    if header_line is None:
+        header_line = spark.read.text(files[0]).where(~is_blank(F.col("value"))).first().value
+    header = next(csv.reader([header_line.removeprefix(BYTE_ORDER_MARK)]))
     positions = schema.positions(header, files[0], aliases)
     names = {position: name for name, position in positions.items()}
     as_text = StructType([StructField(names.get(i, f"_ignored_{i}"), StringType()) for i in range(len(header))])
 
-    reader = spark.read.schema(as_text).options(**_DIALECT)
-    if not layout.spans_lines:
-        texts = reader.csv(files)
-    elif layout.is_large:
-        fields = F.from_csv("record", as_text.toDDL(), _DIALECT)
-        texts = _data_records(spark, files).select(F.inline(F.array(fields)))
+    if spans_lines:
+        texts = data_records(spark, files).select(F.inline(F.array(F.from_csv("record", as_text.toDDL(), _DIALECT))))
     else:
-        # Naming the line ending stops Spark from rewriting the line breaks inside fields.
-        texts = reader.csv(files, multiLine=True, lineSep="\r\n" if layout.header_line.endswith("\r") else "\n")
-
-    values = {name: null_if_marked(F.col(name)) for name in positions}
-    return texts.select(
-        *(
-            (value if schema.types[name] == "string" else strict_cast(value, schema.types[name], name)).alias(name)
-            for name, value in values.items()
-        )
-    )
-
-
-def _data_records(spark: SparkSession, files: list[str]) -> DataFrame:
-    """Rejoin the records of files that Spark's multi-line reader would give to a single task each.
-
-    A record that spans lines begins and ends with a line that has an odd number of quotes, and has no other such
-    line. Counting those lines through the file, block by block, therefore tells which lines belong together.
-    """
-    line, odd, position = F.col("value"), F.col("odd"), F.struct("block", "number")
-    lines = materialize(
-        spark.read.text(files, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("number"),
-            _has_odd_quotes(line).cast("int").alias("odd"),
-            line,
-        )
-    )
-    in_file = Window.partitionBy("file").orderBy("block")
-    in_block = Window.partitionBy("file", "block").orderBy("number")
-    blocks = lines.groupBy("file", "block").agg(F.sum(odd).alias("odd"))
-    earlier = blocks.select("file", "block", (F.sum(odd).over(in_file) - odd).alias("odd_earlier"))
-    counted = lookup(lines, broadcast_if_small(earlier), ["file", "block"]).withColumns(
-        {
-            "odd_so_far": F.col("odd_earlier") + F.sum(odd).over(in_block),
-            "is_header": (F.col("block") == 0) & (F.count_if(~_is_blank(line)).over(in_block) == 1),
-        }
-    )
-    stands_alone = (odd == 0) & (F.col("odd_so_far") % 2 == 0)
-    rejoined = F.array_join(F.sort_array(F.collect_list(F.struct(position, line)))["value"], "\n")
-    return (
-        counted.where(~F.col("is_header") & ~(stands_alone & _is_blank(line)))
-        .groupBy("file", F.ceil(F.col("odd_so_far") / 2), F.when(stands_alone, position))
-        .agg(F.regexp_replace(rejoined, r"\r\z", "").alias("record"))
-    )
-
-
-def _is_blank(line: Column) -> Column:
-    return line.isin("", "\r")
+        texts = spark.read.schema(as_text).options(**_DIALECT).csv(files)
+    return texts.select(*(_typed(name, schema.types[name]).alias(name) for name in positions))
 
 
-def _has_odd_quotes(line: Column) -> Column:
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def _typed(name: str, data_type: str) -> Column:
+    text = null_if_marked(F.col(name))
+    if data_type in ("int", "bigint"):
+        text = F.when(text.contains("."), F.regexp_replace(text, r"(?<=[0-9])\.0*+\z", "")).otherwise(text)
+    return text if data_type == "string" else strict_cast(text, data_type, name)

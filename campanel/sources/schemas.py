@@ -1,7 +1,7 @@
 """The columns and types of the source extracts."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -12,21 +12,31 @@ class SourceError(ValueError):
 
 @dataclass(frozen=True)
 class SourceSchema:
-    """Column types by name. A source may lack an optional column; only the jobs that use it then fail."""
+    """Column types by name. A source may lack an optional column; only the jobs that use it then fail.
+
+    `published_names` maps the headers that the publisher uses, where they differ, to the declared names.
+    """
 
     types: Mapping[str, str]
     optional: Sequence[str] = ()
+    published_names: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.types.items())
 
     def requiring_all(self, but: Sequence[str] = ()) -> "SourceSchema":
-        return SourceSchema(self.types, but)
+        return replace(self, optional=but)
+
+    def spellings(self, aliases: Mapping[str, str] | None = None) -> dict[str, str]:
+        """The declared name behind each header that is understood, in lower case."""
+        known = {**{name: name for name in self.types}, **self.published_names, **(aliases or {})}
+        return {header.lower(): name.lower() for header, name in known.items()}
 
     def positions(self, header: Sequence[str], origin: str, aliases: Mapping[str, str] | None = None) -> dict[str, int]:
         """Find each declared column in a header, ignoring case. `aliases` maps header names to declared names."""
-        names = [(aliases or {}).get(name, name).lower() for name in header]
+        spellings = self.spellings(aliases)
+        names = [spellings.get(name.lower()) for name in header]
         if absent := [name for name in self.types if name not in names and name not in self.optional]:
             raise SourceError(f"{origin} lacks required columns: {', '.join(absent)}")
         if doubled := [name for name in self.types if names.count(name) > 1]:
@@ -43,8 +53,8 @@ class SourceSchema:
         return table.selectExpr(*columns)
 
 
-def _schema(ddl: str, optional: Sequence[str] = ()) -> SourceSchema:
-    return SourceSchema(dict(column.split() for column in ddl.split(",")), optional)
+def _schema(ddl: str, optional: Sequence[str] = (), published: Mapping[str, str] | None = None) -> SourceSchema:
+    return SourceSchema(dict(column.split() for column in ddl.split(",")), optional, published or {})
 
 
 _STAFF_RETURN = """
@@ -55,12 +65,14 @@ _STAFF_RETURN = """
 SCHEMAS = {
     "providers": _schema(
         """provider_code bigint, provider_name string, prv string, affiliation string, affil_status string,
-        profit string, provider_type string, ownership string, subsector string"""
+        profit string, provider_type string, ownership string, subsector string""",
+        published={"type": "provider_type", "TEQSA_type": "subsector"},
     ),
     "student_load": _schema(
         """line_id bigint, code_year string, provider_code bigint, ref_year int, course_id string,
         course_level string, citizenship string, primary_bfoe string, eftsl double, submitted_at timestamp_ntz""",
         optional=("line_id", "course_id", "submitted_at"),
+        published={"Course_level": "course_level", "primary_BFOE": "primary_bfoe", "EFTSL": "eftsl"},
     ),
     "load_files": _schema("file_id bigint, file_name string, submitted_at timestamp_ntz, csv_text string"),
     "success_overall": _schema(
@@ -68,16 +80,32 @@ SCHEMAS = {
     ),
     "success_cohorts": _schema("code_year string, cohort string, success_rate double"),
     "attrition_cohorts": _schema("code_year string, cohort string, attrition_rate double"),
-    "academic_staff": _schema(_STAFF_RETURN),
+    "academic_staff": _schema(
+        _STAFF_RETURN,
+        published={name: name.lower() for name in ("tab1_academic_FTE", "tab2_academic_FTE", "tab3_senior_FTE")},
+    ),
     "staff_revisions": _schema(f"revision_id bigint, {_STAFF_RETURN}, withdrawn boolean, submitted_at timestamp_ntz"),
     "sector_averages": _schema(
         """subsector string, ref_year int,
-        ssr_all_type_avg double, ssr_salaried_type_avg double, sessional_prop_type_avg double"""
+        ssr_all_type_avg double, ssr_salaried_type_avg double, sessional_prop_type_avg double""",
+        published={"TEQSA_type": "subsector"},
     ),
     "regulator_outcomes": _schema(
         """outcome_id bigint, provider_id string, outcome_date string, title string, outcome_text string,
         course_id string, outcome_type string, decision_type string""",
         optional=("outcome_id",),
+        published={
+            "ProviderID": "provider_id",
+            "Date": "outcome_date",
+            "Title": "title",
+            "Text": "outcome_text",
+            "CourseID": "course_id",
+            "Type": "outcome_type",
+            "DecisionType": "decision_type",
+        },
+    ),
+    "provider_register": _schema(
+        "provider_id string, provider_name string, category string",
+        published={"ProviderID": "provider_id", "ProviderName": "provider_name", "Category": "category"},
     ),
-    "provider_register": _schema("provider_id string, provider_name string, category string"),
 }
