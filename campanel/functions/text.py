@@ -61,6 +61,11 @@ def without_words(text: Column, words: Sequence[str]) -> Column:
     return F.regexp_replace(text, rf"(?iu)(?<!\p{{L}}){_any_of(words)}(?!\p{{L}})", "_") if words else text
 
 
+def only_words(text: Column, words: Sequence[str]) -> Column:
+    """Blot out every run of letters that is not one of `words`, in any case."""
+    return F.regexp_replace(text, rf"(?iu)(?<!\p{{L}})(?!{_any_of(words)}(?!\p{{L}}))\p{{L}}++", "_")
+
+
 def name_key(name: Column, ignored_words: Iterable[str]) -> Column:
     """A name's lower-case words and numbers, without `ignored_words`, joined by single spaces; null if none remain."""
     words = F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{Nd}]+"), 0)

@@ -1,7 +1,8 @@
 """Data-quality audits. Panel assembly repairs nothing, so these show what it silently drops, blanks or repeats."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import accumulate
 from math import prod
 
 from pyspark.sql import DataFrame
@@ -27,8 +28,18 @@ from campanel.plans.rates import COHORT_SERIES, FIRST_YEAR, RATE_SOURCES, rate_s
 from campanel.plans.staffing import FIGURES, PLAUSIBLE_SESSIONAL_PROP, sessional_prop, staff_figures
 from campanel.sources.extracts import Extracts
 
-# Ordinary words that happen to contain a keyword fragment.
-LOOK_ALIKE_WORDS = ("another", "casualty", "conditioning", "notice", "professional", "successor", "unconditional")
+# The words that each flag is meant to find. Any other word that sets it off only looks like one of them.
+INTENDED_WORDS = {
+    "dec_rejected": (
+        "reject rejects rejected rejecting rejection rejections not cannot "
+        "cancel registration registrations accreditation accreditations"
+    ).split(),
+    "dec_condition": "condition conditions conditional conditionally".split(),
+    "dec_staff_ratio": "staff ratio ratios SSR SSRs".split(),
+    "dec_sessional": "sessional sessionals casual casuals casualised casualisation".split(),
+    "dec_attrition": ["attrition"],
+    "dec_progress": "success successes progress progressing progression".split(),
+}
 
 
 def check_load_lines(lines: DataFrame, providers: DataFrame) -> DataFrame:
@@ -48,6 +59,21 @@ def check_load_lines(lines: DataFrame, providers: DataFrame) -> DataFrame:
     return marked.withColumn("reasons", reasons).drop("_unknown")
 
 
+def control_totals(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Per source and column: rows, nulls, and the sum of its numbers or text lengths, to reconcile with the sender."""
+    amounts = {"string": "length(`{}`)", "int": "`{}`", "bigint": "`{}`", "double": "`{}`"}
+    names = ("column_name", "n_rows", "n_missing", "control_total")
+    totals = []
+    for source_name, table in sources.items():
+        entries = []
+        for column, kind in table.dtypes:
+            summed = f"coalesce(sum(double({amounts[kind].format(column)})), 0)" if kind in amounts else "double(NULL)"
+            entries.append(f"struct('{column}', count(*), count(*) - count(`{column}`), {summed})")
+        columns = table.selectExpr(f"array({', '.join(entries)}) AS columns")
+        totals.append(columns.select(F.lit(source_name).alias("source_name"), F.inline("columns").alias(*names)))
+    return stack(totals)
+
+
 def reconcile_load(lines: DataFrame) -> DataFrame:
     """Compare each provider-year's total load with the parts of it that enter the field mix and the two shares."""
     levels, citizenships = list(LEVEL_SUMS), list(CITIZENSHIP_SUMS)
@@ -199,9 +225,9 @@ def keyword_hits(outcomes: DataFrame, rules: KeywordRules = STANDARD_RULES) -> D
     return stack(hits)
 
 
-def false_keyword_matches(outcomes: DataFrame, look_alikes: Sequence[str] = LOOK_ALIKE_WORDS) -> DataFrame:
-    """Per decision type and flag: the flagged decisions, and how many of them owe it to look-alike words alone."""
-    careful = keyword_flags(replace(STANDARD_RULES, ignored_words=look_alikes))
+def false_keyword_matches(outcomes: DataFrame, intended: Mapping[str, Sequence[str]] = INTENDED_WORDS) -> DataFrame:
+    """Per decision type and flag: the flagged decisions, and how many of them owe it to none of its intended words."""
+    careful = keyword_flags(replace(STANDARD_RULES, intended_words=intended))
     counts = [
         F.struct(
             F.lit(flag).alias("flag"),
@@ -226,15 +252,16 @@ def row_funnel(extracts: Extracts) -> DataFrame:
     cheap exactly when it is needed: when repeated keys would make the panel itself explode.
     """
     factors = {
-        "source": F.col("n_source"),
-        f"after_{FIRST_YEAR - 1}": (F.col("ref_year") >= FIRST_YEAR).eqNullSafe(True).cast("int"),
-        "rates": F.coalesce("n_combinations", F.lit(1)),
-        "named_provider": F.col("named").isNotNull().cast("int"),
-        "panel": F.coalesce("n_top_fields", F.lit(1)),
-        "survivors": F.col("surviving").isNotNull().cast("int"),
-        "decisions": F.coalesce("n_verdicts", F.lit(1)),
+        "source": [F.col("n_source")],
+        f"after_{FIRST_YEAR - 1}": [(F.col("ref_year") >= FIRST_YEAR).eqNullSafe(True).cast("int")],
+        "rates": [F.greatest(name, F.lit(1)) for name in COHORT_SERIES],
+        "named_provider": [F.col("named").isNotNull().cast("int")],
+        "panel": [F.coalesce("n_top_fields", F.lit(1))],
+        "survivors": [F.col("surviving").isNotNull().cast("int")],
+        "decisions": [F.coalesce("n_verdicts", F.lit(1))],
     }
-    stage_rows = [prod(list(factors.values())[: i + 1]) for i in range(len(factors))]
+    # Multiplying from the left keeps a row that was filtered out at 0, however many matches its key has.
+    stage_rows = list(accumulate(factors.values(), lambda rows, stage: prod(stage, start=rows), initial=1))[1:]
     per_key = _join_matches(extracts).groupBy("code_year")
     per_key = per_key.agg(*(F.sum(rows).alias(stage) for stage, rows in zip(factors, stage_rows, strict=True)))
 
@@ -258,11 +285,11 @@ def _join_matches(extracts: Extracts) -> DataFrame:
     """The distinct keys of overall success, each with what the panel's joins would find for it."""
     extracts.require("providers", "student_load", "regulator_outcomes", *RATE_SOURCES)
     series = rate_series(extracts)
-    series_rows = [F.greatest(F.count_if(F.col("series") == name), F.lit(1)) for name in COHORT_SERIES]
+    series_rows = [F.count_if(F.col("series") == name).alias(name) for name in COHORT_SERIES]
     combinations = (
         stack([series[name].select("code_year", F.lit(name).alias("series")) for name in COHORT_SERIES])
         .groupBy("code_year")
-        .agg(prod(series_rows).alias("n_combinations"))
+        .agg(*series_rows)
     )
     top_fields = (
         load_by_field(extracts["student_load"])

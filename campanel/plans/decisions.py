@@ -1,12 +1,20 @@
 """The regulator's published outcomes: which are decisions, and which of those went against the provider."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campanel.functions.text import contains_any, drop_last_tokens, last_token, strip, whole_number, without_words
+from campanel.functions.text import (
+    contains_any,
+    drop_last_tokens,
+    last_token,
+    only_words,
+    strip,
+    whole_number,
+    without_words,
+)
 from campanel.operators.joins import lookup, repeat_rows
 from campanel.sources.schemas import SourceError
 
@@ -18,7 +26,10 @@ _DATE_TOKENS = 3
 
 @dataclass(frozen=True)
 class KeywordRules:
-    """Case-sensitive fragments that mark a decision. They also match inside words, except in `ignored_words`."""
+    """Case-sensitive fragments that mark a decision. They also match inside words, except in `ignored_words`.
+
+    A flag that has an entry in `intended_words` is set only by fragments that lie in those words.
+    """
 
     extension: Sequence[str]
     rejected_description: Sequence[str]
@@ -26,6 +37,7 @@ class KeywordRules:
     condition: Sequence[str]
     topics: Mapping[str, Sequence[str]]
     ignored_words: Sequence[str] = ()
+    intended_words: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @property
     def flags(self) -> list[str]:
@@ -69,13 +81,19 @@ def keyword_flags(rules: KeywordRules) -> dict[str, Column]:
 
     Without any text, the topic flags are null and the outcome is not conditional, whatever its title says.
     """
-    text, description = (without_words(F.col(name), rules.ignored_words) for name in ("outcome_text", "description"))
-    course_rejected = contains_any(F.coalesce("course_id", F.lit("")), rules.rejected_course)
-    conditional = contains_any(description, rules.condition) | contains_any(text, rules.condition)
+
+    def has(flag: str, column: str, fragments: Sequence[str]) -> Column:
+        text = without_words(F.col(column), rules.ignored_words)
+        if flag in rules.intended_words:
+            return contains_any(text, fragments) & contains_any(only_words(text, rules.intended_words[flag]), fragments)
+        return contains_any(text, fragments)
+
+    course_rejected = has("dec_rejected", "course_id", rules.rejected_course).eqNullSafe(True)
+    in_title, in_text = (has("dec_condition", column, rules.condition) for column in ("description", "outcome_text"))
     return {
-        "dec_rejected": contains_any(description, rules.rejected_description) | course_rejected,
-        "dec_condition": F.col("outcome_text").isNotNull() & conditional,
-        **{flag: contains_any(text, fragments) for flag, fragments in rules.topics.items()},
+        "dec_rejected": has("dec_rejected", "description", rules.rejected_description) | course_rejected,
+        "dec_condition": F.col("outcome_text").isNotNull() & (in_title | in_text),
+        **{flag: has(flag, "outcome_text", fragments) for flag, fragments in rules.topics.items()},
     }
 
 
@@ -106,8 +124,10 @@ def repeated_listings(register: DataFrame) -> DataFrame:
 def decision_flags(outcomes: DataFrame, register: DataFrame, rules: KeywordRules = STANDARD_RULES) -> DataFrame:
     """The flagged decisions, each repeated for every time the register lists its provider, and at least once."""
     columns = ["outcome_id", "prv", "year_text", "decision_type", "dec_negative", *rules.flags]
-    listed = _with_listings(flag_decisions(outcomes, rules).select(*columns), repeated_listings(register))
-    return repeat_rows(listed, F.col("listings")).select(*columns)
+    repeated = repeated_listings(register)
+    listed = _with_listings(flag_decisions(outcomes, rules).select(*columns), repeated)
+    most_listings = repeated.agg(F.max("listings")).first()[0] or 1
+    return repeat_rows(listed, F.col("listings"), at_most=most_listings).select(*columns)
 
 
 def tally_decisions(outcomes: DataFrame, rules: KeywordRules = STANDARD_RULES) -> DataFrame:

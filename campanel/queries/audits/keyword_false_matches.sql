@@ -1,26 +1,25 @@
 -- uses: flagged_decisions
-WITH blotted AS (
-    SELECT *, list_transform([outcome_text, description], lambda text: array_to_string(list_transform(
-        regexp_extract_all(text, '\pL+|\PL+'),
-        lambda piece: if(lower(piece) IN (
-            'another', 'casualty', 'conditioning', 'notice', 'professional', 'successor', 'unconditional'
-        ), '_', piece)
-    ), '')) AS texts
-    FROM flagged_decisions
-), flags AS (
+WITH flags AS (
     SELECT stripped_type AS decision_type,
            unnest(['dec_rejected', 'dec_condition', 'dec_staff_ratio', 'dec_sessional', 'dec_attrition',
                    'dec_progress']) AS flag,
            unnest([dec_rejected, dec_condition, dec_staff_ratio, dec_sessional, dec_attrition, dec_progress]) AS holds,
-           unnest([regexp_matches(texts[2], '[rR]eject|[nN]ot|[cC]ancel [ra]')
-                       OR regexp_matches(coalesce(course_id, ''), '[rR]eject'),
-                   contains(concat(texts[1], ' ', texts[2]), 'ondition'),
-                   regexp_matches(texts[1], 'staff ratio|SSR'),
-                   regexp_matches(texts[1], 'essional|asual'),
-                   contains(texts[1], 'ttrition'),
-                   regexp_matches(texts[1], 'uccess|rogress')]) AS still_holds
-    FROM blotted
+           unnest([concat_ws('/', description, array_to_string(regexp_extract_all(course_id, '\pL*eject\pL*'), '/')),
+                   concat_ws('/', outcome_text, description),
+                   outcome_text, outcome_text, outcome_text, outcome_text]) AS searched,
+           unnest(['[rR]eject|[nN]ot|[cC]ancel [ra]', 'ondition', 'staff ratio|SSR', 'essional|asual', 'ttrition',
+                   'uccess|rogress']) AS fragments,
+           unnest(['reject(s|ed|ing|ions?)?|(can)?not|cancel|(registr|accredit)ations?', 'condition(s|al|ally)?',
+                   'staff|ratios?|ssrs?', 'sessionals?|casual(s|ised|isation)?', 'attrition',
+                   'success(es)?|progress(ing|ion)?']) AS intended
+    FROM flagged_decisions
+), judged AS (
+    SELECT *, regexp_matches(array_to_string(list_transform(
+        regexp_extract_all(searched, '\pL+|\PL+'),
+        lambda piece: if(regexp_full_match(lower(piece), intended || '|[ ]'), piece, '_')
+    ), ''), fragments) AS still_holds
+    FROM (SELECT * REPLACE (if(holds, searched, NULL) AS searched) FROM flags)
 )
 SELECT decision_type, flag, count(*) FILTER (holds) AS n_flagged,
        count(*) FILTER (holds AND NOT still_holds) AS n_false, n_false / nullif(n_flagged, 0) AS false_share
-FROM flags GROUP BY decision_type, flag
+FROM judged GROUP BY decision_type, flag
