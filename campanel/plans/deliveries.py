@@ -19,6 +19,8 @@ from campanel.functions.csv_fields import (
 )
 from campanel.functions.numeric import total
 from campanel.operators.joins import lookup
+from campanel.sources.folders import Folder
+from campanel.sources.schemas import SourceError
 from campanel.sources.scratch import materialize
 
 # The columns that a delivered file must have, exactly as they are spelled in its header.
@@ -46,10 +48,15 @@ def chunks_from_table(files: DataFrame) -> DataFrame:
 
 
 def chunks_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Chunk the files in a folder, with the `file_id` and `submitted_at` that `list_folder` gives them."""
+    """Chunk the files in a folder and its subfolders, with the `file_id` and `submitted_at` of `list_folder`.
+
+    Spark cannot read what has a name that starts with `_` or `.`; rather than lose it, this raises `SourceError`.
+    """
+    if hidden := Folder(spark, folder).hidden_content():
+        raise SourceError(f"rename these or take them out of the folder, as they cannot be read: {', '.join(hidden)}")
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number"))
     lines = materialize(
-        spark.read.text(folder, lineSep="\n")
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         .select(*_file_identity(), position.alias("position"), F.regexp_replace("value", r"\r\z", "").alias("line"))
         .where(F.col("line") != "")
     )
@@ -61,8 +68,9 @@ def chunks_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files in a folder: `file_id` (a hash of the path), `file_name` and `submitted_at` (its time)."""
-    return spark.read.format("binaryFile").load(folder).select(*_file_identity(), "_metadata.file_name")
+    """The non-empty files under a folder: `file_id` (the path's hash), `file_name` and `submitted_at` (its time)."""
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return files.select(*_file_identity(), "_metadata.file_name")
 
 
 def parse_records(chunks: DataFrame) -> DataFrame:
