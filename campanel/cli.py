@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from campanel.jobs import backfill, impute, ingest, publish, revisions
+from campanel.jobs import backfill, impute, ingest, publish, releases, revisions
 from campanel.operators.imputation.chained import MAX_ROUNDS
 from campanel.plans.deliveries import chunks_from_folder, chunks_from_table
 from campanel.plans.imputed import complete_new_rows
@@ -25,14 +25,14 @@ from campanel.streaming.feed import Feed
 
 Arguments = argparse.Namespace
 
-# Each streaming job, and the extracts that it needs as fixed tables.
+# Each streaming job, the extract that it streams, and those that it needs as fixed tables.
 _STREAMS = {
-    "load-lines": (load_streams.store_lines_once, ()),
-    "load-features": (load_streams.track_load_features, ("academic_staff",)),
-    "field-mix": (load_streams.track_field_mix, ()),
-    "daily-submissions": (load_streams.track_daily_submissions, ()),
-    "decision-counts": (outcome_streams.track_decision_counts, ("provider_register",)),
-    "adverse-alerts": (outcome_streams.raise_adverse_alerts, ("providers",)),
+    "load-lines": (load_streams.store_lines_once, "student_load"),
+    "load-features": (load_streams.track_load_features, "student_load", "academic_staff"),
+    "field-mix": (load_streams.track_field_mix, "student_load"),
+    "daily-submissions": (load_streams.track_daily_submissions, "student_load"),
+    "decision-counts": (outcome_streams.track_decision_counts, "regulator_outcomes", "provider_register"),
+    "adverse-alerts": (outcome_streams.raise_adverse_alerts, "regulator_outcomes", "providers"),
 }
 
 
@@ -42,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("campanel").setLevel(logging.INFO)
     try:
-        extracts = Extracts(build_session(args.master), args.data, _locations(args.source), dict(args.alias))
+        extracts = Extracts(build_session(args.master), args.data, _locations(args.source), _aliases(args.alias))
         args.run(extracts, args)
     except SourceError as error:
         parser.exit(1, f"campanel: {error}\n")
@@ -62,12 +62,14 @@ def _publish_tables(extracts: Extracts, args: Arguments) -> None:
 
 def _impute(extracts: Extracts, args: Arguments) -> None:
     """Fit and store the imputer, resuming if it was stopped, and write the completed panel."""
-    impute.impute_to_folder(materialize(_panel(extracts, args)), args.output, max_rounds=args.max_rounds)
+    panel = materialize(raw_panel(extracts, years=args.years))
+    impute.impute_to_folder(panel, args.output, max_rounds=args.max_rounds)
 
 
 def _apply_imputer(extracts: Extracts, args: Arguments) -> None:
     """Complete the measures of new panel rows with a stored imputer."""
-    completed = complete_new_rows(_panel(extracts, args), impute.load_imputer(extracts.spark, args.imputer))
+    imputer = impute.load_imputer(extracts.spark, args.imputer)
+    completed = complete_new_rows(raw_panel(extracts, years=args.years), imputer)
     publish_parquet(Folder(extracts.spark, args.output), {"completed": completed})
 
 
@@ -76,6 +78,22 @@ def _backfill(extracts: Extracts, args: Arguments) -> None:
     backfill.backfill_panel(extracts, args.output, args.years or panel_years(extracts), args.years_per_pass)
 
 
+def _release(extracts: Extracts, args: Arguments) -> None:
+    """Store the raw panel as a named release."""
+    releases.store_release(releases.with_corrections(extracts) if args.corrected else extracts, args.output, args.name)
+
+
+def _compare_releases(extracts: Extracts, args: Arguments) -> None:
+    """List every provider-year figure in which two stored releases differ."""
+    releases.compare_releases(extracts.spark, args.old, args.new, args.output)
+
+
+def _ingest_extracts(extracts: Extracts, args: Arguments) -> None:
+    """Store the published extracts as typed tables that the other commands take as --data, with control totals."""
+    totals = ingest.ingest_extracts(extracts, args.output)
+    publish_csv(Folder(extracts.spark, args.output), {"control_totals": totals.coalesce(1)})
+
+
 def _ingest_load(extracts: Extracts, args: Arguments) -> None:
     """Read delivered load files into a typed table and a quarantine."""
     ingest.ingest_load_files(_delivered_chunks(extracts, args), args.output)
@@ -112,15 +130,16 @@ def _refresh_panel(extracts: Extracts, args: Arguments) -> None:
 
 def _stream(extracts: Extracts, args: Arguments) -> None:
     """Keep a stored table current as Parquet files arrive in an inbox."""
-    job, fixed_tables = _STREAMS[args.job]
+    job, source, *fixed_tables = _STREAMS[args.job]
     table, checkpoint = f"{args.output}/table", f"{args.output}/checkpoint"
-    feed = Feed(extracts.spark, args.inbox, table, checkpoint, args.files_per_batch, args.interval)
+    pace = (args.files_per_batch, args.interval)
+    feed = Feed(extracts.spark, args.inbox, table, checkpoint, *pace, aliases=extracts.aliases(source))
     job(feed, *extracts.require(*fixed_tables)).awaitTermination()
 
 
 def _query(extracts: Extracts, args: Arguments) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
-    result = QUERIES[args.name](extracts.spark, args.data)
+    result = QUERIES[args.name](extracts.spark, extracts)
     if args.output:
         write = publish_csv if args.format == "csv" else publish_parquet
         write(Folder(extracts.spark, args.output), {args.name: result})
@@ -128,11 +147,6 @@ def _query(extracts: Extracts, args: Arguments) -> None:
         result.show(truncate=False)
 
 
-def _panel(extracts: Extracts, args: Arguments) -> DataFrame:
-    panel = raw_panel(extracts)
-    return panel.where(panel.ref_year.isin(args.years)) if args.years else panel
-
-
 def _delivered_chunks(extracts: Extracts, args: Arguments) -> DataFrame:
     return chunks_from_folder(extracts.spark, args.files) if args.files else chunks_from_table(extracts["load_files"])
 
@@ -148,6 +162,20 @@ def _locations(sources: Sequence[tuple[str, str]]) -> dict:
     return locations
 
 
+def _aliases(pairs: Sequence[tuple[str, str]]) -> dict:
+    aliases = {}
+    for key, declared in pairs:
+        source, _, delivered = key.rpartition(":")
+        (aliases.setdefault(source, {}) if source else aliases)[delivered] = declared
+    return aliases
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"expected a whole number of at least 1, not {text!r}")
+    return int(text)
+
+
 def _pair(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:
@@ -159,19 +187,17 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="campanel", description="Build panels of higher-education statistics.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable[[Extracts, Arguments], None]) -> argparse.ArgumentParser:
+    def job(name: str, run: Callable[[Extracts, Arguments], None], must_write: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run, source=[], alias=[])
+        options.set_defaults(run=run)
+        pairs = {"action": "append", "type": _pair, "default": []}
         options.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
-        return options
-
-    def job(name: str, run: Callable[[Extracts, Arguments], None]) -> argparse.ArgumentParser:
-        options = command(name, run)
-        pairs = {"action": "append", "type": _pair}
         options.add_argument("--data", help="folder that holds the extracts under their names")
         options.add_argument("--source", **pairs, metavar="NAME[.COHORT]=LOCATION", help="an extract kept elsewhere")
-        options.add_argument("--alias", **pairs, metavar="DELIVERED=DECLARED", help="another name for a column")
-        options.add_argument("--output", required=True, help="folder to write into")
+        options.add_argument(
+            "--alias", **pairs, metavar="[NAME[.COHORT]:]DELIVERED=DECLARED", help="another name for a column"
+        )
+        options.add_argument("--output", required=must_write, help="folder to write into")
         return options
 
     options = job("publish-analysis", _publish_analysis)
@@ -186,8 +212,16 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--years", type=int, nargs="+", help="only these years of the panel")
     fitting.add_argument("--max-rounds", type=int, default=MAX_ROUNDS)
     applying.add_argument("--imputer", required=True, help="output folder of an earlier `impute`")
-    backfilling.add_argument("--years-per-pass", type=int, help="years built from one reading of the extracts")
+    backfilling.add_argument("--years-per-pass", type=_positive, help="years built from one reading of the extracts")
+
+    options = job("release", _release)
+    options.add_argument("name", help="subfolder to store the release in")
+    options.add_argument("--corrected", action="store_true", help="first apply staff revisions and restated load")
+    options = job("compare-releases", _compare_releases)
+    options.add_argument("old", help="folder of the earlier release")
+    options.add_argument("new", help="folder of the later release")
 
+    job("ingest-extracts", _ingest_extracts)
     for options in (job("ingest-load", _ingest_load), job("merge-load", _merge_load)):
         options.add_argument("--files", help="folder of delivered CSV files, in place of the load_files extract")
     job("validate-load", _validate_load)
@@ -200,11 +234,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
     options.add_argument("--interval", help="keep running at this pace, e.g. '1 minute'; otherwise catch up and stop")
 
-    options = command("query", _query)
+    options = job("query", _query, must_write=False)
     options.formatter_class = argparse.RawDescriptionHelpFormatter
     options.epilog = "queries:\n" + "\n".join(f"  {name}\n      {query.__doc__}" for name, query in QUERIES.items())
     options.add_argument("name", choices=QUERIES, metavar="NAME")
-    options.add_argument("--data", required=True, help="folder that holds the extracts under their names")
-    options.add_argument("--output", help="folder in which to write the subfolder NAME")
     options.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     return parser

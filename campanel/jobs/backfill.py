@@ -18,14 +18,16 @@ def backfill_panel(
     """Build these years into the table, replacing them and leaving all others alone. Returns the years built.
 
     If the last request was for the same years and was stopped, only its unfinished years are built. A year's
-    features come from load lines of any `ref_year`, so every pass reads all of them. By default one pass serves
-    all years; a smaller `years_per_pass` loses less work in a stop.
+    features come from load lines of any `ref_year`, so every pass reads all of them, but it sums and joins only those
+    of its own provider-years. By default one pass serves all years; a smaller `years_per_pass` loses less in a stop.
     """
+    if years_per_pass is not None and years_per_pass < 1:
+        raise ValueError("years_per_pass must be at least 1")
     folder, progress = Folder(extracts.spark, table), _progress(extracts.spark, table)
-    panel, requested = raw_panel(extracts), sorted(set(years))
+    columns, requested = raw_panel(extracts).dtypes, sorted(set(years))
 
     def record(pending: list[int]) -> None:
-        progress.add({"requested": requested, "pending": pending, "columns": panel.dtypes}, after=progress.newest())
+        progress.add({"requested": requested, "pending": pending, "columns": columns}, after=progress.newest())
 
     last = progress.newest()
     to_build = last["pending"] if last and last["pending"] and last["requested"] == requested else requested
@@ -33,7 +35,7 @@ def backfill_panel(
     record(pending)
     while pending:
         batch, staged = pending[:years_per_pass], folder.new_staging_name()
-        panel.where(F.col("ref_year").isin(batch)).write.parquet(folder / staged, partitionBy="ref_year")
+        raw_panel(extracts, years=batch).write.parquet(folder / staged, partitionBy="ref_year")
         for year in batch:
             folder.swap_in(f"{staged}/ref_year={year}", f"ref_year={year}")
             pending.remove(year)

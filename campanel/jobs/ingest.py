@@ -5,14 +5,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campanel.plans.audits import check_load_lines
+from campanel.plans.audits import check_load_lines, control_totals
 from campanel.plans.deliveries import accepted, parse_records, rejected
+from campanel.plans.panel import PANEL_SOURCES
+from campanel.plans.rates import COHORT_SERIES, RATE_SOURCES
 from campanel.sources.csv_files import read_csv
+from campanel.sources.extracts import Extracts
 from campanel.sources.folders import Folder
-from campanel.sources.outputs import publish_csv, publish_parquet
+from campanel.sources.outputs import publish_parquet, publish_parted
 from campanel.sources.schemas import SCHEMAS
 from campanel.sources.scratch import materialize
 
+SOURCE_TABLES = (*PANEL_SOURCES, "regulator_outcomes", "provider_register")
+
 
 class Screened(NamedTuple):
     """The two Parquet tables of a screening, each stored in the subfolder of its name."""
@@ -27,28 +32,35 @@ def ingest_load_files(chunks: DataFrame, output: str) -> Screened:
     `chunks` comes from `chunks_from_table` or `chunks_from_folder`.
     """
     records = materialize(parse_records(chunks))
-    return _store(Screened(accepted(records), rejected(records)), output)
+    tables = {"load": accepted(records), "quarantine": rejected(records)}
+    return Screened(**publish_parquet(Folder(chunks.sparkSession, output), tables, split_by={"load": "ref_year"}))
 
 
 def validate_load(lines: DataFrame, providers: DataFrame, output: str) -> Screened:
-    """Store the sound load lines split by year, and quarantine the faulty ones whole, with their `reasons`."""
-    checked = check_load_lines(lines, providers)
-    sound = F.col("reasons") == ""
-    return _store(Screened(checked.where(sound).drop("reasons"), checked.where(~sound)), output)
+    """Store the sound load lines split by year, and quarantine the faulty ones whole, with their `reasons`.
+
+    Each line is checked and written once, so the sound lines' files have a `reasons` column too, which is empty.
+    """
+    checked, folder = check_load_lines(lines, providers), Folder(lines.sparkSession, output)
+    verdict = F.when(F.col("reasons") == "", "load").otherwise("quarantine")
+    load, quarantine = publish_parted(folder, checked, verdict, Screened._fields, split_by="ref_year")
+    return Screened(load.drop("reasons"), quarantine)
 
 
-def stage_outcomes_snapshot(outcomes: DataFrame, output: str) -> str:
-    """Write the outcomes in the form in which the regulator publishes them, and return the snapshot's folder."""
-    folder = Folder(outcomes.sparkSession, output)
-    publish_csv(folder, {"regulator_outcomes": outcomes})
-    return folder / "regulator_outcomes"
+def ingest_extracts(extracts: Extracts, output: str) -> DataFrame:
+    """Store the panel's and the regulator's extracts as typed Parquet tables, in a folder that any job can read.
+
+    Nothing is written unless every extract has its required columns. Returns the stored tables' `control_totals`.
+    """
+    tables = dict(zip(SOURCE_TABLES, extracts.require(*SOURCE_TABLES), strict=True))
+    stored = publish_parquet(Folder(extracts.spark, output), tables)
+    sources = {name: table for name, table in stored.items() if name not in RATE_SOURCES}
+    sources["success_all"] = stored["success_overall"]
+    for series, (source, cohort, _) in COHORT_SERIES.items():
+        sources[series] = stored[source].where(F.col("cohort") == cohort).drop("cohort")
+    return control_totals(sources)
 
 
 def read_outcomes_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
     """Read a CSV snapshot of the outcomes by column name, keeping the line breaks inside its free text."""
     return read_csv(spark, snapshot, SCHEMAS["regulator_outcomes"].requiring_all())
-
-
-def _store(tables: Screened, output: str) -> Screened:
-    folder = Folder(tables.load.sparkSession, output)
-    return Screened(**publish_parquet(folder, tables._asdict(), split_by={"load": "ref_year"}))

@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campanel.operators.imputation.simple import Bounds
 from campanel.operators.joins import stack
 from campanel.plans.calibrated import analysis_table
 from campanel.plans.decisions import COUNT_KEYS, STANDARD_RULES, KeywordRules, decision_counts
 from campanel.plans.imputed import SURVIVOR_BOUNDS, impute_panel
-from campanel.plans.panel import PANEL_SOURCES, raw_panel, survivor_panel
+from campanel.plans.panel import MEASURE_BOUNDS, PANEL_SOURCES, raw_panel, survivor_panel
 from campanel.sources.extracts import Extracts
 from campanel.sources.folders import Folder
 from campanel.sources.outputs import publish_csv
@@ -29,9 +30,8 @@ def publish_analysis_table(
     Decisions without a readable year are set aside, unless `strict_years` is set. Returns the published rows.
     """
     extracts.require(*PANEL_SOURCES, "regulator_outcomes")
-    panel = materialize(survivor_panel(raw_panel(extracts), extracts, rules=rules, strict_years=strict_years))
-    imputed, _ = impute_panel(panel, SURVIVOR_BOUNDS)
-    table = analysis_table(imputed, sessional_multiplier, ssr_multiplier, ["dec_negative"])
+    panel = materialize(survivor_panel(extracts, rules=rules, strict_years=strict_years))
+    table = analysis_table(_imputed(panel, SURVIVOR_BOUNDS), sessional_multiplier, ssr_multiplier, ["dec_negative"])
     return publish_csv(Folder(extracts.spark, output), {"analysis_table": table})["analysis_table"]
 
 
@@ -42,7 +42,7 @@ def publish_three_tables(extracts: Extracts, output: str, rules: KeywordRules =
     """
     extracts.require(*PANEL_SOURCES, "regulator_outcomes", "provider_register")
     panel = materialize(raw_panel(extracts))
-    imputed, _ = impute_panel(panel)
+    imputed = _imputed(panel, MEASURE_BOUNDS)
     counts = decision_counts(extracts["regulator_outcomes"], extracts["provider_register"], rules)
     tables = {"raw": panel, "imputed": analysis_table(imputed), "decisions": counts.orderBy(*COUNT_KEYS)}
     return publish_csv(Folder(extracts.spark, output), tables)
@@ -63,3 +63,8 @@ def describe_outputs(outputs: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
     return stack(descriptions)
+
+
+def _imputed(panel: DataFrame, bounds: Bounds) -> DataFrame:
+    """A panel without rows has no gaps, and is published as a header. One with a wholly null measure is an error."""
+    return panel if panel.isEmpty() else impute_panel(panel, bounds)[0]

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from campanel.functions.numeric import total
 from campanel.operators.joins import broadcast_if_small, latest_as_of, lookup
 from campanel.operators.regression import fit_logistic
-from campanel.plans.decisions import COUNT_KEYS
-from campanel.plans.panel import FINAL_YEAR, long_form, survivor_panel
+from campanel.plans.decisions import COUNT_KEYS, yearly_verdicts
+from campanel.plans.panel import FINAL_YEAR, long_form, surviving_ids
 from campanel.plans.providers import provider_per_regulator_id
 from campanel.sources.extracts import Extracts
 from campanel.sources.scratch import materialize
@@ -90,7 +90,9 @@ def adverse_risk(panel: DataFrame, extracts: Extracts, scored_year: int = FINAL_
     The model learns only from earlier years of the providers that still report in `scored_year`.
     """
     rows = materialize(panel.select("code_year", "prv", "subsector", "ref_year", *RISK_FEATURES))
-    earlier = survivor_panel(rows.where(F.col("ref_year") < scored_year), extracts, scored_year)
+    survivors = lookup(rows, surviving_ids(extracts, scored_year), ["prv"], "semi")
+    verdicts = yearly_verdicts(extracts["regulator_outcomes"])
+    earlier = lookup(survivors.where(F.col("ref_year") < scored_year), verdicts, ["prv", "ref_year"])
     training = materialize(earlier.select("dec_negative", *RISK_FEATURES).dropna())
     risk = fit_logistic(training, "dec_negative", RISK_FEATURES)
     return rows.where(F.col("ref_year") == scored_year).select("code_year", "prv", "subsector", risk.alias("risk"))

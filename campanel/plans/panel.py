@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campanel.operators.joins import lookup
+from campanel.operators.alignment import align
+from campanel.operators.joins import broadcast_if_small, lookup
 from campanel.plans.decisions import STANDARD_RULES, KeywordRules, yearly_verdicts
 from campanel.plans.load import provider_year_sums, with_field_mix, with_student_shares
 from campanel.plans.providers import BENCHMARK_KEYS, named_providers
-from campanel.plans.rates import FIRST_YEAR, RATE_SOURCES, performance_rates
+from campanel.plans.rates import FIRST_YEAR, RATE_SOURCES, rate_series
 from campanel.plans.staffing import FIGURES, blank_implausible, staff_figures, with_staffing_ratios
 from campanel.sources.extracts import Extracts
 
@@ -60,27 +61,27 @@ MEASURES = list(MEASURE_BOUNDS)
 PANEL_COLUMNS = [*DESCRIPTORS, *FIGURES, "sessional_fte", *MEASURES]
 
 
-def raw_panel(extracts: Extracts, extra_columns: Sequence[str] = ()) -> DataFrame:
+def raw_panel(extracts: Extracts, extra_columns: Sequence[str] = (), years: Sequence[int] | None = None) -> DataFrame:
     """The rates of every named provider, with its staffing, load features and sub-sector averages where known.
 
-    `extra_columns` keeps working columns that the panel normally drops, such as `total_eftsl`.
+    `extra_columns` keeps working columns that the panel normally drops, such as `total_eftsl`. With `years`, only
+    their rows are built, and the other extracts are cut down to those rows' keys before anything is shuffled.
     """
     extracts.require(*PANEL_SOURCES)
-    sums = provider_year_sums(extracts["student_load"])
-    staffed = sums.join(staff_figures(extracts["academic_staff"]), "code_year", "left")
-    features = with_field_mix(with_student_shares(blank_implausible(with_staffing_ratios(staffed))))
-
-    panel = lookup(performance_rates(extracts), named_providers(extracts["providers"]), ["provider_code"], "inner")
-    panel = lookup(panel, features, ["code_year"])
-    panel = lookup(panel, extracts["sector_averages"], BENCHMARK_KEYS)
-    return panel.selectExpr(*PANEL_COLUMNS, *extra_columns)
+    reports = _reports(extracts, named_providers(extracts["providers"]))
+    if years is not None:
+        reports = reports.where(F.col("ref_year").isin(list(years)))
+        keys = broadcast_if_small(reports.select("code_year").distinct())
+        keyed = ("student_load", "success_cohorts", "attrition_cohorts", "academic_staff")
+        narrowed = {name: extracts[name].join(keys, "code_year", "semi") for name in keyed}
+        extracts = Extracts(extracts.spark, locations={name: extracts[name] for name in PANEL_SOURCES} | narrowed)
+    return _with_figures(reports, extracts).selectExpr(*PANEL_COLUMNS, *extra_columns)
 
 
 def panel_years(extracts: Extracts) -> list[int]:
     """The years that the panel has rows for, in order, found without building it."""
-    reported = extracts["success_overall"].where(F.col("ref_year") >= FIRST_YEAR)
-    named = lookup(reported, named_providers(extracts["providers"]).select("provider_code"), ["provider_code"], "semi")
-    return sorted(row.ref_year for row in named.select("ref_year").distinct().collect())
+    years = _reports(extracts, named_providers(extracts["providers"])).select("ref_year").distinct()
+    return sorted(row.ref_year for row in years.collect())
 
 
 def surviving_ids(extracts: Extracts, final_year: int = FINAL_YEAR) -> DataFrame:
@@ -90,21 +91,40 @@ def surviving_ids(extracts: Extracts, final_year: int = FINAL_YEAR) -> DataFrame
 
 
 def survivor_panel(
-    panel: DataFrame,
-    extracts: Extracts,
-    final_year: int = FINAL_YEAR,
-    rules: KeywordRules = STANDARD_RULES,
-    strict_years: bool = False,
+    extracts: Extracts, final_year: int = FINAL_YEAR, rules: KeywordRules = STANDARD_RULES, strict_years: bool = False
 ) -> DataFrame:
-    """The rows of `panel` whose provider still reports in `final_year`, with the regulator's verdict that year.
+    """The raw panel of the providers that still report in `final_year`, with the regulator's verdict in each year.
 
     `dec_negative` is null for a year without a decision. A year with both kinds of decision gives two rows.
     A decision without a readable year is set aside, or raises `SourceError` if `strict_years` is set.
     """
-    survivors = lookup(panel, surviving_ids(extracts, final_year), ["prv"], "semi")
-    return lookup(survivors, yearly_verdicts(extracts["regulator_outcomes"], rules, strict_years), ["prv", "ref_year"])
+    extracts.require(*PANEL_SOURCES, "regulator_outcomes")
+    survivors = lookup(named_providers(extracts["providers"]), surviving_ids(extracts, final_year), ["prv"], "semi")
+    verdicts = yearly_verdicts(extracts["regulator_outcomes"], rules, strict_years)
+    reports = lookup(_reports(extracts, survivors), verdicts, ["prv", "ref_year"])
+    return _with_figures(reports, extracts).selectExpr(*PANEL_COLUMNS, "dec_negative")
 
 
 def long_form(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per panel row and measure, gaps included: `keys`, `measure` and `measure_value`."""
     return panel.unpivot(list(keys), MEASURES, "measure", "measure_value")
+
+
+def _overall_success(extracts: Extracts) -> DataFrame:
+    return rate_series(extracts)["success_all"].where(F.col("ref_year") >= FIRST_YEAR)
+
+
+def _reports(extracts: Extracts, providers: DataFrame) -> DataFrame:
+    """The narrow rows that the panel grows from: these providers' overall success in the panel's years."""
+    return lookup(_overall_success(extracts), providers, ["provider_code"], "inner")
+
+
+def _with_figures(reports: DataFrame, extracts: Extracts) -> DataFrame:
+    """Add all else. The joins on `code_year` come last and together, so that the wide rows are never shuffled."""
+    sums = provider_year_sums(extracts["student_load"])
+    staffed = sums.join(staff_figures(extracts["academic_staff"]), "code_year", "left")
+    features = with_field_mix(with_student_shares(blank_implausible(with_staffing_ratios(staffed))))
+    _, *cohort_rates = rate_series(extracts).values()
+    benchmarked = lookup(reports, extracts["sector_averages"], BENCHMARK_KEYS)
+    keys = [_overall_success(extracts), *cohort_rates]
+    return align([benchmarked, *cohort_rates, features], "code_year", "left", counted=keys)

@@ -5,56 +5,56 @@ from pyspark.sql import DataFrame, SparkSession
 from campanel.jobs.ingest import validate_load
 from campanel.plans import audits
 from campanel.plans.rates import performance_rates
-from campanel.sources.extracts import Extracts
+from campanel.sources.extracts import Data, Extracts
 from campanel.sources.scratch import scratch_folder
 
 
-def load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_validation(spark: SparkSession, data: Data) -> DataFrame:
     """Split the load lines into a sound table and a quarantine, and return the quarantined lines' keys and faults."""
-    screened = validate_load(*Extracts(spark, data_dir).require("student_load", "providers"), scratch_folder(spark))
+    screened = validate_load(*Extracts(spark, data).require("student_load", "providers"), scratch_folder(spark))
     return screened.quarantine.select("line_id", "code_year", "provider_code", "ref_year", "reasons")
 
 
-def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Each provider-year's total load against the smaller totals behind its field mix and its two shares."""
-    return audits.reconcile_load(Extracts(spark, data_dir)["student_load"])
+    return audits.reconcile_load(Extracts(spark, data)["student_load"])
 
 
-def staff_return_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def staff_return_checks(spark: SparkSession, data: Data) -> DataFrame:
     """The staff returns that are incomplete, contradictory or suppressed, or that the panel would blank or drop."""
-    return audits.check_staff_returns(*Extracts(spark, data_dir).require("academic_staff", "student_load"))
+    return audits.check_staff_returns(*Extracts(spark, data).require("academic_staff", "student_load"))
 
 
-def rate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_checks(spark: SparkSession, data: Data) -> DataFrame:
     """The published rates that are impossible or contradict their domestic and international rates."""
-    return audits.check_rates(performance_rates(Extracts(spark, data_dir)))
+    return audits.check_rates(performance_rates(Extracts(spark, data)))
 
 
-def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_key_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The identifiers in each extract that match no provider, and whether cleaning the list would recover them."""
-    return audits.orphan_keys(Extracts(spark, data_dir))
+    return audits.orphan_keys(Extracts(spark, data))
 
 
-def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_key_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The keys that repeat in an extract and so multiply panel rows or decision counts."""
-    return audits.repeated_keys(Extracts(spark, data_dir))
+    return audits.repeated_keys(Extracts(spark, data))
 
 
-def register_outcome_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_outcome_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """Registered bodies without outcomes, outcomes of unregistered bodies, and the ids that have both."""
-    return audits.register_coverage(*Extracts(spark, data_dir).require("regulator_outcomes", "provider_register"))
+    return audits.register_coverage(*Extracts(spark, data).require("regulator_outcomes", "provider_register"))
 
 
-def decision_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_keyword_hits(spark: SparkSession, data: Data) -> DataFrame:
     """The whole words that set off each keyword rule, for finding false matches such as 'Professional'."""
-    return audits.keyword_hits(Extracts(spark, data_dir)["regulator_outcomes"])
+    return audits.keyword_hits(Extracts(spark, data)["regulator_outcomes"])
 
 
-def keyword_false_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_false_matches(spark: SparkSession, data: Data) -> DataFrame:
     """How much each decision flag is overstated by words that only resemble its keywords."""
-    return audits.false_keyword_matches(Extracts(spark, data_dir)["regulator_outcomes"])
+    return audits.false_keyword_matches(Extracts(spark, data)["regulator_outcomes"])
 
 
-def panel_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_row_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """How many rows and provider-years each stage of panel assembly loses or adds."""
-    return audits.row_funnel(Extracts(spark, data_dir))
+    return audits.row_funnel(Extracts(spark, data))

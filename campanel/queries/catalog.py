@@ -17,8 +17,9 @@ from campanel.queries import (
     reports,
     streams,
 )
+from campanel.sources.extracts import Data
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Data], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: member

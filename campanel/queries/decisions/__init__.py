@@ -4,65 +4,64 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campanel.plans import decision_reports, decisions
 from campanel.plans.panel import raw_panel, survivor_panel
-from campanel.sources.extracts import Extracts
+from campanel.sources.extracts import Data, Extracts
 
 _DECISION_SOURCES = ("regulator_outcomes", "provider_register")
 
 
-def outcome_title_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcome_title_parse(spark: SparkSession, data: Data) -> DataFrame:
     """Every outcome's cleaned provider id, and its title split into description and year."""
-    parsed = decisions.parse_outcomes(Extracts(spark, data_dir)["regulator_outcomes"])
+    parsed = decisions.parse_outcomes(Extracts(spark, data)["regulator_outcomes"])
     return parsed.select("outcome_id", "prv", "description", "year_text", "ref_year")
 
 
-def decision_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_flags(spark: SparkSession, data: Data) -> DataFrame:
     """The registration and accreditation decisions, flagged for rejection, conditions and four topics of concern."""
-    return decisions.decision_flags(*Extracts(spark, data_dir).require(*_DECISION_SOURCES))
+    return decisions.decision_flags(*Extracts(spark, data).require(*_DECISION_SOURCES))
 
 
-def decision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Adverse decisions and their topics, counted per provider, year and decision type."""
-    return _counts(Extracts(spark, data_dir))
+    return _counts(Extracts(spark, data))
 
 
-def undated_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def undated_decisions(spark: SparkSession, data: Data) -> DataFrame:
     """The decisions that the counts and the panel set aside because their title does not end in a year."""
-    return decisions.undated_decisions(Extracts(spark, data_dir)["regulator_outcomes"])
+    return decisions.undated_decisions(Extracts(spark, data)["regulator_outcomes"])
 
 
-def adverse_rate_by_subsector(spark: SparkSession, data_dir: str) -> DataFrame:
+def adverse_rate_by_subsector(spark: SparkSession, data: Data) -> DataFrame:
     """How often the providers of each sub-sector receive a formally adverse decision, by year and type."""
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts(spark, data)
     return decision_reports.adverse_rates(_counts(extracts), extracts["providers"])
 
 
-def measures_by_decision_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+def measures_by_decision_outcome(spark: SparkSession, data: Data) -> DataFrame:
     """The measures of provider-years with a negative decision, against those with another decision or none."""
-    extracts = Extracts(spark, data_dir)
-    return decision_reports.measures_by_verdict(survivor_panel(raw_panel(extracts), extracts))
+    return decision_reports.measures_by_verdict(survivor_panel(Extracts(spark, data)))
 
 
-def panel_with_decision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_with_decision_counts(spark: SparkSession, data: Data) -> DataFrame:
     """The whole raw panel with its decision counts. Unlike the survivor panel, it drops and doubles no row."""
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts(spark, data)
     return decision_reports.with_decision_counts(raw_panel(extracts), _counts(extracts))
 
 
-def decisions_with_latest_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def decisions_with_latest_measures(spark: SparkSession, data: Data) -> DataFrame:
     """Each year's decisions beside the provider's most recent panel figures, also after the statistics end."""
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts(spark, data)
     return decision_reports.with_latest_measures(_counts(extracts), raw_panel(extracts))
 
 
-def course_load_under_adverse_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_load_under_adverse_decisions(spark: SparkSession, data: Data) -> DataFrame:
     """How much of each provider's yearly load is taught in courses that have had a negative decision."""
-    lines, outcomes = Extracts(spark, data_dir).require("student_load", "regulator_outcomes")
+    lines, outcomes = Extracts(spark, data).require("student_load", "regulator_outcomes")
     return decision_reports.load_under_adverse_decisions(lines, decisions.flag_decisions(outcomes))
 
 
-def adverse_decision_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def adverse_decision_model(spark: SparkSession, data: Data) -> DataFrame:
     """Each provider's risk of a negative decision in 2017, by a logistic regression on the earlier years."""
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts(spark, data)
     return decision_reports.adverse_risk(raw_panel(extracts), extracts)
 
 

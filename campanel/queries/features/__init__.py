@@ -4,65 +4,65 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campanel.operators.joins import overwrite_columns
 from campanel.plans import load, providers, rates, staffing
-from campanel.sources.extracts import Extracts
+from campanel.sources.extracts import Data, Extracts
 
 
-def provider_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_dimension(spark: SparkSession, data: Data) -> DataFrame:
     """The provider list, with unaffiliated providers given their default affiliation and status."""
-    return providers.provider_dimension(Extracts(spark, data_dir)["providers"])
+    return providers.provider_dimension(Extracts(spark, data)["providers"])
 
 
-def sector_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_benchmarks(spark: SparkSession, data: Data) -> DataFrame:
     """The published sub-sector averages, marked with whether their three figures agree."""
-    return providers.checked_benchmarks(Extracts(spark, data_dir)["sector_averages"])
+    return providers.checked_benchmarks(Extracts(spark, data)["sector_averages"])
 
 
-def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_facts(spark: SparkSession, data: Data) -> DataFrame:
     """The student-load lines as every job sees them: typed by column name, with NaN as null, otherwise unchanged."""
-    return Extracts(spark, data_dir)["student_load"]
+    return Extracts(spark, data)["student_load"]
 
 
-def performance_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def performance_rates(spark: SparkSession, data: Data) -> DataFrame:
     """The six success and attrition rates of each provider-year from 2013 on."""
-    return rates.performance_rates(Extracts(spark, data_dir))
+    return rates.performance_rates(Extracts(spark, data))
 
 
-def rates_outer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def rates_outer_alignment(spark: SparkSession, data: Data) -> DataFrame:
     """The six rates for every key in any series, including the years and keys that the panel leaves out."""
-    return rates.all_rates(Extracts(spark, data_dir))
+    return rates.all_rates(Extracts(spark, data))
 
 
-def staffing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def staffing_features(spark: SparkSession, data: Data) -> DataFrame:
     """The sessional and senior shares of staff and the student-to-staff ratio per provider-year."""
-    return staffing.staffing_features(*Extracts(spark, data_dir).require("academic_staff", "student_load"))
+    return staffing.staffing_features(*Extracts(spark, data).require("academic_staff", "student_load"))
 
 
-def staff_names_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+def staff_names_overwrite(spark: SparkSession, data: Data) -> DataFrame:
     """The staff returns with each provider's official name in place of the one it filed under."""
-    returns, official = Extracts(spark, data_dir).require("academic_staff", "providers")
+    returns, official = Extracts(spark, data).require("academic_staff", "providers")
     return overwrite_columns(returns, official, ["provider_code"], ["provider_name"])
 
 
-def postgrad_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def postgrad_share(spark: SparkSession, data: Data) -> DataFrame:
     """The postgraduate share of coursework load per provider-year."""
-    return load.student_share(Extracts(spark, data_dir)["student_load"], "postgrad_prop")
+    return load.student_share(Extracts(spark, data)["student_load"], "postgrad_prop")
 
 
-def international_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def international_share(spark: SparkSession, data: Data) -> DataFrame:
     """The international share of load per provider-year."""
-    return load.student_share(Extracts(spark, data_dir)["student_load"], "int_prop")
+    return load.student_share(Extracts(spark, data)["student_load"], "int_prop")
 
 
-def field_mix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_mix_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Each provider-year's dominant field of education, and the entropy and Gini impurity of its mix of fields."""
-    return load.field_mix(Extracts(spark, data_dir)["student_load"])
+    return load.field_mix(Extracts(spark, data)["student_load"])
 
 
-def load_by_field_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_by_field_wide(spark: SparkSession, data: Data) -> DataFrame:
     """Each provider-year's load in one column per field of education."""
-    return load.load_by_field(Extracts(spark, data_dir)["student_load"])
+    return load.load_by_field(Extracts(spark, data)["student_load"])
 
 
-def field_share_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_share_grid(spark: SparkSession, data: Data) -> DataFrame:
     """All 13 fields for each provider-year, taught or not, with their load and share."""
-    return load.field_share_grid(Extracts(spark, data_dir)["student_load"])
+    return load.field_share_grid(Extracts(spark, data)["student_load"])

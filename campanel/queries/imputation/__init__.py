@@ -7,49 +7,49 @@ from campanel.jobs.impute import fit_and_store, impute_to_folder, load_imputer
 from campanel.operators.imputation.chained import fit_chained
 from campanel.plans import imputed
 from campanel.plans.panel import FINAL_YEAR, MEASURE_BOUNDS, MEASURES, raw_panel
-from campanel.sources.extracts import Extracts
+from campanel.sources.extracts import Data, Extracts
 from campanel.sources.scratch import materialize, scratch_folder
 
 
-def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_mean(spark: SparkSession, data: Data) -> DataFrame:
     """The measures with every gap set to the overall mean: a cheap baseline, and where chained imputation starts."""
-    return imputed.mean_filled(_measures(spark, data_dir, *imputed.ROW_LABELS))
+    return imputed.mean_filled(_measures(spark, data, *imputed.ROW_LABELS))
 
 
-def impute_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_regression(spark: SparkSession, data: Data) -> DataFrame:
     """The student-to-staff ratio, with its gaps filled by one Bayesian ridge regression on the other measures."""
-    return imputed.regression_filled(_measures(spark, data_dir, *imputed.ROW_LABELS), "ssr_all")
+    return imputed.regression_filled(_measures(spark, data, *imputed.ROW_LABELS), "ssr_all")
 
 
-def imputation_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+def imputation_convergence(spark: SparkSession, data: Data) -> DataFrame:
     """Run the resumable imputation job, and report how its estimates settled from one round to the next."""
-    panel = materialize(raw_panel(Extracts(spark, data_dir)))
+    panel = materialize(raw_panel(Extracts(spark, data)))
     return imputed.convergence_report(spark, impute_to_folder(panel, scratch_folder(spark)))
 
 
-def imputed_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def imputed_value_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Imputed against observed values per sub-sector and measure, with the estimates that ended on a bound."""
-    panel = _measures(spark, data_dir, "subsector")
+    panel = _measures(spark, data, "subsector")
     return imputed.imputed_versus_observed(panel, fit_chained(panel, MEASURE_BOUNDS))
 
 
-def imputation_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def imputation_holdout_error(spark: SparkSession, data: Data) -> DataFrame:
     """How well each sub-sector's reported staffing can be estimated when it is hidden from the model."""
-    return imputed.staffing_holdout_error(_measures(spark, data_dir, "subsector"))
+    return imputed.staffing_holdout_error(_measures(spark, data, "subsector"))
 
 
-def imputer_fit_and_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+def imputer_fit_and_apply(spark: SparkSession, data: Data) -> DataFrame:
     """The rows from 2017 on, completed by an imputer that was fitted on the earlier years and stored."""
-    panel, folder = _measures(spark, data_dir, *imputed.ROW_LABELS), scratch_folder(spark)
+    panel, folder = _measures(spark, data, *imputed.ROW_LABELS), scratch_folder(spark)
     earlier = F.col("ref_year") < FINAL_YEAR
     fit_and_store(panel.where(earlier), folder)
     return imputed.complete_new_rows(panel.where(~earlier), load_imputer(spark, folder))
 
 
-def multiple_imputation_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
+def multiple_imputation_pooled(spark: SparkSession, data: Data) -> DataFrame:
     """Sub-sector means pooled over five random completions, with standard errors that allow for the gaps."""
-    return imputed.pooled_subsector_means(raw_panel(Extracts(spark, data_dir)))
+    return imputed.pooled_subsector_means(raw_panel(Extracts(spark, data)))
 
 
-def _measures(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
-    return materialize(raw_panel(Extracts(spark, data_dir)).select(*labels, *MEASURES))
+def _measures(spark: SparkSession, data: Data, *labels: str) -> DataFrame:
+    return materialize(raw_panel(Extracts(spark, data)).select(*labels, *MEASURES))

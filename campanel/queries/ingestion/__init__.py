@@ -4,28 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campanel.jobs import ingest
 from campanel.plans.deliveries import LOAD_COLUMNS, chunks_from_table, file_audit, inferred_types, parse_records
-from campanel.sources.extracts import Extracts
+from campanel.sources.extracts import Data, Extracts
 from campanel.sources.scratch import scratch_folder
 
 
-def load_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_csv_ingest(spark: SparkSession, data: Data) -> DataFrame:
     """Store the providers' load files as a typed table and a quarantine, and return the accepted records."""
-    chunks = chunks_from_table(Extracts(spark, data_dir)["load_files"])
+    chunks = chunks_from_table(Extracts(spark, data)["load_files"])
     return ingest.ingest_load_files(chunks, scratch_folder(spark)).load.select("file_id", *LOAD_COLUMNS)
 
 
-def load_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_file_audit(spark: SparkSession, data: Data) -> DataFrame:
     """For each delivered file, how many records were accepted and why the others were not."""
-    files = Extracts(spark, data_dir)["load_files"]
+    files = Extracts(spark, data)["load_files"]
     return file_audit(files, parse_records(chunks_from_table(files)))
 
 
-def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_type_inference(spark: SparkSession, data: Data) -> DataFrame:
     """The name and type of every column of every delivered file, to see drift before declaring a schema."""
-    return inferred_types(chunks_from_table(Extracts(spark, data_dir)["load_files"]))
-
-
-def outcomes_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the regulator's outcomes as a CSV snapshot, and read it without splitting text that spans lines."""
-    snapshot = ingest.stage_outcomes_snapshot(Extracts(spark, data_dir)["regulator_outcomes"], scratch_folder(spark))
-    return ingest.read_outcomes_snapshot(spark, snapshot)
+    return inferred_types(chunks_from_table(Extracts(spark, data)["load_files"]))

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from campanel.plans.linkage import identity_groups, match_register_names, propose_provider_codes
-from campanel.sources.extracts import Extracts
+from campanel.sources.extracts import Data, Extracts
 
 
-def provider_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_code_repair(spark: SparkSession, data: Data) -> DataFrame:
     """The likely provider behind each staff code that the provider list does not have."""
-    return propose_provider_codes(*Extracts(spark, data_dir).require("academic_staff", "providers"))
+    return propose_provider_codes(*Extracts(spark, data).require("academic_staff", "providers"))
 
 
-def register_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_name_match(spark: SparkSession, data: Data) -> DataFrame:
     """Likely register entries, by nearly equal names, for the providers whose id is not in the register."""
-    return match_register_names(*Extracts(spark, data_dir).require("providers", "provider_register"))
+    return match_register_names(*Extracts(spark, data).require("providers", "provider_register"))
 
 
-def provider_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_identity_groups(spark: SparkSession, data: Data) -> DataFrame:
     """The codes and regulator ids that belong together, across renumberings and takeovers."""
-    return identity_groups(*Extracts(spark, data_dir).require("providers", "academic_staff", "provider_register"))
+    return identity_groups(*Extracts(spark, data).require("providers", "academic_staff", "provider_register"))

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campanel.jobs import backfill, revisions
+from campanel.jobs import backfill, releases, revisions
 from campanel.plans.deliveries import chunks_from_table
 from campanel.plans.panel import panel_years
-from campanel.sources.extracts import Extracts
+from campanel.sources.extracts import Data, Extracts
 from campanel.sources.scratch import scratch_folder
 from campanel.sources.stored_table import StoredTable
 
 
-def staff_revisions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def staff_revisions_upsert(spark: SparkSession, data: Data) -> DataFrame:
     """Store the staff returns, merge the earlier and then the later intake of revisions, and return what stands."""
-    returns, corrections = Extracts(spark, data_dir).require("academic_staff", "staff_revisions")
+    returns, corrections = Extracts(spark, data).require("academic_staff", "staff_revisions")
     table = StoredTable(spark, scratch_folder(spark))
     revisions.store_staff_returns(table, returns)
     earlier = F.col("revision_id") <= corrections.agg(F.avg("revision_id")).first()[0]
@@ -22,27 +22,35 @@ def staff_revisions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.current_staff_returns(table)
 
 
-def load_resubmission_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_resubmission_merge(spark: SparkSession, data: Data) -> DataFrame:
     """Store the load lines, merge the restated files into them, and total the result per provider-year."""
-    lines, files = Extracts(spark, data_dir).require("student_load", "load_files")
+    lines, files = Extracts(spark, data).require("student_load", "load_files")
     table, quarantine = StoredTable(spark, scratch_folder(spark)), StoredTable(spark, scratch_folder(spark))
     revisions.store_load(table, lines)
     revisions.merge_load_files(table, quarantine, chunks_from_table(files))
     return revisions.load_by_source(table)
 
 
-def panel_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_incremental_refresh(spark: SparkSession, data: Data) -> DataFrame:
     """Store the raw panel, update only the provider-years that staff revisions touch, and return it."""
-    extracts, table = Extracts(spark, data_dir), StoredTable(spark, scratch_folder(spark))
+    extracts, table = Extracts(spark, data), StoredTable(spark, scratch_folder(spark))
     revisions.store_panel(table, extracts)
     revisions.refresh_panel(table, extracts["staff_revisions"])
     return revisions.current_panel(table)
 
 
-def panel_yearly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_yearly_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """Store the raw panel year by year, redo the latest year alone, and return control totals per year."""
-    extracts, table = Extracts(spark, data_dir), scratch_folder(spark)
+    extracts, table = Extracts(spark, data), scratch_folder(spark)
     years = panel_years(extracts)
     backfill.backfill_panel(extracts, table, years)
     backfill.backfill_panel(extracts, table, years[-1:])
     return backfill.summarise_years(backfill.read_backfilled_panel(spark, table))
+
+
+def panel_release_diff(spark: SparkSession, data: Data) -> DataFrame:
+    """Store the panel before and after staff corrections and restated load, and list every figure that changed."""
+    extracts, output = Extracts(spark, data), scratch_folder(spark)
+    old = releases.store_release(extracts, output, "original")
+    new = releases.store_release(releases.with_corrections(extracts), output, "corrected")
+    return releases.compare_releases(spark, old, new, output)

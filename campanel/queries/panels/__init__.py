@@ -7,59 +7,58 @@ from campanel.plans import calibrated
 from campanel.plans.imputed import SURVIVOR_BOUNDS, impute_panel
 from campanel.plans.panel import MEASURES, long_form, raw_panel, survivor_panel
 from campanel.plans.providers import BENCHMARK_KEYS
-from campanel.sources.extracts import Extracts
+from campanel.sources.extracts import Data, Extracts
 from campanel.sources.scratch import materialize, scratch_folder
 
 
-def panel_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_raw(spark: SparkSession, data: Data) -> DataFrame:
     """The provider-year panel of rates, staffing, load features and sub-sector averages, gaps included."""
-    return raw_panel(Extracts(spark, data_dir))
+    return raw_panel(Extracts(spark, data))
 
 
-def panel_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_long_form(spark: SparkSession, data: Data) -> DataFrame:
     """The raw panel with one row per measure, gaps included, as reporting tools want it."""
-    return long_form(panel_raw(spark, data_dir), ["code_year", "prv", "subsector", "ref_year"])
+    return long_form(panel_raw(spark, data), ["code_year", "prv", "subsector", "ref_year"])
 
 
-def panel_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_survivors(spark: SparkSession, data: Data) -> DataFrame:
     """The raw panel of the providers still reporting in 2017, with the regulator's verdict in each year."""
-    extracts = Extracts(spark, data_dir)
-    return survivor_panel(raw_panel(extracts), extracts)
+    return survivor_panel(Extracts(spark, data))
 
 
-def panel_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_imputed(spark: SparkSession, data: Data) -> DataFrame:
     """The raw panel with every gap in its measures filled by bounded chained regression."""
-    imputed, _ = impute_panel(materialize(panel_raw(spark, data_dir)))
+    imputed, _ = impute_panel(materialize(panel_raw(spark, data)))
     return imputed
 
 
-def panel_survivors_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_survivors_imputed(spark: SparkSession, data: Data) -> DataFrame:
     """The survivor panel imputed under its tighter bounds, less the rows whose estimated staff ratio falls to 0."""
-    imputed, _ = impute_panel(materialize(panel_survivors(spark, data_dir)), SURVIVOR_BOUNDS)
+    imputed, _ = impute_panel(materialize(panel_survivors(spark, data)), SURVIVOR_BOUNDS)
     return imputed
 
 
-def staffing_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+def staffing_adjusted(spark: SparkSession, data: Data) -> DataFrame:
     """The final analysis table: the imputed panel with non-university staffing moved onto the published averages."""
-    return calibrated.analysis_table(panel_imputed(spark, data_dir))
+    return calibrated.analysis_table(panel_imputed(spark, data))
 
 
-def calibrate_observed_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate_observed_staffing(spark: SparkSession, data: Data) -> DataFrame:
     """Only the reported staffing values, moved onto the published averages, for users who want no estimates."""
-    return calibrated.observed_staffing_calibrated(panel_raw(spark, data_dir))
+    return calibrated.observed_staffing_calibrated(panel_raw(spark, data))
 
 
-def multiplier_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def multiplier_sensitivity(spark: SparkSession, data: Data) -> DataFrame:
     """How calibrated staffing responds to halving and doubling, and how many values that makes impossible."""
-    imputed, _ = impute_panel(materialize(panel_raw(spark, data_dir).select(*BENCHMARK_KEYS, *MEASURES)))
+    imputed, _ = impute_panel(materialize(panel_raw(spark, data).select(*BENCHMARK_KEYS, *MEASURES)))
     return calibrated.multiplier_sensitivity(imputed)
 
 
-def publish_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_analysis_table(spark: SparkSession, data: Data) -> DataFrame:
     """Publish the survivors' analysis table as CSV, and return the rows as read back."""
-    return publish.publish_analysis_table(Extracts(spark, data_dir), scratch_folder(spark))
+    return publish.publish_analysis_table(Extracts(spark, data), scratch_folder(spark))
 
 
-def publish_three_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_three_tables(spark: SparkSession, data: Data) -> DataFrame:
     """Publish the raw panel, the analysis table and the decision counts as CSV, and describe the files."""
-    return publish.describe_outputs(publish.publish_three_tables(Extracts(spark, data_dir), scratch_folder(spark)))
+    return publish.describe_outputs(publish.publish_three_tables(Extracts(spark, data), scratch_folder(spark)))

@@ -4,75 +4,75 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campanel.plans import load_reports, panel_reports
 from campanel.plans.panel import raw_panel
-from campanel.sources.extracts import Extracts
+from campanel.sources.extracts import Data, Extracts
 
 
-def panel_measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_measure_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Gaps, mean, spread and range of each measure per sub-sector and year."""
-    return panel_reports.measure_profile(raw_panel(Extracts(spark, data_dir)))
+    return panel_reports.measure_profile(raw_panel(Extracts(spark, data)))
 
 
-def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_measure_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated benchmark quantiles of each measure per sub-sector and year."""
-    return panel_reports.measure_quantiles(raw_panel(Extracts(spark, data_dir)))
+    return panel_reports.measure_quantiles(raw_panel(Extracts(spark, data)))
 
 
-def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_patterns(spark: SparkSession, data: Data) -> DataFrame:
     """Which measures are missing together, and how often."""
-    return panel_reports.gap_patterns(raw_panel(Extracts(spark, data_dir)))
+    return panel_reports.gap_patterns(raw_panel(Extracts(spark, data)))
 
 
-def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_correlations(spark: SparkSession, data: Data) -> DataFrame:
     """The correlation of every two measures, which shows the predictors that carry the imputation."""
-    return panel_reports.measure_correlations(raw_panel(Extracts(spark, data_dir)))
+    return panel_reports.measure_correlations(raw_panel(Extracts(spark, data)))
 
 
-def benchmark_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """Reported mean staffing against the published averages, per sub-sector and year."""
-    extracts = Extracts(spark, data_dir)
+    extracts = Extracts(spark, data)
     return panel_reports.benchmark_gaps(raw_panel(extracts), extracts["sector_averages"])
 
 
-def peer_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_percentile_ranks(spark: SparkSession, data: Data) -> DataFrame:
     """Each provider's exact percentile in success, attrition and size within its sub-sector and year."""
-    return panel_reports.peer_ranks(raw_panel(Extracts(spark, data_dir)))
+    return panel_reports.peer_ranks(raw_panel(Extracts(spark, data)))
 
 
-def affiliation_weighted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def affiliation_weighted_rates(spark: SparkSession, data: Data) -> DataFrame:
     """Success and attrition per alliance and year, both per provider and weighted by load."""
-    return panel_reports.affiliation_rates(raw_panel(Extracts(spark, data_dir)))
+    return panel_reports.affiliation_rates(raw_panel(Extracts(spark, data)))
 
 
-def provider_entry_exit(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_entry_exit(spark: SparkSession, data: Data) -> DataFrame:
     """Providers entering and leaving the panel, and how keeping only the survivors biases attrition."""
-    return panel_reports.entries_and_exits(raw_panel(Extracts(spark, data_dir)))
+    return panel_reports.entries_and_exits(raw_panel(Extracts(spark, data)))
 
 
-def attrition_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def attrition_regression(spark: SparkSession, data: Data) -> DataFrame:
     """How attrition varies with staffing and student mix, by least squares on the observed values."""
-    return panel_reports.attrition_regression(raw_panel(Extracts(spark, data_dir)))
+    return panel_reports.attrition_regression(raw_panel(Extracts(spark, data)))
 
 
-def sector_load_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_load_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Load and its postgraduate and international shares by year, sub-sector and field, with subtotals."""
-    return load_reports.sector_rollup(*Extracts(spark, data_dir).require("student_load", "providers"))
+    return load_reports.sector_rollup(*Extracts(spark, data).require("student_load", "providers"))
 
 
-def field_market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_market_concentration(spark: SparkSession, data: Data) -> DataFrame:
     """The leading provider of each field and year, and how evenly that load is spread over providers."""
-    return load_reports.field_concentration(Extracts(spark, data_dir)["student_load"])
+    return load_reports.field_concentration(Extracts(spark, data)["student_load"])
 
 
-def provider_year_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_year_changes(spark: SparkSession, data: Data) -> DataFrame:
     """Each provider's growth, and the shift in its mix of fields, from one year to the next."""
-    return load_reports.yearly_changes(Extracts(spark, data_dir)["student_load"])
+    return load_reports.yearly_changes(Extracts(spark, data)["student_load"])
 
 
-def approx_distinct_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_courses(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated numbers of distinct courses and providers in each field, per year and over all years."""
-    return load_reports.distinct_courses(Extracts(spark, data_dir)["student_load"])
+    return load_reports.distinct_courses(Extracts(spark, data)["student_load"])
 
 
-def provider_peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_peer_clusters(spark: SparkSession, data: Data) -> DataFrame:
     """Eight peer groups of provider-years with a similar mix of fields."""
-    return load_reports.peer_clusters(Extracts(spark, data_dir)["student_load"])
+    return load_reports.peer_clusters(Extracts(spark, data)["student_load"])

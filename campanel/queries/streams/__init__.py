@@ -2,40 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campanel.sources.extracts import Extracts
+from campanel.sources.extracts import Data, Extracts
 from campanel.streaming.decisions import raise_adverse_alerts, track_decision_counts
 from campanel.streaming.load import store_lines_once, track_daily_submissions, track_field_mix, track_load_features
 from campanel.streaming.replay import replay
 
 
-def stream_load_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_dedup(spark: SparkSession, data: Data) -> DataFrame:
     """Every load line exactly once, although some are delivered again."""
-    return replay(spark, data_dir, "student_load", store_lines_once)
+    return replay(spark, data, "student_load", store_lines_once)
 
 
-def stream_load_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_features(spark: SparkSession, data: Data) -> DataFrame:
     """Each provider-year's total load, shares and student-to-staff ratio, kept current as lines arrive."""
-    returns = Extracts(spark, data_dir)["academic_staff"]
-    return replay(spark, data_dir, "student_load", lambda feed: track_load_features(feed, returns))
+    returns = Extracts(spark, data)["academic_staff"]
+    return replay(spark, data, "student_load", lambda feed: track_load_features(feed, returns))
 
 
-def stream_field_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_field_mix(spark: SparkSession, data: Data) -> DataFrame:
     """Each provider-year's dominant field and diversity, kept current as lines arrive."""
-    return replay(spark, data_dir, "student_load", track_field_mix)
+    return replay(spark, data, "student_load", track_field_mix)
 
 
-def stream_daily_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_submissions(spark: SparkSession, data: Data) -> DataFrame:
     """How much load was submitted on each day for each year, corrected as late lines arrive."""
-    return replay(spark, data_dir, "student_load", track_daily_submissions)
+    return replay(spark, data, "student_load", track_daily_submissions)
 
 
-def stream_decision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_decision_counts(spark: SparkSession, data: Data) -> DataFrame:
     """The decision counts, kept current as outcomes arrive."""
-    register = Extracts(spark, data_dir)["provider_register"]
-    return replay(spark, data_dir, "regulator_outcomes", lambda feed: track_decision_counts(feed, register))
+    register = Extracts(spark, data)["provider_register"]
+    return replay(spark, data, "regulator_outcomes", lambda feed: track_decision_counts(feed, register))
 
 
-def stream_adverse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_adverse_alerts(spark: SparkSession, data: Data) -> DataFrame:
     """One alert, with the provider's details, for each negative decision that arrives."""
-    providers = Extracts(spark, data_dir)["providers"]
-    return replay(spark, data_dir, "regulator_outcomes", lambda feed: raise_adverse_alerts(feed, providers))
+    providers = Extracts(spark, data)["providers"]
+    return replay(spark, data, "regulator_outcomes", lambda feed: raise_adverse_alerts(feed, providers))

@@ -11,6 +11,7 @@ from campanel.session import concurrently, prepare
 from campanel.sources.csv_files import read_csv
 from campanel.sources.folders import Folder
 from campanel.sources.schemas import SCHEMAS, SourceError, SourceSchema
+from campanel.sources.scratch import materialize
 
 Location = str | DataFrame
 
@@ -25,23 +26,29 @@ class Extracts:
     - `table:<name>` for a catalog table, or a DataFrame;
     - for the two cohort extracts, a mapping from cohort to any of the above, if each cohort has its own file.
 
-    `aliases` maps column names as they were delivered to the names declared in `SCHEMAS`.
+    Columns are found under their declared names and those that their publishers use. `aliases` maps any other
+    delivered names to declared ones. An entry whose key is an extract, or `<extract>.<cohort>`, holds such a mapping
+    for that source alone. Other `Extracts` may stand in for `folder`; they supply whatever is not given here.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        folder: str | None = None,
+        folder: "Data | None" = None,
         locations: Mapping[str, Location | Mapping[str, Location]] | None = None,
-        aliases: Mapping[str, str] | None = None,
+        aliases: Mapping[str, str | Mapping[str, str]] | None = None,
     ):
-        if unknown := sorted(set(locations or ()) - set(SCHEMAS)):
+        aliased = [key.partition(".")[0] for key, value in (aliases or {}).items() if isinstance(value, Mapping)]
+        if unknown := sorted({*(locations or ()), *aliased} - set(SCHEMAS)):
             raise SourceError(f"unknown extracts: {', '.join(unknown)}")
         prepare(spark)
         self.spark = spark
-        self._folder = Folder(spark, folder) if folder else None
-        self._locations = dict(locations or {})
-        self._aliases = aliases
+        if isinstance(folder, Extracts):
+            self._folder, self._locations, self._aliases = folder._folder, folder._locations, folder._aliases
+        else:
+            self._folder, self._locations, self._aliases = Folder(spark, folder) if folder else None, {}, {}
+        self._locations = {**self._locations, **(locations or {})}
+        self._aliases = {**self._aliases, **(aliases or {})}
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -54,8 +61,16 @@ class Extracts:
         concurrently(self.spark, self.__getitem__, [name for name in names if name not in self._opened])
         return [self[name] for name in names]
 
-    def path(self, name: str) -> str:
-        """Where the extract lies in the folder."""
+    def aliases(self, name: str, cohort: str | None = None) -> dict[str, str]:
+        """The aliases that hold for one source; the more specific ones prevail."""
+        shared = {key: value for key, value in self._aliases.items() if isinstance(value, str)}
+        own = {key: value for key, value in self._aliases.items() if key not in shared}
+        return {**shared, **own.get(name, {}), **own.get(f"{name}.{cohort}", {})}
+
+    def location(self, name: str) -> Location | Mapping[str, Location]:
+        """Where the extract is kept."""
+        if name in self._locations:
+            return self._locations[name]
         if self._folder is None:
             raise SourceError(f"no location was given for {name}")
         for candidate in (f"{name}.parquet", f"{name}.csv", name):
@@ -64,32 +79,36 @@ class Extracts:
         raise SourceError(f"{self._folder.path} has no {name}")
 
     def _open(self, name: str) -> DataFrame:
-        schema = SCHEMAS[name]
-        location = self._locations[name] if name in self._locations else self.path(name)
+        schema, location = SCHEMAS[name], self.location(name)
         if not isinstance(location, Mapping):
-            return self._read(name, location, schema)
+            return self._read(name, location, schema, self.aliases(name))
         part_schema = schema.requiring_all(but=["cohort"])
         parts = [
-            self._read(name, part, part_schema).withColumn("cohort", F.lit(cohort)) for cohort, part in location.items()
+            self._read(name, part, part_schema, self.aliases(name, cohort)).withColumn("cohort", F.lit(cohort))
+            for cohort, part in location.items()
         ]
         return reduce(DataFrame.unionByName, parts).select(*schema.types)
 
-    def _read(self, name: str, location: Location, schema: SourceSchema) -> DataFrame:
+    def _read(self, name: str, location: Location, schema: SourceSchema, aliases: Mapping[str, str]) -> DataFrame:
         if isinstance(location, DataFrame):
-            return schema.conform(location, name, self._aliases)
+            return schema.conform(location, name, aliases)
         path = str(location)
         try:
             if path.startswith("table:"):
-                table = self.spark.table(path.removeprefix("table:"))
-            elif self._is_csv(path):
-                table = read_csv(self.spark, path.removeprefix("csv:"), schema, self._aliases)
-            else:
-                table = self.spark.read.parquet(path)
+                return schema.conform(self.spark.table(path.removeprefix("table:")), path, aliases)
+            if self._is_csv(path):
+                # Jobs read an extract several times, so its text is parsed once and kept as Parquet.
+                parsed = read_csv(self.spark, path.removeprefix("csv:"), schema, aliases)
+                return materialize(schema.conform(parsed, path))
+            return schema.conform(self.spark.read.parquet(path), path, aliases)
         except AnalysisException as error:
             raise SourceError(f"cannot open {name}: {error}") from error
-        return schema.conform(table, path, self._aliases)
 
     def _is_csv(self, path: str) -> bool:
         if path.startswith("csv:") or path.endswith((".csv", ".csv.gz")):
             return True
         return not path.endswith(".parquet") and Folder(self.spark, path).has_match("*.{csv,csv.gz}")
+
+
+# A folder that holds the extracts under their names, or extracts that are kept in any other way.
+Data = str | Extracts

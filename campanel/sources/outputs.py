@@ -1,8 +1,8 @@
 """Replacing a job's outputs together."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from campanel.session import concurrently
 from campanel.sources.csv_files import read_back_csv, write_csv
@@ -24,10 +24,25 @@ def publish_parquet(
         tables[name].write.parquet(path, partitionBy=(split_by or {}).get(name))
 
     _replace_all(folder, tables, write)
-    return {
-        name: folder.spark.read.schema(table.schema).parquet(folder / name).select(*table.columns)
-        for name, table in tables.items()
-    }
+    return {name: _read_back(folder, name, table) for name, table in tables.items()}
+
+
+def publish_parted(
+    folder: Folder, rows: DataFrame, part: Column, names: Sequence[str], split_by: str
+) -> list[DataFrame]:
+    """Like `publish_parquet` for tables that divide the same rows, in one pass. `part` names each row's table."""
+    staged = folder.new_staging_name()
+    rows.withColumn("part", part).write.parquet(folder / staged, partitionBy=["part", split_by])
+    for name in names:
+        if not folder.exists(f"{staged}/part={name}"):
+            rows.limit(0).write.parquet(folder / f"{staged}/part={name}")
+    for name in names:
+        folder.swap_in(f"{staged}/part={name}", name)
+    return [_read_back(folder, name, rows) for name in names]
+
+
+def _read_back(folder: Folder, name: str, table: DataFrame) -> DataFrame:
+    return folder.spark.read.schema(table.schema).parquet(folder / name).select(*table.columns)
 
 
 def _replace_all(folder: Folder, tables: Mapping[str, DataFrame], write: Callable[[str, str], None]) -> None:

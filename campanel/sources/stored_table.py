@@ -1,23 +1,29 @@
 """A keyed Parquet table that can be changed in small, atomic steps without a table-format plug-in."""
 
 from collections.abc import Sequence
+from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from campanel.operators.joins import lookup
+from campanel.operators.joins import lookup, stack
 from campanel.sources.folders import Folder, VersionLog, unique_name
 from campanel.sources.scratch import summary_frame
 
+# Appended folders are merged once this many are of about one size, so a row is rewritten only a few times.
+_FOLDERS_PER_MERGE = 6
+# Changes are folded into the base once they are this large relative to it.
+_CHANGES_WORTH_A_REWRITE = 0.25
+
 
 class StoredTable:
     """Base folders and change folders of Parquet files, and a log that says which of them are current.
 
     A write fills a new folder and then adds one log entry. Readers thus see a whole table at all times, a stopped
-    write leaves no trace in it, and changing a few keys costs only the writing of their rows. Changes are folded
-    into a new base once there are more than `max_changes`. Folders that drop out of use are left for the owner
-    to expire; `live_folders` tells which to keep.
+    write leaves no trace in it, and changing a few keys costs only the writing of their rows. Once there are
+    more than `max_changes` change folders they become one, or part of a new base if they are large. Folders that drop
+    out of use are left for the owner to expire; `live_folders` tells which to keep.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_changes: int = 20):
@@ -30,7 +36,7 @@ class StoredTable:
         return self._log.newest() is not None
 
     def highest_appended_key(self) -> int | None:
-        return self._current()["highest_key"]
+        return max((extent["highest"] for extent in self._current()["extents"].values()), default=None)
 
     def live_folders(self) -> list[str]:
         state = self._current()
@@ -47,12 +53,34 @@ class StoredTable:
         self._log.add(_new_state(rows.schema, keys, [self._write(rows)]), before)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to a table with one integer key. Their keys must never have been in it."""
+        """Add rows to a declared table with one integer key. Their keys must never have been in it."""
+        state = self._current()
+        extents = dict(state["extents"])
+        added, extent = self._write_with_extent(rows, state)
+        while extent["n_rows"]:
+            extents[added] = extent
+            peers = [name for name, other in extents.items() if _size_class(other) == _size_class(extent)]
+            if len(peers) < _FOLDERS_PER_MERGE:
+                break
+            extents = {name: other for name, other in extents.items() if name not in peers}
+            merged = self._scan(peers, _schema(state)).repartitionByRange(*state["keys"])
+            added, extent = self._write_with_extent(merged.sortWithinPartitions(*state["keys"]), state)
+        unappended = [name for name in state["base"] if name not in state["extents"]]
+        self._log.add({**state, "base": [*unappended, *extents], "extents": extents}, state)
+
+    def appended_among(self, keys: DataFrame) -> DataFrame:
+        """Those of `keys`, which is read twice, that have been appended. Opens only folders whose range holds one."""
         state = self._current()
-        (key,) = state["keys"]
-        added = self._write(rows)
-        highest = self._scan([added], _schema(state)).select(F.greatest(F.max(key), F.lit(state["highest_key"])))
-        self._log.add({**state, "base": [*state["base"], added], "highest_key": highest.first()[0]}, state)
+        (name,) = state["keys"]
+        key = F.col(name)
+        within = [F.when(key.between(extent["lowest"], extent["highest"]), key) for extent in state["extents"].values()]
+        spans = keys.agg(F.array(*(F.array(F.min(held), F.max(held)) for held in within))).first()[0] if within else []
+        parts = [
+            self._scan([folder], _schema(state)).select(key).where(key.between(*span))
+            for folder, span in zip(state["extents"], spans, strict=True)
+            if span[0] is not None
+        ]
+        return stack(parts).join(keys, name, "semi") if parts else keys.limit(0)
 
     def upsert(self, rows: DataFrame, removed: Column | None = None) -> None:
         """Replace all stored rows of the keys that occur in `rows`. Doing so twice is the same as doing it once.
@@ -65,27 +93,39 @@ class StoredTable:
         change = self._write(rows.withColumns(marks).to(_change_schema(state)))
         self._log.add({**state, "changes": [*state["changes"], change]}, state)
         if len(state["changes"]) >= self._max_changes:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one base folder."""
-        state = self._current()
-        self._log.add({**state, "base": [self._write(self._rows(state))], "changes": []}, state)
+            self._fold_changes()
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not affect the result."""
         return self._rows(self._current())
 
+    def _fold_changes(self) -> None:
+        state = self._current()
+        base_bytes, change_bytes = (sum(map(self._folder.size_in_bytes, state[part])) for part in ("base", "changes"))
+        if change_bytes >= _CHANGES_WORTH_A_REWRITE * base_bytes:
+            self._log.add(_new_state(_schema(state), state["keys"], [self._write(self._rows(state))]), state)
+        else:
+            self._log.add({**state, "changes": [self._write(self._latest_changes(state))]}, state)
+
     def _rows(self, state: dict) -> DataFrame:
         keys, base = state["keys"], self._scan(state["base"], _schema(state))
         if not state["changes"]:
             return base
+        changed_keys = self._scan(state["changes"], _change_schema(state)).select(*keys).distinct()
+        unchanged = lookup(base, changed_keys, keys, "anti", match_nulls=True)
+        return unchanged.unionByName(self._latest_changes(state).where(~F.col("_removed")).select(*base.columns))
+
+    def _latest_changes(self, state: dict) -> DataFrame:
         changes = self._scan(state["changes"], _change_schema(state))
-        newest = changes.groupBy(*keys).agg(F.max("_version").alias("_version"))
-        if len(state["changes"]) > 1:
-            changes = lookup(changes, newest, [*keys, "_version"], "semi", match_nulls=True)
-        unchanged = lookup(base, newest, keys, "anti", match_nulls=True)
-        return unchanged.unionByName(changes.where(~F.col("_removed")).select(*base.columns))
+        if len(state["changes"]) == 1:
+            return changes
+        newest = changes.groupBy(*state["keys"]).agg(F.max("_version").alias("_version"))
+        return lookup(changes, newest, [*state["keys"], "_version"], "semi", match_nulls=True)
+
+    def _write_with_extent(self, rows: DataFrame, state: dict) -> tuple[str, dict]:
+        name, (key,) = self._write(rows), state["keys"]
+        figures = (F.min(key).alias("lowest"), F.max(key).alias("highest"), F.count("*").alias("n_rows"))
+        return name, self._scan([name], _schema(state)).agg(*figures).first().asDict()
 
     def _scan(self, names: list[str], schema: StructType) -> DataFrame:
         if not names:
@@ -105,7 +145,11 @@ class StoredTable:
 
 def _new_state(schema: StructType, keys: Sequence[str], base: list[str]) -> dict:
     layout = {"schema": schema.toNullable().jsonValue(), "keys": list(keys)}
-    return {**layout, "base": base, "changes": [], "highest_key": None}
+    return {**layout, "base": base, "changes": [], "extents": {}}
+
+
+def _size_class(extent: dict) -> int:
+    return int(log(extent["n_rows"], _FOLDERS_PER_MERGE))
 
 
 def _schema(state: dict) -> StructType:

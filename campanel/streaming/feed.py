@@ -4,16 +4,18 @@ No job here sets a watermark: lines and outcomes arrive years late and must stil
 table when a batch is run again, so a job can be stopped at any point and restarted from its checkpoint.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DataType, StructType
 
 from campanel.operators.joins import broadcast_if_small
 from campanel.session import overriding, prepare
-from campanel.sources.schemas import SCHEMAS
+from campanel.sources.schemas import SCHEMAS, SourceSchema
 from campanel.sources.scratch import summary_frame
 from campanel.sources.stored_table import StoredTable
 
@@ -26,6 +28,10 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Parquet can be read as a wider type than it was written in, so these let files of either width share a stream.
+_WIDEST = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint", "float": "double"}
+# What a required column reads as in a file that lacks it, instead of the null that would pass for a mere gap.
+_ABSENT = "-9007199254740991"
 
 
 @dataclass(frozen=True)
@@ -33,7 +39,8 @@ class Feed:
     """Where a streaming job reads and writes, and at what pace.
 
     Parquet files arrive in `inbox`. Without an `interval` such as '1 minute', the job stops once it has caught up.
-    `state_partitions` defaults to the session's shuffle partitions and is fixed by the first run.
+    `state_partitions` defaults to the session's shuffle partitions and is fixed by the first run. `aliases` maps
+    delivered column names to declared ones.
     """
 
     spark: SparkSession
@@ -43,16 +50,41 @@ class Feed:
     files_per_batch: int = 100
     interval: str | None = None
     state_partitions: int | None = None
+    aliases: Mapping[str, str] | None = None
 
     def stored(self) -> StoredTable:
         return StoredTable(self.spark, self.table)
 
     def read(self, source: str) -> DataFrame:
-        """The arriving rows, with the declared schema of the extract `source`."""
-        schema = SCHEMAS[source]
-        reader = self.spark.readStream.schema(schema.ddl).option("maxFilesPerTrigger", self.files_per_batch)
-        # By default Spark skips files that are over a week older than the newest one it has seen.
-        return schema.conform(reader.option("maxFileAge", "36500d").parquet(self.inbox), self.inbox)
+        """The arriving rows, cast to the declared schema of the extract `source`.
+
+        The files that are already there show under which names and types the columns come. A file without a required
+        column that the job uses stops the job, whenever it arrives.
+        """
+        schema, stored, checks = SCHEMAS[source], StructType(), {}
+        for name, (column, data_type) in self._delivered_columns(schema).items():
+            data_type, default = _WIDEST.get(data_type, data_type), {}
+            if name not in schema.optional and data_type in ("string", "bigint", "double"):
+                absent = f"CAST('{_ABSENT}' AS {data_type})"
+                lacking = F.raise_error(f"a file in {self.inbox} lacks the required column {name}")
+                checks[column] = F.when(F.col(f"`{column}`") == F.expr(absent), lacking).otherwise(F.col(f"`{column}`"))
+                default = {"EXISTS_DEFAULT": absent}
+            stored.add(column, DataType.fromDDL(data_type), metadata=default)
+        reader = self.spark.readStream.schema(stored).option("maxFilesPerTrigger", self.files_per_batch)
+        # By default Spark skips subfolders, and files that are over a week older than the newest one it has seen.
+        files = reader.option("maxFileAge", "36500d").parquet(self.inbox, recursiveFileLookup=True)
+        return schema.conform(files.withColumns(checks), self.inbox, self.aliases)
+
+    def _delivered_columns(self, schema: SourceSchema) -> dict[str, tuple[str, str]]:
+        """Each declared column's name and type in the inbox, or as declared if no file shows them yet."""
+        declared = {name: (name, data_type) for name, data_type in schema.types.items()}
+        try:
+            present = self.spark.read.parquet(self.inbox, recursiveFileLookup=True)
+        except AnalysisException:
+            renamed = {name: header for header, name in (self.aliases or {}).items()}
+            return {name: (renamed.get(name, name), data_type) for name, data_type in schema.types.items()}
+        positions = schema.positions(present.columns, f"a file in {self.inbox}", self.aliases)
+        return declared | {name: present.dtypes[position] for name, position in positions.items()}
 
     def keep_current(
         self, totals: DataFrame, keys: Sequence[str], finish: Finish = lambda rows: rows, removed: Column | None = None
@@ -96,7 +128,4 @@ def _unseen(batch: DataFrame, table: StoredTable, id_column: str) -> DataFrame:
     if (highest := table.highest_appended_key()) is None:
         return unique
     suspects = broadcast_if_small(batch.select(row_id).where(row_id <= highest).distinct())
-    if (lowest := suspects.agg(F.min(row_id)).first()[0]) is None:
-        return unique
-    seen = table.read().select(row_id).where(row_id >= lowest).join(suspects, id_column, "semi")
-    return unique.join(seen, id_column, "anti")
+    return unique.join(table.appended_among(suspects), id_column, "anti")

@@ -6,7 +6,8 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from campanel.sources.extracts import Extracts
+from campanel.session import shuffle_partitions
+from campanel.sources.extracts import Data, Extracts
 from campanel.sources.folders import Folder
 from campanel.sources.scratch import scratch_folder
 from campanel.streaming.feed import Feed
@@ -16,17 +17,20 @@ _LEAST_BYTES_PER_STATE_PARTITION = 8 * 2**20
 
 
 def replay(
-    spark: SparkSession, data_dir: str, source: str, job: Callable[[Feed], StreamingQuery], n_batches: int = 3
+    spark: SparkSession, data: Data, source: str, job: Callable[[Feed], StreamingQuery], n_batches: int = 3
 ) -> DataFrame:
     """Stream all of `source` through `job` in about `n_batches` batches, and return the table it leaves.
 
-    A folder of enough Parquet files is streamed where it lies. Anything else is first written out as such files.
+    A flat folder of enough Parquet files is streamed where it lies. Anything else is first written out as such files.
+    Either way the rows are checked and cast alike.
     """
-    extracts, work = Extracts(spark, data_dir), scratch_folder(spark)
+    extracts, work = Extracts(spark, data), scratch_folder(spark)
     rows = extracts[source]
-    inbox, files = extracts.path(source), rows.inputFiles()
-    if len(files) < n_batches or not all(file.endswith(".parquet") for file in files):
-        inbox = f"{work}/inbox"
+    inbox, files = extracts.location(source), rows.inputFiles()
+    aliases = extracts.aliases(source)
+    is_path = isinstance(inbox, str) and not inbox.startswith(("csv:", "table:"))
+    if len(files) < n_batches or not (is_path and Folder(spark, inbox).has_match("*.parquet")):
+        inbox, aliases = f"{work}/inbox", None
         rows.write.option("maxRecordsPerFile", ceil(rows.count() / n_batches)).parquet(inbox)
         files = spark.read.schema(rows.schema).parquet(inbox).inputFiles()
 
@@ -37,7 +41,8 @@ def replay(
         table=f"{work}/table",
         checkpoint=f"{work}/checkpoint",
         files_per_batch=ceil(len(files) / n_batches),
-        state_partitions=min(int(spark.conf.get("spark.sql.shuffle.partitions")), worthwhile),
+        state_partitions=min(shuffle_partitions(spark), worthwhile),
+        aliases=aliases,
     )
     job(feed).awaitTermination()
     return feed.stored().read()
