@@ -1,5 +1,8 @@
 """Helpers for comparing results."""
 
+import tomllib
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -12,6 +15,13 @@ from campanel.queries.statements import statement
 from campanel.sources.schemas import SCHEMAS
 from campanel.sources.scratch import summary_frame
 
+_RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text(encoding="utf-8"))
+
+
+def result_columns(name: str) -> list[tuple[str, str]]:
+    """The names and types of the columns that users of a query rely on."""
+    return [tuple(column.split()) for column in _RESULT_COLUMNS[name].split(",")]
+
 
 def run_sql(name: str, data_dir: str) -> pa.Table:
     """The result of a query's DuckDB statement over the extracts in `data_dir`."""

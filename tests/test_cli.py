@@ -6,7 +6,7 @@ from campanel.cli import main
 from campanel.jobs import revisions
 from campanel.plans.panel import MEASURES
 from campanel.sources.stored_table import StoredTable
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows, run_sql
 
 
 @pytest.fixture
@@ -66,3 +66,52 @@ def test_unusable_source_is_reported_without_a_traceback(run, awkward_dir, capsy
     with pytest.raises(SystemExit, match="1"):
         run("publish-tables", "--source", f"success_cohorts.domestic={awkward_dir}/providers.parquet")
     assert "lacks required columns: code_year, success_rate" in capsys.readouterr().err
+
+
+def test_passes_without_years_are_refused(run, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run("backfill", "--years-per-pass", "0")
+    assert "at least 1" in capsys.readouterr().err
+
+
+def test_query_takes_sources_and_their_own_aliases(spark, tmp_path):
+    (tmp_path / "load.csv").write_text(
+        "Key,provider_code,ref_year,Course_level,citizenship,primary_BFOE,Size\nk,1,2015.0,Postgrad by course,,,2\n"
+    )
+    aliases = ["--alias=Key=code_year", "--alias=Size=profit", "--alias=student_load:Size=eftsl"]
+    main(["query", "postgrad_share", f"--source=student_load={tmp_path}/load.csv", *aliases, f"--output={tmp_path}"])
+    assert rows(spark.read.parquet(f"{tmp_path}/postgrad_share")) == [("k", 1.0)]
+
+
+def test_extracts_are_ingested_and_published_as_their_publishers_write_them(spark, tmp_path):
+    # Made-up files under the publishers' headers.
+    files = {
+        "providers": "provider_code,provider_name,prv,affiliation,affil_status,profit,type,ownership,TEQSA_type\n"
+        "7.0,Lakeside College,PRV7,,,for_profit,college,private,for_profit",
+        "student_load": "code_year,provider_code,ref_year,Course_level,citizenship,primary_BFOE,EFTSL\n"
+        "7-2015,7.0,2015.0,Undergrad,Domestic,06 Health,80",
+        "success_overall": "code_year,provider_code,ref_year,provider_name,success_rate\n7-2015,7,2015.0,Lakeside,85",
+        "academic_staff": "code_year,provider_code,ref_year,provider_name,tab1_academic_FTE,tab2_academic_FTE,"
+        "tab3_senior_FTE,tab3_senior_headcount_mod,tab3_senior_headcount\n7-2015,7,2015,Lakeside,4,3,1,1,<5",
+        "sector_averages": "TEQSA_type,ref_year,ssr_all_type_avg,ssr_salaried_type_avg,sessional_prop_type_avg\n"
+        "for_profit,2015.0,25,50,0.5",
+        "regulator_outcomes": "ProviderID,Date,Title,Text,CourseID,Type,DecisionType\n"
+        'PRV7,1/5/2015,Renew 1 May 2015,"With\nconditions",,Decision,Registration',
+        "provider_register": "ProviderID,ProviderName,Category\nPRV7,Lakeside College,NA",
+        "rates": "code_year,success_rate,attrition_rate\n7-2015,80,20",
+    }
+    for name, content in files.items():
+        (tmp_path / f"{name}.csv").write_text(content)
+    series = [f"{rate}_cohorts.{who}" for rate in ("success", "attrition") for who in ("domestic", "international")]
+    sources = [f"--source={name}={tmp_path}/rates.csv" for name in [*series, "attrition_cohorts.overall"]]
+    main(["ingest-extracts", f"--data={tmp_path}", *sources, f"--output={tmp_path}/typed"])
+    main(["publish-tables", f"--data={tmp_path}/typed", f"--output={tmp_path}/published"])
+
+    def read(folder: str, *columns: str) -> list[tuple]:
+        return rows(spark.read.csv(f"{tmp_path}/{folder}", header=True, inferSchema=True).select(*columns))
+
+    assert read("published/raw", "ref_year", "provider_type", "ssr_all") == [(2015, "college", 20)]
+    assert read("published/imputed", "subsector", "ssr_all", "ssr_salaried") == [("for_profit", 25, 50)]
+    assert read("published/decisions", "prv", "ref_year", "dec_condition") == [("PRV7", 2015, 1)]
+    totals = set(read("typed/control_totals", "*"))
+    assert {("attrition_all", "attrition_rate", 1, 0, 20), ("provider_register", "category", 1, 1, 0)} < totals

@@ -7,17 +7,35 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from campanel.plans.calibrated import ANALYSIS_COLUMNS
-from campanel.plans.imputed import ROW_LABELS, STAFFING_MEASURES, SURVIVOR_BOUNDS
-from campanel.plans.panel import MEASURE_BOUNDS, MEASURES
+from campanel.plans import imputed as imputed_plans
 from campanel.queries import imputation, panels
 from tests import dense
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, result_columns, run_sql
 
 # A value on a rounding midpoint may fall either way, so rounded results may differ by one in the last place.
 SIX_PLACES = 1.001e-6
 THREE_PLACES = 1.001e-3
 
+MEASURE_BOUNDS = {
+    "primary_bfoe_prop": (0.01, 1),
+    "bfoe_entropy": (0, 3.05),
+    "bfoe_gini_impurity": (0, 1),
+    "postgrad_prop": (0, 1),
+    "int_prop": (0, 1),
+    "sessional_prop_type_avg": (0.01, 1),
+    "sessional_prop": (0.01, 1),
+    "senior_prop": (0, 1),
+    "ssr_all_type_avg": (0, 200),
+    "ssr_salaried_type_avg": (0, 200),
+    "ssr_all": (0.01, 200),
+    **{f"{rate}_{cohort}": (1, 100) for rate in ("success", "attrition") for cohort in ("dom", "int", "all")},
+}
+SURVIVOR_BOUNDS = MEASURE_BOUNDS | {name: (0, 100) for name in MEASURE_BOUNDS if name.startswith("ssr_")}
+MEASURES = list(MEASURE_BOUNDS)
+STAFFING_MEASURES = ["sessional_prop", "senior_prop", "ssr_all"]
+ROW_LABELS = ["code_year", "prv", "ref_year"]
+ANALYSIS_COLUMNS = [name for name, _ in result_columns("staffing_adjusted")]
+
 
 @cache
 def raw(data_dir: str) -> pd.DataFrame:
@@ -34,8 +52,14 @@ def imputed_survivors(data_dir: str) -> pd.DataFrame:
     return dense.imputed_panel(run_sql("panel_survivors", data_dir).to_pandas(), SURVIVOR_BOUNDS)
 
 
+def test_bounds_that_no_sample_reaches_are_right_too():
+    assert (imputed_plans.MEASURE_BOUNDS, imputed_plans.SURVIVOR_BOUNDS) == (MEASURE_BOUNDS, SURVIVOR_BOUNDS)
+
+
 def test_imputed_panel(spark, data_dir):
-    assert_same_rows(panels.panel_imputed(spark, data_dir), imputed(data_dir), SIX_PLACES)
+    completed = panels.panel_imputed(spark, data_dir)
+    assert completed.dtypes == result_columns("panel_raw")
+    assert_same_rows(completed, imputed(data_dir), SIX_PLACES)
 
 
 def test_survivors_whose_estimated_ratio_falls_to_zero_are_removed(spark, sample_dir):
@@ -46,7 +70,9 @@ def test_survivors_whose_estimated_ratio_falls_to_zero_are_removed(spark, sample
 
 def test_analysis_table(spark, awkward_dir):
     expected = dense.calibrated(imputed(awkward_dir))[ANALYSIS_COLUMNS].round(3)
-    assert_same_rows(panels.staffing_adjusted(spark, awkward_dir), expected, THREE_PLACES)
+    adjusted = panels.staffing_adjusted(spark, awkward_dir)
+    assert adjusted.dtypes == result_columns("staffing_adjusted")
+    assert_same_rows(adjusted, expected, THREE_PLACES)
 
 
 def test_published_analysis_table(spark, data_dir):

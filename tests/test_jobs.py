@@ -1,5 +1,6 @@
 """The batch jobs: what they write, and that order, repetition and stops do not change it."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pandas as pd
@@ -8,15 +9,16 @@ from pyspark.sql import functions as F
 
 from campanel import Extracts
 from campanel.functions.csv_fields import NULL_MARKS
-from campanel.jobs import backfill, ingest, publish, revisions
+from campanel.jobs import backfill, ingest, publish, releases, revisions
 from campanel.plans import deliveries
 from campanel.plans.decisions import decision_counts
 from campanel.plans.panel import PANEL_COLUMNS, PANEL_SOURCES
+from campanel.queries.maintenance import panel_release_diff
 from campanel.session import overriding
 from campanel.sources.folders import Folder
 from campanel.sources.schemas import SCHEMAS, SourceError
 from campanel.sources.stored_table import StoredTable
-from tests.awkward_extracts import HEADER
+from tests.awkward_extracts import HEADER, write_extracts
 from tests.support import assert_same_rows, frame_of, largest_task_share, rows, run_sql
 
 
@@ -154,3 +156,65 @@ def test_stopped_backfill_goes_on_and_a_year_can_be_redone_alone(spark, extracts
     assert backfill.backfill_panel(extracts, table, [2014]) == [2014]
     assert [year for year, files in files_by_year().items() if files != before[year]] == ["ref_year=2014"]
     assert_same_rows(backfill.read_backfilled_panel(spark, table), run_sql("panel_raw", awkward_dir))
+
+
+def test_backfill_refuses_passes_without_years(extracts, tmp_path):
+    with pytest.raises(ValueError, match="at least 1"):
+        backfill.backfill_panel(extracts, str(tmp_path), [2015], years_per_pass=0)
+
+
+def test_empty_panel_is_published_as_headers(spark, empty_dir, tmp_path):
+    described = publish.describe_outputs(publish.publish_three_tables(Extracts(spark, empty_dir), str(tmp_path)))
+    counts = rows(described.groupBy("output_name", "n_rows").count())
+    assert counts == [("decisions", 0, 11), ("imputed", 0, 27), ("raw", 0, 34)]
+    assert len(pd.read_csv(next(tmp_path.glob("imputed/*.csv"))).columns) == 27
+
+
+def test_delivered_files_in_subfolders_are_read_and_hidden_ones_reported(spark, tmp_path):
+    (tmp_path / "late" / "may").mkdir(parents=True)
+    (tmp_path / "_SUCCESS").touch()
+    for name in ("a.csv", "late/may/b.csv"):
+        (tmp_path / name).write_text(f"{HEADER}\n{name},1,2015,a,b,c,1\n")
+    records = deliveries.parse_records(deliveries.chunks_from_folder(spark, str(tmp_path)))
+    assert rows(records.select("code_year")) == [("a.csv",), ("late/may/b.csv",)]
+    assert deliveries.list_folder(spark, str(tmp_path)).count() == 2
+
+    (tmp_path / "late" / "_x.csv").write_text(HEADER)
+    with pytest.raises(SourceError, match=r"late/_x\.csv"):
+        deliveries.chunks_from_folder(spark, str(tmp_path))
+
+
+def test_corrected_release_lists_the_figures_that_moved(spark, tmp_path):
+    key, day = ("1-2015", 1, 2015), datetime(2016, 1, 1)
+    tables = {
+        "providers": [(1, "A", "P1", None, None, None, None, None, None)],
+        "success_overall": [(*key, "A", 80.0), ("1-2016", 1, 2016, "A", 81.0)],
+        "student_load": [(1, *key, "C", "Undergrad", "Domestic", "06 Health", 40.0, day)],
+        "load_files": [(1, "a.csv", day, f"{HEADER}\n1-2015,1,2015,Undergrad,Domestic,07 Education,60")],
+        "academic_staff": [(*key, "A", 4.0, 3.0, None, 2.0, "2")],
+        "staff_revisions": [(1, *key, "A", 4.0, 3.0, 1.0, None, "np", False, day)],
+    }
+    assert [change[1:] for change in rows(panel_release_diff(spark, write_extracts(tmp_path, tables)))] == [
+        ("eftsl_sum", "changed", 40, 60, None, None),
+        ("primary_bfoe", "changed", None, None, "health", "education"),
+        ("senior_fte", "filled", None, 1, None, None),
+        ("senior_headcount", "emptied", 2, None, None, None),
+        ("senior_prop", "filled", None, 0.25, None, None),
+        ("ssr_all", "changed", 10, 15, None, None),
+    ]
+
+
+def test_releases_are_compared_over_repeated_null_and_absent_keys(spark, tmp_path):
+    infinite = float("inf")
+    old = [(None, 1.0, "b"), (None, 3.0, "É"), ("close", 1e6, ""), ("gone", None, None), ("huge", infinite, "")]
+    new = [(None, 2.0, name) for name in "ÉbZ"] + [("close", 1e6 + 1e-4, None), ("huge", 1e300, "")]
+    for name, records in [("old", old), ("new", new)]:
+        frame_of(spark, "code_year string, x double, name string", *records).write.parquet(f"{tmp_path}/{name}")
+    assert rows(releases.compare_releases(spark, f"{tmp_path}/old", f"{tmp_path}/new", str(tmp_path))) == [
+        ("close", "name", "emptied", None, None, "", None),
+        ("gone", "n_rows", "changed", 1, 0, None, None),
+        ("huge", "x", "changed", infinite, 1e300, None, None),
+        (None, "n_rows", "changed", 2, 3, None, None),
+        (None, "name", "changed", None, None, "b,É", "Z,b,É"),
+    ]
+    assert releases.compare_releases(spark, f"{tmp_path}/old", f"{tmp_path}/old", str(tmp_path)).isEmpty()

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from campanel import Extracts
+from campanel.plans.panel import raw_panel
 from campanel.queries.catalog import QUERIES
 from campanel.session import overriding
 
@@ -45,3 +47,28 @@ def test_panel_reads_five_load_columns_once_and_pushes_its_filters_down(plan):
 )
 def test_no_forced_broadcast_product_window_or_python(plan, name):
     assert not re.findall("Broadcast|Cartesian|Window|Python|collect_list", plan(name))
+
+
+@pytest.mark.parametrize("name", ["panel_raw", "panel_survivors"])
+def test_each_input_is_shuffled_on_code_year_once_and_nothing_after_that(plan, name):
+    lines, outermost, depth = re.findall(r"(?m)^[ :]*[+:]- .*", plan(name)), [], float("inf")
+    for line in lines:
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if indent <= depth:
+            depth = indent if "Exchange" in line else float("inf")
+            outermost += [line] * ("Exchange" in line)
+    assert len(outermost) == sum("Exchange" in line and "code_year" in line for line in lines) == 8
+    assert all("hashpartitioning(code_year" in line for line in outermost)
+
+
+def test_ordinary_decisions_pass_no_round_robin_shuffle(plan):
+    assert "RoundRobin" not in plan("decision_flags")
+
+
+def test_one_year_is_built_from_the_load_of_its_own_keys(spark, sample_dir, capsys):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}):
+        raw_panel(Extracts(spark, sample_dir), years=[2015]).explain()
+    text = capsys.readouterr().out
+    for source in ("student_load", "success_cohorts", "attrition_cohorts"):
+        below_last_shuffle = text.partition(f"{source}.parquet")[0].rpartition("Exchange hashpartitioning")[2]
+        assert "BroadcastHashJoin" in below_last_shuffle and "LeftSemi" in below_last_shuffle

@@ -5,7 +5,7 @@ import pytest
 from campanel.queries.catalog import QUERIES
 from campanel.queries.statements import has_statement
 from tests.awkward_extracts import write_extracts
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, result_columns, rows, run_sql
 
 STATED = [name for name in QUERIES if has_statement(name)]
 
@@ -16,8 +16,10 @@ def test_query_matches_its_statement(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement_without_any_rows(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir), run_sql(name, empty_dir))
+def test_query_has_its_types_and_matches_its_statement_without_any_rows(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    assert result.dtypes == result_columns(name)
+    assert_same_rows(result, run_sql(name, empty_dir))
 
 
 def test_rows_that_differ_only_in_the_provider_name_are_two_versions(spark, tmp_path):

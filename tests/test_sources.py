@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from campanel import Extracts
 from campanel.functions.csv_fields import NULL_MARKS
-from campanel.queries.ingestion import outcomes_snapshot_ingest
+from campanel.jobs.ingest import read_outcomes_snapshot
 from campanel.session import overriding
-from campanel.sources import csv_files
+from campanel.sources import csv_files, csv_records
 from campanel.sources.csv_files import read_csv
 from campanel.sources.folders import Folder, VersionLog
 from campanel.sources.outputs import publish_csv
@@ -42,9 +42,10 @@ def test_published_csv_gives_back_every_character(spark, tmp_path):
     assert rows(publish_csv(Folder(spark, tmp_path), {"out": table})["out"]) == rows(table)
 
 
-def test_snapshot_returns_the_outcomes_with_only_the_marks_nulled(spark, data_dir):
-    expected = Extracts(spark, data_dir)["regulator_outcomes"].replace(list(NULL_MARKS), None)
-    assert_same_rows(outcomes_snapshot_ingest(spark, data_dir), expected)
+def test_snapshot_returns_the_outcomes_with_only_the_marks_nulled(spark, data_dir, tmp_path):
+    outcomes = Extracts(spark, data_dir)["regulator_outcomes"]
+    csv_files.write_csv(outcomes, f"{tmp_path}/snapshot")
+    assert_same_rows(read_outcomes_snapshot(spark, f"{tmp_path}/snapshot"), outcomes.replace(list(NULL_MARKS), None))
 
 
 def test_csv_files_of_different_layouts_are_read_by_name(spark, tmp_path):
@@ -59,17 +60,52 @@ def test_csv_files_of_different_layouts_are_read_by_name(spark, tmp_path):
     assert rows(read_csv(spark, write_files(tmp_path, files), NOTES)) == expected
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('"a,b"', True), ('"a\nb"', False)])
-def test_csv_file_is_split_at_line_ends_only_if_that_is_safe(spark, tmp_path, note, is_split):
+@pytest.mark.parametrize("note", ['"a,b"', '"a\nb"'])
+def test_csv_file_is_read_by_many_tasks_even_if_fields_span_lines(spark, tmp_path, note):
     path = write_files(tmp_path, {"large.csv": "id,note\n" + "".join(f"{i},{note}\n" for i in range(2000))})
-    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+    settings = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overriding(spark, settings):
         table = read_csv(spark, path, NOTES)
-        assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert largest_task_share(table) < 0.3
         assert rows(table) == [(i, note.strip('"')) for i in range(2000)]
 
 
+@pytest.mark.parametrize("block_size", ["200", "1m"])
+@pytest.mark.parametrize("quoted", ["a b", "a\nb"])
+def test_stray_quotes_and_mixed_line_endings_are_read_alike_in_any_file(spark, tmp_path, block_size, quoted):
+    fields = {f'"{quoted}"': quoted, "c": "c", "NA": None, '5" disk': '5" disk', 'say "hi"': 'say "hi"', ' "x': ' "x'}
+    rng = random.Random(3)
+    chosen = rng.choices(list(fields), k=150)
+    records = "".join(f"{i},{field}" + rng.choice(["\n", "\r\n", "\n \n"]) for i, field in enumerate(chosen))
+    path = write_files(tmp_path, {"notes.csv": f"\nid,note\n{records}"})
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": block_size}):
+        assert rows(read_csv(spark, path, NOTES)) == [(i, fields[field]) for i, field in enumerate(chosen)]
+
+
+@pytest.mark.parametrize("last_line", ["9,plain", '9,"quoted"'])
+def test_quote_left_open_is_reported_instead_of_swallowing_the_file(spark, tmp_path, monkeypatch, last_line):
+    monkeypatch.setattr(csv_records, "_LONGEST_RECORD_BYTES", 2000 if "quoted" in last_line else 10**6)
+    path = write_files(tmp_path, {"open.csv": 'id,note\n1,"open\n' + "2,plain\n" * 1000 + last_line})
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        with pytest.raises(Exception, match=r"not closed in .*open\.csv"):
+            read_csv(spark, path, NOTES).collect()
+
+
+def test_looking_for_headers_sorts_no_data_lines(spark, tmp_path, capsys):
+    csv_files._file_layouts(spark, write_files(tmp_path, {"a.csv": "id,note\n1,x\n"}), NOTES, None).explain()
+    first_stage = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "HashAggregate" in first_stage and "Sort" not in first_stage
+
+
+def test_whole_numbers_may_have_a_zero_fraction_but_no_other(spark, tmp_path):
+    write_files(tmp_path, {"a.csv": "id,note\n2015.0,1.0\n-7.00,x\n3,x\n", "b.csv": "id,note\n2015.5,x\n"})
+    assert rows(read_csv(spark, f"{tmp_path}/a.csv", NOTES)) == [(-7, "x"), (3, "x"), (2015, "1.0")]
+    with pytest.raises(PySparkException, match=r"not a valid int: 2015\.5"):
+        read_csv(spark, f"{tmp_path}/b.csv", NOTES).collect()
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_very_large_csv_file_with_line_breaks_in_fields_is_read_in_blocks(spark, tmp_path, monkeypatch, ending):
+def test_csv_fields_may_span_lines_and_blocks(spark, tmp_path, ending):
     rng = random.Random(8)
     pieces = ["a", " ", ",", '"', "\n", "\r\n", "\r", "\\"]
     notes = ["".join(rng.choices(pieces, k=rng.randint(1, 9))) for _ in range(900)]
@@ -78,11 +114,8 @@ def test_very_large_csv_file_with_line_breaks_in_fields_is_read_in_blocks(spark,
     lines = ["\ufeffid,note", "-1,bare", *records[:9], "", *records[9:]]
     path = write_files(tmp_path, {"large.csv": ending.join(lines)})
 
-    monkeypatch.setattr(csv_files, "_MOST_BYTES_FOR_ONE_TASK", 1000)
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-        table = read_csv(spark, path, NOTES)
-    assert len(table.inputFiles()) > 10
-    assert rows(table) == [(-1, "bare"), *enumerate(notes)]
+        assert rows(read_csv(spark, path, NOTES)) == [(-1, "bare"), *enumerate(notes)]
 
 
 def test_csv_faults_are_reported(spark, tmp_path):
@@ -162,3 +195,24 @@ def test_stored_table_replaces_and_removes_whole_keys(spark, tmp_path, max_chang
     assert rows(table.read()) == [("a", 6), ("c", 4), ("e", 9), ("e", 9), (None, 7)]
     assert len(table.live_folders()) == (1 if max_changes == 1 else 3)
     assert rows(before) == [("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)]
+
+
+def test_small_changes_are_merged_with_each_other_and_leave_a_large_base_alone(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), max_changes=1)
+    table.replace(spark.range(50_000).selectExpr("id", "id AS n"), ["id"])
+    (base,) = table.live_folders()
+    for record in [(1, None), (2, -2), (2, -3)]:
+        table.upsert(frame_of(spark, "id long, n long", record), removed=F.col("n").isNull())
+    assert table.live_folders()[0] == base and len(table.live_folders()) == 2
+    assert rows(table.read().where("id < 4")) == [(0, 0), (2, -3), (3, 3)]
+
+
+def test_fifty_appends_leave_few_folders_and_a_search_opens_only_one(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.declare(spark.range(0).schema, ["id"])
+    for batch in range(50):
+        table.append(spark.range(20 * batch, 20 * batch + 20, 2, numPartitions=1))
+    assert len(table.live_folders()) <= 6 and rows(table.read()) == list(zip(range(0, 1000, 2)))
+
+    found = table.appended_among(frame_of(spark, "id long", (730,), (731,), (5000,)))
+    assert rows(found) == [(730,)] and len({Path(file).parent for file in found.inputFiles()}) == 1

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from campanel import Extracts
 from campanel.sources.folders import VersionLog
-from campanel.sources.schemas import SCHEMAS
+from campanel.sources.schemas import SCHEMAS, SourceError
 from campanel.streaming import decisions, load
 from campanel.streaming.feed import Feed
 from campanel.streaming.replay import replay
@@ -108,3 +108,32 @@ def test_extract_of_many_files_is_replayed_where_it_lies(spark, awkward_dir, tmp
 
     stored = replay(spark, str(tmp_path), "student_load", job)
     assert_same_rows(stored, run_sql("stream_load_dedup", awkward_dir))
+
+
+@pytest.mark.parametrize(("n_files", "year_type"), [(1, "int64"), (2, "int64"), (3, "int64"), (3, "double")])
+def test_years_of_another_type_stream_alike_from_any_number_of_files(spark, awkward_dir, tmp_path, n_files, year_type):
+    lines = pq.read_table(f"{awkward_dir}/student_load.parquet")
+    lines = lines.drop_columns("ref_year").append_column("Ref_Year", lines["ref_year"].cast(year_type))
+    (tmp_path / "student_load").mkdir()
+    for number in range(n_files):
+        part = lines.take(list(range(number, len(lines), n_files)))
+        pq.write_table(part, tmp_path / "student_load" / f"{number}.parquet")
+    stored = replay(spark, str(tmp_path), "student_load", load.track_daily_submissions)
+    assert_same_rows(stored, run_sql("stream_daily_submissions", awkward_dir))
+    assert ("ref_year", "int") in stored.dtypes
+
+
+def test_file_without_a_required_column_is_refused_at_the_start(awkward_dir, feed):
+    lines = pq.read_table(f"{awkward_dir}/student_load.parquet")
+    pq.write_table(lines.drop_columns("eftsl"), f"{feed.inbox}/1.parquet")
+    with pytest.raises(SourceError, match="lacks required columns: eftsl"):
+        load.track_daily_submissions(feed)
+
+
+def test_file_without_a_required_column_stops_a_running_job(awkward_dir, feed):
+    lines = pq.read_table(f"{awkward_dir}/student_load.parquet")
+    pq.write_table(lines, f"{feed.inbox}/1.parquet")
+    totals = feed.read("student_load").groupBy("ref_year").sum("eftsl").toDF("ref_year", "total")
+    pq.write_table(lines.drop_columns("eftsl"), f"{feed.inbox}/2.parquet")
+    with pytest.raises(StreamingQueryException, match="lacks the required column eftsl"):
+        feed.keep_current(totals, ["ref_year"]).awaitTermination()
