@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campanel.llm.frames import count_below, literal, whole_text
+from campanel.llm.frames import count_below, literal, shielded, whole_text
 from campanel.operators.joins import broadcast_if_small
 from campanel.session import shuffle_partitions
 from campanel.sources.scratch import materialize
@@ -45,20 +45,21 @@ def mark_exact_duplicates(docs: DataFrame, normalise: Normaliser = unchanged, ke
     one row of a group is `kept`, even if rows repeat: the one whose `doc_id` is the 'smallest' or the 'largest'.
     A row with a null id is kept only if its group has no other id.
     """
-    return _marks(docs.drop(*_MARKS), normalise, keep).select("row.*", *_MARKS)
+    docs = docs.drop(*_MARKS)
+    return _marks(shielded(docs), normalise, keep).toDF(*docs.columns, *_MARKS)
 
 
 def drop_exact_duplicates(docs: DataFrame, normalise: Normaliser = unchanged, keep: str = "smallest") -> DataFrame:
     """The rows that `mark_exact_duplicates` keeps, with all their columns as they were."""
-    return _marks(docs, normalise, keep).where("kept").select("row.*")
+    return _marks(shielded(docs), normalise, keep).where("kept").drop(*_MARKS).toDF(*docs.columns)
 
 
 def _marks(docs: DataFrame, normalise: Normaliser, keep: str) -> DataFrame:
     if keep not in _PREFERENCES:
         raise ValueError(f"keep must be one of {sorted(_PREFERENCES)}, not {keep!r}")
     prefer = _PREFERENCES[keep]
-    content = whole_text(normalise(whole_text("row.text"))).cast("binary")
-    placed = _place_in_ranges(docs.select(F.struct("*").alias("row")), content)
+    content = whole_text(normalise(whole_text())).cast("binary")
+    placed = _place_in_ranges(docs, content)
 
     uncut = _runs(placed.where("NOT on_splitter"), content, prefer)
     cut = materialize(_runs(placed.where("on_splitter"), content, prefer))
@@ -76,7 +77,7 @@ def _marks(docs: DataFrame, normalise: Normaliser, keep: str) -> DataFrame:
         .join(broadcast_if_small(groups), ["range", "run"])
         .withColumn("kept", F.col("kept") & F.col("is_best_run"))
     )
-    return uncut.select("row", *_MARKS).union(rejoined.select("row", *_MARKS))
+    return uncut.select(*docs.columns, *_MARKS).union(rejoined.select(*docs.columns, *_MARKS))
 
 
 def _place_in_ranges(rows: DataFrame, content: Column) -> DataFrame:
@@ -87,7 +88,7 @@ def _place_in_ranges(rows: DataFrame, content: Column) -> DataFrame:
     """
     prefix = F.rpad(F.hex(F.substring(content, 1, _KEY_PREFIX_BYTES)), 2 * _KEY_PREFIX_BYTES, " ")
     content_key = F.concat(prefix, F.lpad(F.hex(F.xxhash64(content)), 16, "0"))
-    key = F.concat("content_key", F.hex(F.xxhash64("row.doc_id", F.spark_partition_id())))
+    key = F.concat("content_key", F.hex(F.xxhash64("doc_id", F.spark_partition_id())))
 
     n_ranges = min(_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), _MOST_RANGES)
     sample = rows.sample(fraction=min(1.0, _SAMPLES_PER_RANGE * n_ranges / max(rows.count(), 1)), seed=0)
@@ -99,7 +100,8 @@ def _place_in_ranges(rows: DataFrame, content: Column) -> DataFrame:
         rows.withColumn("content_key", content_key)
         .withColumn("key", key)
         .withColumn("range", count_below(splitters, F.col("key")))
-        .select("row", "range", F.exists(neighbours, lambda s: s.startswith(F.col("content_key"))).alias("on_splitter"))
+        .withColumn("on_splitter", F.exists(neighbours, lambda splitter: splitter.startswith(F.col("content_key"))))
+        .drop("content_key", "key")
     )
 
 
@@ -112,12 +114,11 @@ def _runs(placed: DataFrame, content: Column, prefer: Callable[[str], Column]) -
     next_start = F.coalesce(F.expr("lead(head) IGNORE NULLS").over(in_order)["at"], F.count("*").over(whole_range) + 1)
     return (
         placed.repartition("range")
-        .select("row", "range", "row.doc_id", content.alias("content"))
+        .withColumn("content", content)
         .withColumn("head", F.when(starts_run, F.struct(F.row_number().over(in_order).alias("at"), "doc_id")))
         .withColumns({"first": F.last("head", ignorenulls=True).over(so_far), "next_start": next_start})
         .select(
-            "row",
-            "range",
+            *placed.columns,
             F.col("first.at").alias("run"),
             F.when(F.col("head").isNotNull(), F.col("content")).alias("content"),
             F.col("first.doc_id").alias("keep_id"),

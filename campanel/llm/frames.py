@@ -19,6 +19,12 @@ def id_type(docs: DataFrame) -> str:
     return docs.select("doc_id").schema[0].dataType.simpleString()
 
 
+def shielded(docs: DataFrame) -> DataFrame:
+    """All columns but `doc_id` and `text` under neutral names, which no working column has. `toDF` restores them."""
+    names = [name if name.lower() in ("doc_id", "text") else f"_other_{at}" for at, name in enumerate(docs.columns)]
+    return docs.toDF(*names)
+
+
 def literal(value: list | dict, data_type: str) -> Column:
     """A large constant. It reaches Spark as one string, which the optimizer folds, and not element by element."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)

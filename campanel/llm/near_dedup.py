@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from campanel.llm.batches import offsets_of, owners, split_words, starts_run, text_blocks
 from campanel.llm.chosen_path import candidate_links, first_reachable, minhash_sketches
-from campanel.llm.frames import id_type, whole_text
+from campanel.llm.frames import id_type, shielded, whole_text
 from campanel.operators.components import connected_components
 from campanel.operators.joins import broadcast_if_small, lookup
 from campanel.session import shuffle_partitions
@@ -65,8 +65,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Rows that agree in both id and text are one document, and stay or go together.
     """
     dropped = _classes(docs, similarity).where(~F.col("keeper").eqNullSafe(_precedence())).select(*_DOCUMENT)
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", _text_hash())
-    return lookup(rows, broadcast_if_small(dropped.distinct()), _DOCUMENT, "anti", match_nulls=True).select("row.*")
+    rows = shielded(docs).select("*", _text_hash())
+    kept = lookup(rows, broadcast_if_small(dropped.distinct()), _DOCUMENT, "anti", match_nulls=True)
+    return kept.drop("text_hash").toDF(*docs.columns)
 
 
 def _text_hash() -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campanel.llm.batches import NOT_ALPHANUMERIC, folding_table, hash_each, offsets_of, split_words, text_blocks
-from campanel.llm.frames import whole_text
+from campanel.llm.frames import shielded, whole_text
 from campanel.llm.pii_rules import SEED_KINDS, Span, candidate_spans, seed_spans
 from campanel.operators.joins import broadcast_if_small, lookup, stack
 from campanel.sources.scratch import materialize
@@ -33,7 +33,9 @@ _CONTEXT_WORDS = 2
 _CONTEXT_CHARACTERS = 80
 _PHRASES_PER_PASS = 8_000_000
 _FOLDING = folding_table(NOT_ALPHANUMERIC)
-_MENTION = "digest binary, start long, end long, kind string, instance long, patterns array<struct<side:long,phrase:long>>"
+_MENTION = (
+    "digest binary, start long, end long, kind string, instance long, patterns array<struct<side:long,phrase:long>>"
+)
 
 
 class Bootstrap(NamedTuple):
@@ -53,7 +55,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     Spans are ordered by start and then kind: email, ip, card, phone, and 'identifier' for discovered ones. Seeds of
     different kinds may overlap. A null or empty text has no spans, and equal texts have equal ones.
     """
-    return _with_spans(docs, F.col("doc_id"), bootstrap)
+    return _with_spans(docs.select("doc_id", "text"), bootstrap).drop("text")
 
 
 def redact_personal_data(
@@ -64,14 +66,17 @@ def redact_personal_data(
     Overlapping spans get one mark. A changed text's new length goes into `length_column`, if one is named. Rows
     without spans, those with a null text included, stay as they are.
     """
-    mask = F.arrow_udf(_mask, "string")
-    masked = mask(F.when(F.size("spans") > 0, F.make_valid_utf8("row.text")), "spans")
-    changes = {"text": F.col("masked"), length_column: F.length("masked")}
-    columns = [F.coalesce(changes.get(name, F.lit(None)), F.col("row")[name]).alias(name) for name in docs.columns]
-    return _with_spans(docs, F.struct("*").alias("row"), bootstrap).withColumn("masked", masked).select(*columns)
+    rows = shielded(docs)
+    masked = F.arrow_udf(_mask, "string")(F.when(F.size("spans") > 0, F.make_valid_utf8("text")), "spans")
+    changes = {"text": F.coalesce("masked", "text")}
+    if length_column:
+        length = rows.columns[docs.columns.index(length_column)]
+        changes[length] = F.coalesce(F.length("masked").cast(rows.schema[length].dataType), length)
+    redacted = _with_spans(rows, bootstrap).withColumn("masked", masked).withColumns(changes)
+    return redacted.select(*rows.columns).toDF(*docs.columns)
 
 
-def _with_spans(docs: DataFrame, carried: Column, bootstrap: Bootstrap) -> DataFrame:
+def _with_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
     may_hold_any = docs.where(whole_text().rlike("[0-9@]")).select(digest, F.make_valid_utf8("text").alias("text"))
     mentions = materialize(may_hold_any.mapInArrow(_find_mentions, _MENTION))
@@ -81,9 +86,10 @@ def _with_spans(docs: DataFrame, carried: Column, bootstrap: Bootstrap) -> DataF
     discovered = lookup(in_context.where("kind IS NULL"), trusted, _PATTERN, "semi")
     found = stack([mentions.where("kind IS NOT NULL"), discovered.withColumn("kind", F.lit(DISCOVERED_KIND))])
     kind_order = F.array_position(F.lit([*SEED_KINDS, DISCOVERED_KIND]), F.col("kind"))
-    in_order = F.sort_array(F.collect_set(F.struct("start", kind_order, F.struct("kind", "start", "end").alias("span"))))
+    span = F.struct("kind", "start", "end").alias("span")
+    in_order = F.sort_array(F.collect_set(F.struct("start", kind_order, span)))
     spans = broadcast_if_small(found.groupBy("digest").agg(in_order["span"].alias("spans")))
-    joined = lookup(docs.select(carried, digest), spans, ["digest"])
+    joined = lookup(docs.select("*", digest), spans, ["digest"])
     return joined.drop("digest").withColumn("spans", F.coalesce("spans", F.array()))
 
 

@@ -49,8 +49,7 @@ def test_colliding_hashes_merge_nothing(spark, monkeypatch):
 
 
 def test_no_range_gets_the_whole_of_a_hot_group(spark):
-    packed = documents(spark, CROWDED).select(F.struct("doc_id", "text").alias("row"))
-    placed = exact_dedup._place_in_ranges(packed, F.col("row.text").cast("binary"))
+    placed = exact_dedup._place_in_ranges(documents(spark, CROWDED), F.col("text").cast("binary"))
     assert placed.groupBy("range").count().agg(F.max("count")).first()[0] < 200
 
 
