@@ -100,6 +100,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = materialize(
         lookup(texts, wanted, _DOCUMENT, "inner", match_nulls=True)
         .select("set_id", "cluster", "text")
+        .dropDuplicates(["set_id"])
         .mapInArrow(partial(_full_sets, similarity.shingle_words), "set_id long, cluster long, size long, full binary")
     )
 
@@ -212,7 +213,6 @@ def _sketch(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def _full_sets(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        block = block.take(np.unique(block["set_id"], return_index=True)[1])
         shingles, offsets = _shingle_sets(block["text"], shingle_words)
         yield pa.record_batch(
             {

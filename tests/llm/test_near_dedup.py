@@ -76,5 +76,11 @@ def test_dropping_keeps_the_smallest_id_and_all_wordless_texts(spark):
     assert extras_are_intact(kept)
 
 
+def test_rows_that_repeat_in_different_partitions_are_not_multiplied(spark):
+    text = " ".join(prose(random.Random(10), 80))
+    records = [(1, text), (2, f"{text} more")] * 4
+    assert rows(near_duplicate_classes(documents(spark, records).repartition(4))) == by_all_pairs(records)
+
+
 def test_higher_recall_takes_more_trees():
     assert trees_for(1.0, 0.999) == 1 < trees_for(0.75, 0.9) < trees_for(0.75, 0.999) < trees_for(0.75, 0.99999)
