@@ -10,13 +10,14 @@ Nothing is pruned, so the automaton grows with the corpus and no machine holds i
 2. each shard adds up the counts and tells every block the totals of the n-grams that it sent;
 3. each block builds just the part of the automaton that its texts can reach, and traverses it.
 
-A block mentions an n-gram once however often it occurs, so frequent words make no shard hot.
+A block mentions an n-gram once however often it occurs, so frequent words make no shard hot. With very many blocks,
+relays first add up the counts of some of them, so that nobody has to exchange messages with everybody.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
-from math import ceil
+from math import ceil, log2
 from typing import NamedTuple
 
 import numpy as np
@@ -25,15 +26,17 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campanel.llm.batches import as_bytes, extend_hashes, hash_each, offsets_of, split_words, text_blocks
+from campanel.llm.batches import as_bytes, extend_hashes, hash_each, offsets_of, split_words, starts_run, text_blocks
 from campanel.llm.frames import id_type, whole_text
 from campanel.sources.scratch import materialize
 
 _BLOCK_BYTES = 6 * 2**20
-_GRAMS_PER_SHARD = 2_000_000
+_MOST_PARTNERS = 2**14
 _LANE_TOKENS = 128
 # Token 0 ends a text. State 0 is the empty history and state t + 1 the token t, so state 1 starts the next text.
 _END, _ROOT, _START = 0, 0, 1
+_REQUEST = "shard long, sender long, hashes binary, counts binary"
+_ANSWER = "shard long, sender long, counts binary, n_words long"
 
 
 class Smoothing(NamedTuple):
@@ -59,25 +62,22 @@ def score_documents(docs: DataFrame, train: Column, order: int = 2, smoothing: S
     if order < 1:
         raise ValueError("order must be at least 1")
     key = id_type(docs)
+    coded = f"doc_ids array<{key}>, trained array<boolean>, words binary, tokens binary, n_trained long"
     blocks = materialize(
         docs.select("doc_id", whole_text(), F.coalesce(train, F.lit(False)).alias("trained"))
-        .mapInArrow(
-            _code_blocks,
-            f"doc_ids array<{key}>, trained array<boolean>, words binary, tokens binary, n_tokens long, n_trained long",
-        )
+        .mapInArrow(_code_blocks, coded)
         .withColumn("block", F.monotonically_increasing_id())
     )
-    n_tokens, n_trained = (total or 0 for total in blocks.agg(F.sum("n_tokens"), F.sum("n_trained")).first())
-    n_shards = max(1, ceil(n_tokens * order / _GRAMS_PER_SHARD))
-    totals = materialize(
-        blocks.drop("doc_ids")
-        .mapInArrow(partial(_count_grams, order, n_shards), "shard long, block long, hashes binary, counts binary")
-        .groupBy("shard")
-        .applyInArrow(_add_up, "shard long, block long, counts binary, n_words long")
-    )
+    n_blocks, n_trained = blocks.agg(F.count("*"), F.coalesce(F.sum("n_trained"), F.lit(0))).first()
+    # There are about as many shards as blocks, so that a shard holds no more n-grams than a block does.
+    shard_bits = log2(max(n_blocks, 2))
+    n_hops = ceil(shard_bits / log2(_MOST_PARTNERS))
+    bits_per_hop = ceil(shard_bits / n_hops)
+    requests = blocks.drop("doc_ids").mapInArrow(partial(_count_grams, order, bits_per_hop), _REQUEST)
+    totals = _exchange_counts(requests, bits_per_hop, n_hops)
     model = _Model(order, smoothing, n_trained, totals.agg(F.sum("n_words")).first()[0] or 0)
     figures = "trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    with_totals = blocks.groupBy("block").cogroup(totals.groupBy("block"))
+    with_totals = blocks.groupBy("block").cogroup(totals.groupBy("sender"))
     return with_totals.applyInArrow(partial(_score_block, model), f"doc_id {key}, {figures}")
 
 
@@ -209,49 +209,90 @@ def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "trained": pa.ListArray.from_arrays([0, len(block)], block["trained"]),
                 "words": [zstandard.compress(b" ".join([b"", *as_bytes(words.vocabulary.take(by_frequency))]))],
                 "tokens": [_pack(tokens)],
-                "n_tokens": [len(tokens)],
                 "n_trained": [(np.diff(words.offsets) + 1)[np.array(block["trained"])].sum()],
             }
         )
 
 
-def _count_grams(order: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each block's n-grams to the shards. A shard owns a range of hashes, which travel as their differences."""
-    lowest_hashes = np.arange(n_shards, dtype=np.uint64) * np.uint64((2**64 - 1) // n_shards)
+def _count_grams(order: int, shard_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, block in enumerate(batch["block"].to_pylist()):
             grams = _Block.read(batch, row).grams(order)
             by_hash = np.argsort(grams.hash)
-            hashes, counts = grams.hash[by_hash], grams.n_trained[by_hash]
-            cuts = np.append(np.searchsorted(hashes, lowest_hashes), len(hashes))
-            shards = np.flatnonzero(np.diff(cuts))
-            parts = [slice(cuts[shard], cuts[shard + 1]) for shard in shards]
-            yield pa.record_batch(
-                {
-                    "shard": shards,
-                    "block": np.full(len(shards), block),
-                    "hashes": [_pack(np.diff(hashes[part], prepend=np.uint64(0))) for part in parts],
-                    "counts": [_pack(counts[part]) for part in parts],
-                }
-            )
-
-
-def _add_up(shard: pa.Table) -> pa.Table:
-    """Answer each block with the corpus-wide counts of its n-grams. The first row counts the shard's known words."""
-    asked = [np.cumsum(_unpack(part)) for part in shard["hashes"].to_pylist()]
-    hashes, codes = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(codes, np.concatenate([_unpack(part) for part in shard["counts"].to_pylist()]))
-    answers = [_pack(totals[codes[a:b]]) for a, b in pairwise(offsets_of([len(part) for part in asked]))]
-    n_words = np.zeros(len(shard), np.int64)
-    n_words[0] = np.count_nonzero(hashes[totals > 0] & np.uint64(1))
-    return pa.table({"shard": shard["shard"], "block": shard["block"], "counts": answers, "n_words": n_words})
+            yield from _requests(block, grams.hash[by_hash], grams.n_trained[by_hash], shard_bits).to_batches()
+
+
+def _exchange_counts(requests: DataFrame, bits_per_hop: int, n_hops: int, hop: int = 1) -> DataFrame:
+    """Answer each request with the corpus-wide counts of its n-grams. `n_words` adds up to the vocabulary's size.
+
+    Before the last hop, a relay merges the requests of some senders and asks finer shards on their behalf.
+    """
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        merged = _Merged.of(asked)
+        return merged.answers(merged.counts, np.count_nonzero(merged.hashes[merged.counts > 0] & np.uint64(1)))
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        merged = _Merged.of(asked)
+        return _requests(asked["relay"][0].as_py(), merged.hashes, merged.counts, bits_per_hop * (hop + 1))
+
+    def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Merged.of(asked).answers(_counts_in(answers), answers["n_words"].to_numpy().sum())
+
+    if hop == n_hops:
+        return materialize(requests.groupBy("shard").applyInArrow(add_up, _ANSWER))
+    relay = F.pmod(F.xxhash64("sender"), F.lit(2 ** (bits_per_hop * (n_hops - hop))))
+    relays = materialize(requests.withColumn("relay", relay)).groupBy("shard", "relay")
+    finer = _exchange_counts(relays.applyInArrow(pass_on, _REQUEST), bits_per_hop, n_hops, hop + 1)
+    by_relay = finer.withColumn("coarser", F.shiftright("shard", bits_per_hop)).groupBy("coarser", "sender")
+    return materialize(relays.cogroup(by_relay).applyInArrow(hand_back, _ANSWER))
+
+
+class _Merged(NamedTuple):
+    """Several requests as one: their distinct hashes, the summed counts, and where each request's hashes are."""
+
+    asked: pa.Table
+    hashes: np.ndarray
+    counts: np.ndarray
+    places: list[np.ndarray]
+
+    @classmethod
+    def of(cls, asked: pa.Table) -> "_Merged":
+        parts = [np.cumsum(_unpack(part)) for part in asked["hashes"].to_pylist()]
+        hashes, places = np.unique(np.concatenate(parts), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([_unpack(part) for part in asked["counts"].to_pylist()]))
+        return cls(asked, hashes, counts, np.split(places, np.cumsum([len(part) for part in parts[:-1]], dtype=int)))
+
+    def answers(self, totals: np.ndarray, n_words: int) -> pa.Table:
+        counts, first_only = [_pack(totals[places]) for places in self.places], np.arange(len(self.asked)) == 0
+        columns = [self.asked["shard"], self.asked["sender"], counts, first_only * n_words]
+        return pa.table(columns, names=["shard", "sender", "counts", "n_words"])
+
+
+def _requests(sender: int, hashes: np.ndarray, counts: np.ndarray, shard_bits: int) -> pa.Table:
+    """Deal sorted hashes to shards by their leading bits. They travel as differences, which are shorter."""
+    shards = (hashes >> np.uint64(64 - shard_bits)).astype(np.int64)
+    starts = np.flatnonzero(starts_run(shards))
+    return pa.table(
+        {
+            "shard": shards[starts],
+            "sender": np.full(len(starts), sender),
+            "hashes": [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(hashes, starts[1:])],
+            "counts": [_pack(part) for part in np.split(counts, starts[1:])],
+        }
+    )
+
+
+def _counts_in(answers: pa.Table) -> np.ndarray:
+    """The totals that one sender got, in the order of its hashes."""
+    return np.concatenate([_unpack(part) for part in answers.sort_by("shard")["counts"].to_pylist()])
 
 
 def _score_block(model: _Model, rows: pa.Table, answers: pa.Table) -> pa.Table:
     block = _Block.read(rows, 0)
     grams = block.grams(model.order)
     counts = np.empty(len(grams.hash))
-    counts[np.argsort(grams.hash)] = np.concatenate([*map(_unpack, answers.sort_by("shard")["counts"].to_pylist())])
+    counts[np.argsort(grams.hash)] = _counts_in(answers)
     automaton = _Automaton.build(grams, counts, model)
     starts = block.offsets[:-1]
     return pa.table(

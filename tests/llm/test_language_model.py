@@ -53,10 +53,10 @@ def test_formula_is_a_distribution_after_any_history():
         assert sum(model.probability((*history, word)) for word in [*model.words, "new"]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_scores_from_many_blocks_and_shards_equal_the_formula(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "most_partners"), [(1, 1000), (2, 1000), (4, 1000), (3, 3)])
+def test_scores_from_many_blocks_relays_and_shards_equal_the_formula(spark, monkeypatch, order, most_partners):
     monkeypatch.setattr(language_model, "_BLOCK_BYTES", 3000)
-    monkeypatch.setattr(language_model, "_GRAMS_PER_SHARD", 10_000)
+    monkeypatch.setattr(language_model, "_MOST_PARTNERS", most_partners)
     rng = random.Random(7)
     records = [*enumerate(" ".join(prose(rng, rng.randint(0, 300), 1 + n % 2)) for n in range(60)), *ODD_RECORDS]
     is_trained = [doc_id is not None and doc_id % 3 != 0 for doc_id, _ in records]
