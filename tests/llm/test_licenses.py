@@ -64,6 +64,7 @@ def test_each_notice_is_found_in_a_comment_and_taken_for_no_other(spark):
 
 
 def test_phrases_do_not_run_from_one_text_into_the_next(spark):
-    docs = documents(spark, [(1, "cc by, CC-BY and the mit"), (2, None), (3, "license écc by all rights"), (4, "reserved")])
+    texts = ["cc by, CC-BY and the mit", None, "license écc by all rights", "reserved"]
+    docs = documents(spark, list(enumerate(texts, start=1)))
     scanned = scan_licenses(docs.coalesce(1)).select("doc_id", "mentions.word", "labels")
     assert rows(scanned) == [(1, [0, 2], ["cc-by"]), (2, [], []), (3, [], []), (4, [], [])]

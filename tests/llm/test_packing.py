@@ -5,6 +5,7 @@ import zlib
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -74,7 +75,7 @@ def test_forgetting_words_changes_no_id(monkeypatch, sample_records):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
     encoder = tokens._Encoder(tokenizer_file(WORD_TOKENIZER_FILE).read_text("utf-8"))
     for _, text in sample_records[:20]:
-        assert encoder.encode(tokens.pa.array([text])).to_pylist() == [encoder._ids(text)]
+        assert encoder.encode(pa.array([text])).to_pylist() == [encoder._ids(text)]
 
 
 def test_exchanges_between_pools_save_sequences(spark):

@@ -30,7 +30,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
         luhn = sum(sum(divmod(int(digit) * (1 + at % 2), 10)) for at, digit in enumerate(reversed(digits)))
         if kind == "ip":
             return max(map(int, found.split("."))) <= 255
-        return {"email": True, "card": 12 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        return {"card": 12 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}.get(kind, True)
 
     searched = {kind: pattern for kind, pattern in PATTERNS.items() if kind != "email" or "@" in text}
     found = [(kind, match) for kind, pattern in searched.items() for match in re.finditer(pattern, text)]
