@@ -88,6 +88,6 @@ def _block_starts(lines: DataFrame) -> DataFrame:
         _carry_quotes(blocks, _so_far(in_file))
         .withColumn("case", F.lag(F.col("inside")[0].cast("int"), 1, 0).over(in_file))
         .withColumn("n_earlier", F.sum(n_ended).over(in_file) - n_ended)
-        .withColumn("runs_away", open_at_end | (open_for_bytes > _LONGEST_RECORD_BYTES))
-        .select("file", "block", "n_earlier", F.when(F.col("runs_away"), unclosed).otherwise(F.col("case")).alias("case"))
+        .withColumn("runaway", open_at_end | (open_for_bytes > _LONGEST_RECORD_BYTES))
+        .select("file", "block", "n_earlier", F.when(F.col("runaway"), unclosed).otherwise(F.col("case")).alias("case"))
     )
