@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, StructType
 
 from campanel.operators.joins import broadcast_if_small
 from campanel.session import overriding, prepare
+from campanel.sources.folders import Folder
 from campanel.sources.schemas import SCHEMAS, SourceSchema
 from campanel.sources.scratch import summary_frame
 from campanel.sources.stored_table import StoredTable
@@ -72,14 +73,18 @@ class Feed:
             stored.add(column, DataType.fromDDL(data_type), metadata=default)
         reader = self.spark.readStream.schema(stored).option("maxFilesPerTrigger", self.files_per_batch)
         # By default Spark skips subfolders, and files that are over a week older than the newest one it has seen.
-        files = reader.option("maxFileAge", "36500d").parquet(self.inbox, recursiveFileLookup=True)
+        files = reader.option("maxFileAge", "36500d").parquet(self.inbox, recursiveFileLookup=self._is_unpartitioned())
         return schema.conform(files.withColumns(checks), self.inbox, self.aliases)
 
+    def _is_unpartitioned(self) -> bool:
+        """Subfolders such as `ref_year=2015` supply a column, which a recursive search for files would lose."""
+        return not Folder(self.spark, self.inbox).has_match("*=*")
+
     def _delivered_columns(self, schema: SourceSchema) -> dict[str, tuple[str, str]]:
         """Each declared column's name and type in the inbox, or as declared if no file shows them yet."""
         declared = {name: (name, data_type) for name, data_type in schema.types.items()}
         try:
-            present = self.spark.read.parquet(self.inbox, recursiveFileLookup=True)
+            present = self.spark.read.parquet(self.inbox, recursiveFileLookup=self._is_unpartitioned())
         except AnalysisException:
             renamed = {name: header for header, name in (self.aliases or {}).items()}
             return {name: (renamed.get(name, name), data_type) for name, data_type in schema.types.items()}

@@ -113,7 +113,7 @@ def test_register_matches_equal_comparing_all_pairs(spark, data_dir):
         "approx_distinct_courses",
         "approx_measure_quantiles",
         "imputation_holdout_error",
-        "outcomes_snapshot_ingest",
+        "panel_release_diff",
         "provider_peer_clusters",
         "register_name_match",
     ],

@@ -42,8 +42,9 @@ def test_published_csv_gives_back_every_character(spark, tmp_path):
     assert rows(publish_csv(Folder(spark, tmp_path), {"out": table})["out"]) == rows(table)
 
 
-def test_snapshot_returns_the_outcomes_with_only_the_marks_nulled(spark, data_dir, tmp_path):
-    outcomes = Extracts(spark, data_dir)["regulator_outcomes"]
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_snapshot_returns_the_outcomes_with_only_the_marks_nulled(spark, request, folder, tmp_path):
+    outcomes = Extracts(spark, request.getfixturevalue(folder))["regulator_outcomes"]
     csv_files.write_csv(outcomes, f"{tmp_path}/snapshot")
     assert_same_rows(read_outcomes_snapshot(spark, f"{tmp_path}/snapshot"), outcomes.replace(list(NULL_MARKS), None))
 

@@ -137,3 +137,12 @@ def test_file_without_a_required_column_stops_a_running_job(awkward_dir, feed):
     pq.write_table(lines.drop_columns("eftsl"), f"{feed.inbox}/2.parquet")
     with pytest.raises(StreamingQueryException, match="lacks the required column eftsl"):
         feed.keep_current(totals, ["ref_year"]).awaitTermination()
+
+
+@pytest.mark.parametrize("subfolder", ["ref_year=2015", "late/may"])
+def test_files_in_subfolders_are_streamed(awkward_dir, feed, subfolder):
+    lines = pq.read_table(f"{awkward_dir}/student_load.parquet", filters=[("ref_year", "=", 2015)])
+    Path(feed.inbox, subfolder).mkdir(parents=True)
+    pq.write_table(lines.drop_columns(["ref_year"] * ("=" in subfolder)), f"{feed.inbox}/{subfolder}/1.parquet")
+    load.store_lines_once(feed).awaitTermination()
+    assert rows(feed.stored().read().groupBy("ref_year").count()) == [(2015, len(lines["line_id"].unique()))]
