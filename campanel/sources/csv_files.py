@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from campanel.functions.csv_fields import BYTE_ORDER_MARK, null_if_marked
-from campanel.functions.text import contains_any, strict_cast
+from campanel.functions.text import strict_cast
 from campanel.operators.joins import stack
 from campanel.sources.csv_records import data_records, ends_inside_quotes, is_blank
 from campanel.sources.schemas import SourceError, SourceSchema
@@ -63,11 +63,9 @@ def _file_layouts(spark: SparkSession, path: str, schema: SourceSchema, aliases:
     """
     line, spellings = F.col("value"), schema.spellings(aliases)
     in_first_block = F.col("_metadata.file_block_start") == 0
-    names_column = [
-        contains_any(F.lower(line), [name, *(header for header, meant in spellings.items() if meant == name)])
-        for name in schema.types
-        if name not in schema.optional
-    ]
+    required = [name for name in schema.types if name not in schema.optional]
+    headers = [[name, *(header for header, meant in spellings.items() if meant == name)] for name in required]
+    names_column = [line.rlike("(?iu)" + "|".join(map(re.escape, sorted(set(choices))))) for choices in headers]
     return (
         spark.read.text(path, lineSep="\n")
         .where(~is_blank(line))

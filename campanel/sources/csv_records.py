@@ -1,20 +1,37 @@
 """Finding the records of CSV files whose quoted fields hold line breaks, with many tasks per file.
 
 A quote opens a quoted field only at the start of a field; anywhere else it is an ordinary character. A record ends at
-LF or CRLF outside quotes. A task cannot know whether its block of a file begins inside quotes, so it follows both
-cases; a pass over the blocks' last lines then tells which was right.
+LF or CRLF outside quotes. A task cannot know whether its block of a file begins inside quotes, so a first pass follows
+both cases to the block's end, which settles how the next block begins. A second pass joins lines into records where
+they lie. Only the few records that cross a border are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import sys
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from campanel.operators.joins import lookup
+from campanel.sources.schemas import SourceError
+from campanel.sources.scratch import materialize
+
+# Ships this module's code with the tasks, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Only a quote that was left open makes a record longer than this.
 _LONGEST_RECORD_BYTES = 64 * 2**20
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _ENDS_INSIDE_QUOTES = rf'\A\x{{FEFF}}?+(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 
+# A file, and the byte in it at which a task starts reading.
+Block = tuple[str, int]
+
 
 def is_blank(line: Column) -> Column:
     return line.rlike(r"\A[\x00-\x20]*+\z")
@@ -26,68 +43,92 @@ def ends_inside_quotes(line: Column) -> Column:
 
 
 def data_records(spark: SparkSession, files: list[str]) -> DataFrame:
-    """Every `record` after each file's header, without its line ending. A quote that stays open fails the job."""
+    """Every `record` after each file's header, without its line ending. A quote left open raises `SourceError`."""
     line = F.col("value")
     lines = spark.read.text(files, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("number"),
-        F.array(ends_inside_quotes(line), ends_inside_quotes(F.concat(F.lit('"'), line))).alias("inside"),
+        F.col("_metadata.file_block_start").alias("start"),
+        ends_inside_quotes(line).alias("inside_from_outside"),
+        ends_inside_quotes(F.concat(F.lit('"'), line)).alias("inside_from_inside"),
+        is_blank(line).alias("blank"),
         line,
     )
-    in_block = _so_far(Window.partitionBy("file", "block").orderBy("number"))
-    lines = _carry_quotes(lines, in_block).withColumns(
-        {
-            "n_ended": F.array(*(F.count_if(~F.col("inside")[case]).over(in_block) for case in (0, 1))),
-            "is_data": (F.col("block") > 0) | (F.count_if(~is_blank(line)).over(in_block) > 1),
-        }
-    )
-    case = F.col("case")
-    record_number = F.col("n_earlier") + F.col("n_ended")[case] + F.col("inside")[case].cast("int")
-    rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "number", line)))["value"], "\n")
-    return (
-        lookup(lines.where("is_data"), _block_starts(lines), ["file", "block"])
-        .groupBy("file", record_number)
-        .agg(F.regexp_replace(rejoined, r"\r\z", "").alias("record"))
-        .where(~is_blank(F.col("record")))
-    )
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _carry_quotes(stretches: DataFrame, so_far: WindowSpec) -> DataFrame:
-    """Make `inside` hold for everything from the window's start, where it held for one stretch of text.
-
-    `inside` says whether the text ends inside quotes, if it begins outside them (case 0) and inside them (case 1). A
-    stretch keeps the state, flips it, or settles it either way, so only the flips after the last settling count.
-    """
-    from_outside, from_inside = F.col("inside")[0], F.col("inside")[1]
-    settles = F.when(from_outside == from_inside, from_outside.cast("int") - F.col("n_flips"))
-    inside = F.array(*((F.col("n_flips") + F.coalesce("settled", F.lit(case))) % 2 == 1 for case in (0, 1)))
-    return (
-        stretches.withColumn("n_flips", F.count_if(from_outside & ~from_inside).over(so_far))
-        .withColumn("settled", F.last(settles, ignorenulls=True).over(so_far))
-        .withColumn("inside", inside)
-    )
-
-
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block, the `case` that holds at its start and the number of records that ended earlier in the file."""
-    in_file = Window.partitionBy("file").orderBy("block")
-    blocks = lines.groupBy("file", "block").agg(
-        F.array(*(F.max_by(F.col("inside")[case], "number") for case in (0, 1))).alias("inside"),
-        F.array(*(F.max(F.col("n_ended")[case]) for case in (0, 1))).alias("n_ended"),
-    )
-    n_ended = F.col("n_ended")[F.col("case")]
-    open_at_end = F.max_by(F.col("inside")[0], "block").over(Window.partitionBy("file"))
-    open_for_bytes = F.col("block") - F.min("block").over(Window.partitionBy("file", "n_earlier"))
-    unclosed = F.raise_error(F.concat(F.lit("a quoted field is not closed in "), "file"))
-    return (
-        _carry_quotes(blocks, _so_far(in_file))
-        .withColumn("case", F.lag(F.col("inside")[0].cast("int"), 1, 0).over(in_file))
-        .withColumn("n_earlier", F.sum(n_ended).over(in_file) - n_ended)
-        .withColumn("runaway", open_at_end | (open_for_bytes > _LONGEST_RECORD_BYTES))
-        .select("file", "block", "n_earlier", F.when(F.col("runaway"), unclosed).otherwise(F.col("case")).alias("case"))
-    )
+    ends = lines.drop("value").mapInArrow(_block_ends, "file string, start long, cases array<array<long>>")
+    starts = spark.sparkContext.broadcast(_block_starts(ends.collect()))
+    ddl = "file string, start long, part long, number long, is_whole boolean, record string"
+    parts = materialize(lines.mapInArrow(lambda batches: _join_lines(batches, dict(starts.value)), ddl))
+
+    rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("start", "part", "record")))["record"], "\n")
+    crossing = parts.where("NOT is_whole").groupBy("file", "number").agg(rejoined.alias("record"))
+    records = parts.where("is_whole").select("record").union(crossing.select("record"))
+    record = F.col("record")
+    without_ending = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return records.where(~is_blank(record)).select(without_ending.alias("record"))
+
+
+def _block_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block, if it begins outside and inside quotes: whether it ends inside, and how many records end in it."""
+    cases = defaultdict(lambda: [[0, 0], [1, 0]])
+    for block, lines in _by_block(batches):
+        for case in cases[block]:
+            inside = _inside_after(lines, case[0])
+            case[:] = int(inside[-1]), case[1] + int(np.sum(~inside))
+    for (file, start), both in cases.items():
+        yield pa.record_batch({"file": [file], "start": [start], "cases": [both]})
+
+
+def _block_starts(ends: list[Row]) -> dict[Block, tuple[int, int]]:
+    """Per block, whether it begins inside quotes and how many records ended earlier in its file."""
+    starts = {}
+    for file, blocks in groupby(sorted(ends), key=lambda block: block.file):
+        inside, n_ended, open_since = 0, 0, None
+        for _, start, cases in blocks:
+            starts[file, start] = inside, n_ended
+            open_since = start if open_since is None else open_since
+            if inside and start - open_since > _LONGEST_RECORD_BYTES:
+                break
+            inside, n_more = cases[inside]
+            n_ended, open_since = n_ended + n_more, None if n_more else open_since
+        if inside:
+            raise SourceError(f"a quoted field is not closed in {file}")
+    return starts
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch], states: dict[Block, tuple[int, int]]) -> Iterator[pa.RecordBatch]:
+    """Records and their `number` in the file. One that crosses the border of a block or batch comes in parts."""
+    past_header = set()
+    for part, ((file, start), lines) in enumerate(_by_block(batches)):
+        began_inside, n_ended = states[file, start]
+        inside = _inside_after(lines, began_inside)
+        states[file, start] = int(inside[-1]), n_ended + int(np.sum(~inside))
+
+        offsets = np.concatenate([[0], np.flatnonzero(~inside[:-1]) + 1, [len(lines)]])
+        records = pc.binary_join(pa.ListArray.from_arrays(offsets, lines["value"]), "\n")
+        is_whole = np.ones(len(records), bool)
+        is_whole[0] = not began_inside
+        is_whole[-1] &= ~inside[-1]
+        first_data_line = 0
+        if start == 0 and file not in past_header and (header := pc.index(lines["blank"], False).as_py()) >= 0:
+            past_header.add(file)
+            first_data_line = header + 1
+
+        where = lines.select(["file", "start"]).take(offsets[:-1]).columns
+        columns = [*where, np.full(len(records), part), n_ended + np.arange(len(records)), is_whole, records]
+        joined = pa.record_batch(columns, names=["file", "start", "part", "number", "is_whole", "record"])
+        yield joined.filter(offsets[:-1] >= first_data_line)
+
+
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, pa.RecordBatch]]:
+    for batch in filter(len, batches):
+        files, starts = batch["file"].dictionary_encode().indices.to_numpy(), batch["start"].to_numpy()
+        borders = np.flatnonzero(np.diff(files) | np.diff(starts)) + 1
+        for first, stop in pairwise([0, *borders, len(batch)]):
+            yield (batch["file"][first].as_py(), int(starts[first])), batch[first:stop]
+
+
+def _inside_after(lines: pa.RecordBatch, began_inside: int) -> np.ndarray:
+    """Whether each line ends inside quotes. A line keeps that state, flips it, or settles it whatever it was."""
+    from_outside, from_inside = np.array(lines["inside_from_outside"]), np.array(lines["inside_from_inside"])
+    n_flips = np.cumsum(from_outside & ~from_inside)
+    last_settled = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(lines)), -1))
+    return (n_flips + np.where(last_settled < 0, began_inside, (from_outside - n_flips)[last_settled])) % 2 == 1

@@ -64,8 +64,7 @@ def test_csv_files_of_different_layouts_are_read_by_name(spark, tmp_path):
 @pytest.mark.parametrize("note", ['"a,b"', '"a\nb"'])
 def test_csv_file_is_read_by_many_tasks_even_if_fields_span_lines(spark, tmp_path, note):
     path = write_files(tmp_path, {"large.csv": "id,note\n" + "".join(f"{i},{note}\n" for i in range(2000))})
-    settings = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with overriding(spark, settings):
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         table = read_csv(spark, path, NOTES)
         assert largest_task_share(table) < 0.3
         assert rows(table) == [(i, note.strip('"')) for i in range(2000)]
@@ -78,9 +77,11 @@ def test_stray_quotes_and_mixed_line_endings_are_read_alike_in_any_file(spark, t
     rng = random.Random(3)
     chosen = rng.choices(list(fields), k=150)
     records = "".join(f"{i},{field}" + rng.choice(["\n", "\r\n", "\n \n"]) for i, field in enumerate(chosen))
-    path = write_files(tmp_path, {"notes.csv": f"\nid,note\n{records}"})
-    with overriding(spark, {"spark.sql.files.maxPartitionBytes": block_size}):
-        assert rows(read_csv(spark, path, NOTES)) == [(i, fields[field]) for i, field in enumerate(chosen)]
+    path = write_files(tmp_path, dict.fromkeys(["a.csv", "b.csv"], f"\nid,note\n{records}"))
+    settings = {"spark.sql.files.maxPartitionBytes": block_size, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with overriding(spark, settings | {"spark.sql.files.maxPartitionNum": "1"}):
+        found = rows(read_csv(spark, path, NOTES))
+    assert found[::2] == found[1::2] == [(i, fields[field]) for i, field in enumerate(chosen)]
 
 
 @pytest.mark.parametrize("last_line", ["9,plain", '9,"quoted"'])
@@ -88,8 +89,8 @@ def test_quote_left_open_is_reported_instead_of_swallowing_the_file(spark, tmp_p
     monkeypatch.setattr(csv_records, "_LONGEST_RECORD_BYTES", 2000 if "quoted" in last_line else 10**6)
     path = write_files(tmp_path, {"open.csv": 'id,note\n1,"open\n' + "2,plain\n" * 1000 + last_line})
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-        with pytest.raises(Exception, match=r"not closed in .*open\.csv"):
-            read_csv(spark, path, NOTES).collect()
+        with pytest.raises(SourceError, match=r"not closed in .*open\.csv"):
+            read_csv(spark, path, NOTES)
 
 
 def test_looking_for_headers_sorts_no_data_lines(spark, tmp_path, capsys):
