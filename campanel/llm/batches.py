@@ -53,7 +53,10 @@ class Words(NamedTuple):
 def text_blocks(batches: Iterable[pa.RecordBatch], n_bytes: int = _BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into blocks of about `n_bytes` of `text`, which bounds a task's working memory."""
     for batch in batches:
-        yield from (batch[rows] for rows in block_slices(batch["text"], n_bytes))
+        for rows in block_slices(batch["text"], n_bytes):
+            yield batch[rows]
+            # Arrow keeps freed memory for itself, where neither NumPy nor the worker's next task can use it.
+            pa.default_memory_pool().release_unused()
 
 
 def block_slices(texts: pa.Array, n_bytes: int = _BLOCK_BYTES) -> list[slice]:
