@@ -1,9 +1,12 @@
 """The batch jobs: what they write, and that order, repetition and stops do not change it."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 
+import duckdb
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,6 +207,35 @@ def test_corrected_release_lists_the_figures_that_moved(spark, tmp_path):
     ]
 
 
+def test_release_changes_equal_those_between_two_panels_built_in_sql(spark, awkward_dir, tmp_path):
+    shutil.copytree(awkward_dir, tmp_path, dirs_exist_ok=True)
+    pq.write_table(run_sql("staff_revisions_upsert", awkward_dir), tmp_path / "academic_staff.parquet")
+    with duckdb.connect() as connection:
+        connection.register("records", run_sql("delivered_records", awkward_dir))
+        connection.register("merged", run_sql("load_resubmission_merge", awkward_dir))
+        connection.sql(f"""
+            WITH restated AS (SELECT code_year, source_file_id AS file_id FROM merged WHERE file_id IS NOT NULL)
+            FROM '{awkward_dir}/student_load.parquet' ANTI JOIN restated USING (code_year)
+            UNION ALL BY NAME FROM records SEMI JOIN restated USING (code_year, file_id) WHERE reason IS NULL
+        """).write_parquet(f"{tmp_path}/student_load.parquet")
+
+    def figures(folder: str) -> dict:
+        found = {}
+        for key, group in run_sql("panel_raw", folder).to_pandas().groupby("code_year"):
+            found[key, "n_rows"] = len(group)
+            for name in group.dropna(axis=1, how="all"):
+                values = group[name].dropna()
+                found[key, name] = ",".join(sorted(set(values))) if values.dtype == object else values.mean()
+        return found
+
+    old, new = figures(awkward_dir), figures(str(tmp_path))
+    expected = {cell for cell in old | new if old.get(cell) != pytest.approx(new.get(cell), abs=1e-9)}
+    changes = {(row.code_year, row.column_name): row for row in panel_release_diff(spark, awkward_dir).collect()}
+    assert len(expected) > 100 and set(changes) == expected
+    for cell, (*_, old_number, new_number, old_text, new_text) in changes.items():
+        assert (old_text or old_number, new_text or new_number) == pytest.approx((old.get(cell), new.get(cell)))
+
+
 def test_releases_are_compared_over_repeated_null_and_absent_keys(spark, tmp_path):
     infinite = float("inf")
     old = [(None, 1.0, "b"), (None, 3.0, "É"), ("close", 1e6, ""), ("gone", None, None), ("huge", infinite, "")]
