@@ -8,6 +8,8 @@ Python only splits texts into words and puts the words' ids back in order.
 import base64
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
+from math import inf
 from pathlib import Path
 
 import numpy as np
@@ -120,12 +122,24 @@ class BytePairCodec:
         """From two symbols to their rule: the merged symbol and then the pair, so that rules sort by rank."""
         buckets = [{} for _ in range(_RANK_MAP_BUCKETS)]
         for piece in self.pieces:
-            for cut in range(1, len(piece)):
-                if piece[:cut] in self._ranks and piece[cut:] in self._ranks:
-                    pair = self._symbol(piece[:cut]) + self._symbol(piece[cut:])
-                    buckets[zlib.crc32(pair.encode()) % _RANK_MAP_BUCKETS][pair] = self._symbol(piece) + pair
+            if len(halves := self._last_merge(piece)) == 2:
+                pair = "".join(map(self._symbol, halves))
+                buckets[zlib.crc32(pair.encode()) % _RANK_MAP_BUCKETS][pair] = self._symbol(piece) + pair
         return literal(buckets, "array<map<string,string>>")
 
+    def _last_merge(self, piece: bytes) -> list[bytes]:
+        """The two pieces that training joined into this one, which a rank file does not record.
+
+        No other pair that spells the piece can ever stand side by side, so the rank map needs only this one.
+        """
+        parts = [bytes([byte]) for byte in piece]
+        while len(parts) > 2:
+            rank, at = min((self._ranks.get(a + b, inf), at) for at, (a, b) in enumerate(pairwise(parts)))
+            if rank == inf:
+                break
+            parts[at : at + 2] = [self.pieces[rank]]
+        return parts
+
 
 def _as_text(data: Column) -> Column:
     return data.cast("string")
