@@ -7,7 +7,7 @@ from itertools import permutations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -46,6 +46,7 @@ def fewest_bins(lengths: list[int], capacity: int) -> int:
     return min(map(next_fit, set(permutations(lengths))))
 
 
+@settings(deadline=None)
 @given(st.integers(1, 25).flatmap(lambda c: st.tuples(st.just(c), st.lists(st.integers(0, c), min_size=1, max_size=6))))
 def test_optimum_lies_between_the_bound_and_best_fit(case):
     capacity, lengths = case

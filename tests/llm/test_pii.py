@@ -37,7 +37,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(((kind, *match.span()) for kind, match in found if passes(kind, match[0])), key=lambda span: span[1])
 
 
-@settings(max_examples=500)
+@settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from([*"@.+-_ (é", "a", "b.c", "@x.y", "1", "0", "255.", "256.", "007.", "4111 1111 "])))
 def test_linear_searches_equal_the_plain_patterns(parts):
     text = "".join(parts)

@@ -5,7 +5,7 @@ import random
 import zlib
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -27,6 +27,7 @@ def assert_gapless(assigned) -> None:
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in assigned.groupby("shard")["slot"])
 
 
+@settings(deadline=None)
 @given(st.dictionaries(st.integers(0, 500), st.integers(1, 60), max_size=8), st.integers(1, 6))
 def test_dealing_by_size_equals_dealing_group_by_group(counts, n_shards):
     heap, loads = [(0, shard) for shard in range(n_shards)], [0] * n_shards

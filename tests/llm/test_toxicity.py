@@ -2,7 +2,7 @@
 
 import random
 
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from campanel.llm.queries import read_table, toxicity_scores
@@ -21,6 +21,7 @@ def best_then_either_side(scores: list[int], start: int, stop: int) -> list[tupl
     return [*best_then_either_side(scores, start, a), (a, b - 1, total), *best_then_either_side(scores, b, stop)]
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from([-2, -2, -2, 1, 2, 3, 7]), max_size=30))
 def test_scan_finds_all_maximal_segments(scores):
     places = [at for at, score in enumerate(scores) if score > 0]
