@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campanel.llm.batches import Words, expand_words, offsets_of, text_blocks
+from campanel.llm.batches import Words, as_bytes, expand_words, offsets_of, text_blocks
 from campanel.llm.frames import id_type, let, literal, whole_text
 from campanel.sources.scratch import materialize
 
@@ -153,10 +153,29 @@ def _windows(data: Column, size: int, step: int) -> Column:
 
 
 def _split(texts: pa.Array, pattern: str) -> Words:
+    """The pattern's matches in each text. It has to read each distinct stretch of the texts only once."""
+    stretches, offsets = _stretches(texts, cut_at_spaces=pattern == SPLIT_PATTERN)
     find_words = regex.compile(pattern).findall
-    per_text = [pa.array(find_words(text), pa.binary()) for text in texts.to_pylist()]
-    words = pa.concat_arrays(per_text).dictionary_encode()
-    return Words(words.indices.to_numpy(), offsets_of([len(found) for found in per_text]), words.dictionary)
+    found, counts = [], []
+    for stretch in stretches.dictionary.to_numpy(zero_copy_only=False):
+        found += find_words(stretch)
+        counts.append(len(found))
+    words = pa.array(found, pa.binary()).dictionary_encode()
+    per_text = expand_words(stretches.indices, offsets, pa.ListArray.from_arrays([0, *counts], words.indices))
+    return Words(per_text.values.to_numpy(), per_text.offsets.to_numpy().astype(np.int64), words.dictionary)
+
+
+def _stretches(texts: pa.Array, cut_at_spaces: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut texts between a visible ASCII character and a space, which no match of `SPLIT_PATTERN` reaches across."""
+    contents = as_bytes(texts)
+    data, text_ends = np.frombuffer(b"".join(contents), np.uint8), offsets_of([len(text) for text in contents])
+    is_cut = np.zeros(len(data) + 1, bool)
+    if cut_at_spaces:
+        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+    is_cut[text_ends] = True
+    cuts = np.flatnonzero(is_cut)
+    stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return stretches.dictionary_encode(), np.searchsorted(cuts, text_ends)
 
 
 def _frequent_words(texts: DataFrame, pattern: str, most: int) -> DataFrame:

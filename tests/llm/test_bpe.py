@@ -2,10 +2,16 @@
 
 import random
 from hashlib import sha256
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from campanel.llm import bpe
 from campanel.llm.bpe import SPLIT_PATTERN, BytePairCodec
 from campanel.llm.queries import BYTE_RANKS_FILE, bpe_round_trip, tokenizer_file
 from tests.llm.corpus import ODD_RECORDS, documents, in_order
@@ -38,6 +44,14 @@ def test_overlapping_pairs_merge_from_the_left_whatever_is_shared(spark, n_share
     assert rows(TOY.encode(documents(spark, records), n_shared_words)) == expected
 
 
+@settings(deadline=None)
+@given(st.lists(st.text(" \n\t\xa0a's1.é"), min_size=1))
+def test_reading_each_stretch_once_finds_the_same_words(texts):
+    words = bpe._split(pa.array(texts), SPLIT_PATTERN)
+    found = [word.decode() for word in words.vocabulary.take(words.codes).to_pylist()]
+    assert [found[a:b] for a, b in pairwise(words.offsets)] == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
 def test_decoding_keeps_partial_characters_and_marks_unknown_ids(spark):
     ids = frame_of(spark, "n int, ids array<int>", (0, [0xC3, 257]), (1, [97, 999, -1, None]), (2, []), (3, None))
     decoded = [(0, b"\xc3ab"), (1, "a���".encode()), (2, b""), (3, None)]
