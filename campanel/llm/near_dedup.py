@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campanel.llm.batches import offsets_of, owners, split_words, starts_run, text_blocks
+from campanel.llm.batches import as_bytes, block_slices, offsets_of, owners, split_words, starts_run, text_blocks
 from campanel.llm.chosen_path import candidate_links, first_reachable, minhash_sketches
 from campanel.llm.frames import id_type, shielded, whole_text
 from campanel.operators.components import connected_components
@@ -29,6 +29,8 @@ _DOCUMENT = ["doc_id", "text_hash"]
 _SHINGLES_PER_CHUNK = 500_000
 _BRIDGES_PER_CHUNK = 1 / 16
 _COLUMNS_PER_PRODUCT = 2048
+# The bits of a member's kind. Two members that share one need no comparing: they are linked already, or cannot be.
+_IN_CROWD, _DISTANT, _N_KINDS = 1, 2, 4
 
 
 class Similarity(NamedTuple):
@@ -45,6 +47,10 @@ class Similarity(NamedTuple):
     leaf_size: int = 256
     chunk_size: int = 1024
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10_000)
+
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, the smallest id of its class as `component_id`, and `kept` if that is its own.
@@ -115,7 +121,8 @@ def _confirm(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component` of each `set_id` by exact similarity. Sets that are linked with nothing may be left out.
 
     Nearly every cluster fits one chunk. A larger one is cut into chunks that all hold a few of its sets as bridges,
-    which joins a crowd of copies in linear time. What is left outside that crowd is then compared with everything.
+    which joins a crowd of copies in linear time. What is left outside that crowd is then compared with every set
+    that it could still be linked to.
     """
     members = lookup(members, _chunk_counts(members, similarity, n_chunks=F.lit(True)), ["cluster"], "inner")
     is_bridge = _chunk(F.col("n_chunks") / _BRIDGES_PER_CHUNK) == 0
@@ -128,14 +135,57 @@ def _confirm(members: DataFrame, similarity: Similarity) -> DataFrame:
     crowds = cut.groupBy("cluster", "b").count().groupBy("cluster").agg(F.max(F.struct("count", "b"))["b"].alias("b"))
     in_crowd = lookup(cut, crowds, ["cluster", "b"], "semi").selectExpr("a AS set_id", "true AS leads").distinct()
     large = materialize(lookup(members.where("n_chunks > 1"), in_crowd, ["set_id"]).fillna({"leads": False}))
-    counts = _chunk_counts(large, similarity, n_outside=~F.col("leads"), n_inside=F.col("leads"))
-    own = F.when(F.col("leads"), F.col("n_outside") + _chunk(F.col("n_inside"))).otherwise(_chunk(F.col("n_outside")))
-    others = _numbers_below(F.col("n_outside") + F.when(F.col("leads"), 0).otherwise(F.col("n_inside")))
-    tiles = F.transform(others, lambda other: F.xxhash64(F.least(own, other), F.greatest(own, other)))
-    rest = _compare_tiles(lookup(large, counts, ["cluster"], "inner").where("n_outside > 0"), tiles, similarity)
+    rest = _compare_kinds(_with_kinds(large, similarity), similarity)
     return whole.union(connected_components(cut.union(rest))).toDF("set_id", "component")
 
 
+def _with_kinds(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each member's `kind`, and leave out those that share too few shingles for any link.
+
+    A shingle that no other set has adds to no overlap. A set is distant if it has so many of those that it would miss
+    the threshold even with a set of its own size that held all the rest; two distant sets are never linked. This
+    parts texts that fill in one template without comparing them. Where few sets lie outside the crowd, comparing them
+    is cheaper than counting shingles.
+    """
+    p, q = similarity.exact_threshold.as_integer_ratio()
+    scattered = _chunk_counts(members, similarity, n_outside=~F.col("leads")).where("n_outside > 1")
+    unshared = (
+        lookup(members, scattered, ["cluster"], "semi")
+        .select("set_id", "size", "full")
+        .mapInArrow(_list_shingles, "set_id long, shingle long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n_sets"), F.min("set_id").alias("set_id"))
+        .where("n_sets = 1")
+        .groupBy("set_id")
+        .agg(F.count("*").alias("n_unshared"))
+    )
+    size = F.col("size")
+    n_shared = size - F.coalesce("n_unshared", F.lit(0))
+    is_distant = n_shared * (p + q) < 2 * p * size
+    return (
+        members.join(broadcast_if_small(unshared), "set_id", "left")
+        .where(n_shared * q >= p * size)
+        .withColumn("kind", _IN_CROWD * F.col("leads").cast("int") + _DISTANT * is_distant.cast("int"))
+    )
+
+
+def _compare_kinds(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Cut each kind of a cluster's members into chunks, and compare those chunks whose kinds share no bit."""
+    kinds = {f"n_of_kind_{kind}": F.col("kind") == kind for kind in range(_N_KINDS)}
+    n_chunks = F.array(*kinds)
+
+    # The low bits of a chunk's number are its kind.
+    def is_partner(other: Column) -> Column:
+        exists = other / _N_KINDS < F.get(n_chunks, (other % _N_KINDS).cast("int"))
+        return exists & (other.bitwiseAND(F.col("kind")) == 0)
+
+    own = _N_KINDS * _chunk(F.get(n_chunks, "kind")) + F.col("kind")
+    partners = F.filter(_numbers_below(_N_KINDS * F.array_max(n_chunks)), is_partner)
+    tiles = F.transform(partners, lambda other: F.xxhash64(F.least(own, other), F.greatest(own, other)))
+    counted = lookup(members, _chunk_counts(members, similarity, **kinds), ["cluster"], "inner")
+    return _compare_tiles(counted, tiles, similarity)
+
+
 def _chunk_counts(members: DataFrame, similarity: Similarity, **parts: Column) -> DataFrame:
     """Per cluster and named part of its members, how many chunks it takes to hold them."""
     share = F.greatest(F.col("size") / _SHINGLES_PER_CHUNK, F.lit(1 / similarity.chunk_size))
@@ -153,7 +203,7 @@ def _numbers_below(n: Column | str) -> Column:
 
 def _compare_tiles(members: DataFrame, tiles: Column, similarity: Similarity) -> DataFrame:
     """Send each member to its `tiles`, and link it there to the first set that it reaches; those that lead go first."""
-    threshold = Fraction(similarity.threshold).limit_denominator(10_000)
+    threshold = similarity.exact_threshold
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("leads", "descending"), ("set_id", "ascending")])
@@ -222,3 +272,11 @@ def _full_sets(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterato
                 "full": [shingles[a:b].tobytes() for a, b in pairwise(offsets)],
             }
         )
+
+
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in (batch[rows] for rows in block_slices(batch["full"])):
+            set_ids = np.repeat(block["set_id"].to_numpy(), block["size"].to_numpy())
+            shingles = np.frombuffer(b"".join(as_bytes(block["full"])), np.int64)
+            yield pa.record_batch({"set_id": set_ids, "shingle": shingles})

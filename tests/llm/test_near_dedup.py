@@ -52,14 +52,20 @@ def test_crowds_chains_shared_passages_and_pairs_on_the_threshold(spark, similar
     assert rows(near_duplicate_classes(documents(spark, records), similarity)) == by_all_pairs(records)
 
 
-def test_crowd_of_near_copies_is_compared_in_linear_work(spark, monkeypatch):
-    tile_sizes, compare = [], near_dedup._compare_tiles
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[int]:
+    """Fills up with the number of full sets in each tile that is compared."""
+    sizes, compare = [], near_dedup._compare_tiles
 
     def counting(members, tiles, similarity):
-        tile_sizes.extend(row["count"] for row in members.select(F.explode(tiles)).groupBy("col").count().collect())
+        sizes.extend(row["count"] for row in members.select(F.explode(tiles)).groupBy("col").count().collect())
         return compare(members, tiles, similarity)
 
     monkeypatch.setattr(near_dedup, "_compare_tiles", counting)
+    return sizes
+
+
+def test_crowd_of_near_copies_is_compared_in_linear_work(spark, tile_sizes):
     rng = random.Random(9)
     base = prose(rng, 120)
     docs = documents(spark, [(n, " ".join(edited(rng, base, 1))) for n in range(3000)])
@@ -68,6 +74,22 @@ def test_crowd_of_near_copies_is_compared_in_linear_work(spark, monkeypatch):
     assert max(tile_sizes) < 200 and sum(tile_sizes) < 4500
 
 
+@pytest.mark.parametrize("with_blank", [False, True], ids=["all apart", "linked through the blank form"])
+def test_filled_in_forms_just_below_the_threshold_are_compared_in_linear_work(spark, tile_sizes, with_blank):
+    form = [f"w{at}" for at in range(104)]
+    records = [(n, " ".join([*form, *(f"d{n}w{at}" for at in range(17))])) for n in range(600)]
+    records += [(600, " ".join(form))] * with_blank
+    assert rows(near_duplicate_classes(documents(spark, records), Similarity(chunk_size=20))) == by_all_pairs(records)
+    assert sum(tile_sizes) < 3 * len(records)
+
+
+def test_filled_in_forms_exactly_on_the_threshold_stay_linked(spark):
+    form = [f"w{at}" for at in range(124)]
+    records = [(n, " ".join([*form, *(f"d{n}w{at}" for at in range(20 + (n > 1)))])) for n in range(300)]
+    classes = near_duplicate_classes(documents(spark, records), Similarity(chunk_size=10))
+    assert rows(classes.where("NOT kept").select("doc_id", "component_id")) == [(1, 0)]
+
+
 def test_dropping_keeps_the_smallest_id_and_all_wordless_texts(spark):
     text = " ".join(prose(random.Random(10), 80))
     records = [(None, text), (4, text.upper()), (2, f"{text} more"), (4, "same id, other text"), (5, None), (6, "")]
