@@ -26,6 +26,8 @@ from campanel.sources.scratch import materialize
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A stretch that `SPLIT_PATTERN` matches whole. Most are like this, and need not become Python strings.
+_ONE_WORD = r"\A ?\pL+\z"
 _LONGEST_SHARED_WORD_BYTES = 32
 # Spark searches a map from start to end, so the rank map is cut into many small ones, picked by hash.
 _RANK_MAP_BUCKETS = 2**14
@@ -82,7 +84,7 @@ class BytePairCodec:
         """The bytes that an array of ids stands for. An unknown or null id gives U+FFFD, and a null array null."""
         pieces = literal([base64.b64encode(piece).decode() for piece in self.pieces], "array<binary>")
         # Only strings can be joined, but casting to string and back leaves any bytes as they are.
-        parts = F.transform(ids, lambda token: F.get(pieces, token)).cast("array<string>")
+        parts = F.transform(ids, lambda token: F.get(pieces.cast("array<string>"), token))
         return F.array_join(parts, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
     def merge(self, word: Column) -> Column:
@@ -93,7 +95,9 @@ class BytePairCodec:
         one step per rank that it uses, and not one per byte. A full stop marks a word that has no pair left to merge.
         """
         width = self._digits + 1
-        byte_symbols = literal([self._symbol(bytes([byte])) for byte in range(256)], "array<string>")
+        # Spark has no cheap way to read a byte as a number, but the top 8 bits of its checksum tell all 256 apart.
+        by_checksum = sorted((bytes([byte]) for byte in range(256)), key=zlib.crc32)
+        byte_symbols = literal([self._symbol(byte) for byte in by_checksum], "array<string>")
         rank_map = self._rank_map()
 
         def rule_for(pair: Column) -> Column:
@@ -106,10 +110,12 @@ class BytePairCodec:
 
             return let(F.array_min(F.transform(_windows(symbols, 2 * width, width), rule_for)), apply)
 
-        start = F.transform(_windows(word, 1, 1), lambda b: F.get(byte_symbols, F.conv(F.hex(b), 16, 10).cast("int")))
+        def symbol_for(byte: Column) -> Column:
+            return F.get(byte_symbols, F.shiftright(F.crc32(byte), 24).cast("int"))
+
         return F.aggregate(
             F.array_repeat(F.lit(0), F.length(word) - 1),
-            F.array_join(start, "").cast("binary"),
+            F.array_join(F.transform(_windows(word, 1, 1), symbol_for), "").cast("binary"),
             lambda symbols, _: F.when(F.length(symbols) % width == 0, merge_lowest(symbols)).otherwise(symbols),
             lambda symbols: _windows(symbols, width, width).cast("array<string>").cast("array<int>"),
         )
@@ -154,14 +160,20 @@ def _windows(data: Column, size: int, step: int) -> Column:
 
 def _split(texts: pa.Array, pattern: str) -> Words:
     """The pattern's matches in each text. It has to read each distinct stretch of the texts only once."""
-    stretches, offsets = _stretches(texts, cut_at_spaces=pattern == SPLIT_PATTERN)
+    is_standard = pattern == SPLIT_PATTERN
+    stretches, offsets = _stretches(texts, cut_at_spaces=is_standard)
+    is_word = np.array(pc.match_substring_regex(stretches.dictionary, _ONE_WORD), bool) & is_standard
     find_words = regex.compile(pattern).findall
-    found, counts = [], []
-    for stretch in stretches.dictionary.to_numpy(zero_copy_only=False):
-        found += find_words(stretch)
-        counts.append(len(found))
-    words = pa.array(found, pa.binary()).dictionary_encode()
-    per_text = expand_words(stretches.indices, offsets, pa.ListArray.from_arrays([0, *counts], words.indices))
+    found, ends = [], [0]
+    for stretch in stretches.dictionary.filter(~is_word).to_numpy(zero_copy_only=False):
+        found += find_words(stretch, concurrent=False)
+        ends.append(len(found))
+
+    whole = stretches.dictionary.filter(is_word).cast(pa.binary())
+    words = pa.concat_arrays([whole, pa.array(found, pa.binary())]).dictionary_encode()
+    words_first = pa.ListArray.from_arrays(np.append(np.arange(len(whole)), len(whole) + np.array(ends)), words.indices)
+    places = np.where(is_word, np.cumsum(is_word), len(whole) + np.cumsum(~is_word)) - 1
+    per_text = expand_words(stretches.indices, offsets, words_first.take(places))
     return Words(per_text.values.to_numpy(), per_text.offsets.to_numpy().astype(np.int64), words.dictionary)
 
 
@@ -206,7 +218,10 @@ def _frequent_words(texts: DataFrame, pattern: str, most: int) -> DataFrame:
 
 def _block_row(doc_ids: pa.Array, words: Words, shared_words: pa.Array) -> pa.RecordBatch:
     """A block as one row, its words coded by their place among the shared words followed by its own `rare` ones."""
-    places = np.array(pc.index_in(words.vocabulary, shared_words).fill_null(-1))
+    # Searching this way round builds the hash table of the block's words, which is much the smaller one.
+    codes = pc.index_in(shared_words, words.vocabulary).fill_null(-1).to_numpy()
+    places = np.full(len(words.vocabulary), -1, np.int32)
+    places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
     is_rare = places < 0
     places[is_rare] = len(shared_words) + np.arange(is_rare.sum())
     lists = [doc_ids, places[words.codes], words.offsets, words.vocabulary.filter(is_rare)]
