@@ -1,5 +1,7 @@
 """Intermediate results on the cluster's shared storage, where they survive the loss of any executor."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterable, Sequence
 from math import ceil
@@ -58,5 +60,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="campanel-"))
+    own_folder = tempfile.mkdtemp(prefix="campanel-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()

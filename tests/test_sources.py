@@ -1,6 +1,9 @@
 """Reading extracts, CSV round trips and stored tables. All file contents are made up for the tests."""
 
+import os
 import random
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -164,6 +167,18 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert files and all(root.removeprefix("file:") in file for file in files)
 
 
+def test_local_application_leaves_no_scratch_folder_behind(tmp_path):
+    program = (
+        "from campanel import build_session; from campanel.sources.scratch import scratch_folder;"
+        "print(scratch_folder(build_session('local[1]')))"
+    )
+    # The installation's own defaults may name a checkpoint folder.
+    folders = {"SPARK_CONF_DIR": str(tmp_path), "TMPDIR": str(tmp_path)}
+    environment = {**os.environ, **folders, "PYTHONPATH": os.pathsep.join(sys.path)}
+    printed = subprocess.check_output([sys.executable, "-c", program], env=environment, text=True, timeout=300)
+    assert f"{tmp_path}/campanel-" in printed and not list(tmp_path.glob("campanel-*"))
+
+
 def test_rows_crowded_into_one_small_file_are_spread_once(spark):
     copies = materialize(spark.range(400_000, numPartitions=1).select(F.lit(1.5).alias("x")))
     spread = spread_evenly(copies, 400_000)
