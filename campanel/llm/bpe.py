@@ -15,19 +15,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campanel.llm.batches import Words, as_bytes, expand_words, offsets_of, text_blocks
+from campanel.llm.batches import Words, expand_words, text_blocks
+from campanel.llm.bpe_words import SPLIT_PATTERN, match_words
 from campanel.llm.frames import id_type, let, literal, whole_text
 from campanel.sources.scratch import materialize
 
-# The split pattern of the GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# A stretch that `SPLIT_PATTERN` matches whole. Most are like this, and need not become Python strings.
-_ONE_WORD = r"\A ?\pL+\z"
 _LONGEST_SHARED_WORD_BYTES = 32
 # Spark searches a map from start to end, so the rank map is cut into many small ones, picked by hash.
 _RANK_MAP_BUCKETS = 2**14
@@ -64,18 +59,19 @@ class BytePairCodec:
 
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in text_blocks(batches):
-                yield _block_row(block["doc_id"], _split(block["text"], pattern), shared.value[0])
+                yield _block_row(block["doc_id"], match_words(block["text"], pattern), shared.value[0])
 
         def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(len(batch)):
-                    doc_ids, codes, offsets, rare_ids = (column[row].values for column in batch.columns)
+                    doc_ids, offsets, rare_ids = (batch[name][row].values for name in ("doc_ids", "offsets", "rare"))
+                    codes = np.frombuffer(batch["codes"][row].as_py(), "<i4")
                     ids_by_code = pa.concat_arrays([shared.value[1], rare_ids.cast(shared.value[1].type)])
                     yield pa.record_batch({"doc_id": doc_ids, "ids": expand_words(codes, offsets, ids_by_code)})
 
         key = id_type(docs)
         return (
-            texts.mapInArrow(split, f"doc_ids array<{key}>, codes array<int>, offsets array<long>, rare array<binary>")
+            texts.mapInArrow(split, f"doc_ids array<{key}>, offsets array<long>, rare array<binary>, codes binary")
             .withColumn("rare", F.transform("rare", lambda word: self.merge(word)))
             .mapInArrow(assemble, f"doc_id {key}, ids array<int>")
         )
@@ -84,7 +80,7 @@ class BytePairCodec:
         """The bytes that an array of ids stands for. An unknown or null id gives U+FFFD, and a null array null."""
         pieces = literal([base64.b64encode(piece).decode() for piece in self.pieces], "array<binary>")
         # Only strings can be joined, but casting to string and back leaves any bytes as they are.
-        parts = F.transform(ids, lambda token: F.get(pieces.cast("array<string>"), token))
+        parts = F.transform(ids, lambda token: F.get(pieces, token)).cast("array<string>")
         return F.array_join(parts, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
     def merge(self, word: Column) -> Column:
@@ -158,44 +154,12 @@ def _windows(data: Column, size: int, step: int) -> Column:
     return F.transform(starts, lambda at: F.substring(data, at, size))
 
 
-def _split(texts: pa.Array, pattern: str) -> Words:
-    """The pattern's matches in each text. It has to read each distinct stretch of the texts only once."""
-    is_standard = pattern == SPLIT_PATTERN
-    stretches, offsets = _stretches(texts, cut_at_spaces=is_standard)
-    is_word = np.array(pc.match_substring_regex(stretches.dictionary, _ONE_WORD), bool) & is_standard
-    find_words = regex.compile(pattern).findall
-    found, ends = [], [0]
-    for stretch in stretches.dictionary.filter(~is_word).to_numpy(zero_copy_only=False):
-        found += find_words(stretch, concurrent=False)
-        ends.append(len(found))
-
-    whole = stretches.dictionary.filter(is_word).cast(pa.binary())
-    words = pa.concat_arrays([whole, pa.array(found, pa.binary())]).dictionary_encode()
-    words_first = pa.ListArray.from_arrays(np.append(np.arange(len(whole)), len(whole) + np.array(ends)), words.indices)
-    places = np.where(is_word, np.cumsum(is_word), len(whole) + np.cumsum(~is_word)) - 1
-    per_text = expand_words(stretches.indices, offsets, words_first.take(places))
-    return Words(per_text.values.to_numpy(), per_text.offsets.to_numpy().astype(np.int64), words.dictionary)
-
-
-def _stretches(texts: pa.Array, cut_at_spaces: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts between a visible ASCII character and a space, which no match of `SPLIT_PATTERN` reaches across."""
-    contents = as_bytes(texts)
-    data, text_ends = np.frombuffer(b"".join(contents), np.uint8), offsets_of([len(text) for text in contents])
-    is_cut = np.zeros(len(data) + 1, bool)
-    if cut_at_spaces:
-        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
-    is_cut[text_ends] = True
-    cuts = np.flatnonzero(is_cut)
-    stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return stretches.dictionary_encode(), np.searchsorted(cuts, text_ends)
-
-
 def _frequent_words(texts: DataFrame, pattern: str, most: int) -> DataFrame:
     """At most `most` of the short words that occur more than once, the more frequent first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            words = _split(block["text"], pattern)
+            words = match_words(block["text"], pattern)
             yield pa.record_batch({"word": words.vocabulary, "n": np.bincount(words.codes)})
 
     counts = materialize(
@@ -220,10 +184,11 @@ def _block_row(doc_ids: pa.Array, words: Words, shared_words: pa.Array) -> pa.Re
     """A block as one row, its words coded by their place among the shared words followed by its own `rare` ones."""
     # Searching this way round builds the hash table of the block's words, which is much the smaller one.
     codes = pc.index_in(shared_words, words.vocabulary).fill_null(-1).to_numpy()
-    places = np.full(len(words.vocabulary), -1, np.int32)
+    places = np.full(len(words.vocabulary), -1, "<i4")
     places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
     is_rare = places < 0
     places[is_rare] = len(shared_words) + np.arange(is_rare.sum())
-    lists = [doc_ids, places[words.codes], words.offsets, words.vocabulary.filter(is_rare)]
-    columns = [pa.ListArray.from_arrays([0, len(values)], values) for values in lists]
-    return pa.record_batch(columns, names=["doc_ids", "codes", "offsets", "rare"])
+    lists = {"doc_ids": doc_ids, "offsets": words.offsets, "rare": words.vocabulary.filter(is_rare)}
+    columns = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
+    # Spark only passes the codes on, and copies bytes in one go where it would convert an array element by element.
+    return pa.record_batch({**columns, "codes": [places[words.codes].tobytes()]})

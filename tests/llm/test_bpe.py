@@ -2,7 +2,7 @@
 
 import random
 from hashlib import sha256
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pyarrow as pa
 import pytest
@@ -11,13 +11,14 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from campanel.llm import bpe
-from campanel.llm.bpe import SPLIT_PATTERN, BytePairCodec
+from campanel.llm.bpe import BytePairCodec
+from campanel.llm.bpe_words import SPLIT_PATTERN, match_words
 from campanel.llm.queries import BYTE_RANKS_FILE, bpe_round_trip, tokenizer_file
 from tests.llm.corpus import ODD_RECORDS, documents, in_order
 from tests.support import frame_of, rows
 
 TOY = BytePairCodec([*(bytes([byte]) for byte in range(256)), b"aa", b"ab", b"aaa", b"aaaa", b"bb", b"abab", b" aa"])
+FRAGMENTS = [*" \n\t\x1c\xa0\u3000a'stmdlr1².é你🎓", "", "e", "re", "ve", "ll", "'s", "'re"]
 
 
 def library_encoder(codec: BytePairCodec):
@@ -44,12 +45,22 @@ def test_overlapping_pairs_merge_from_the_left_whatever_is_shared(spark, n_share
     assert rows(TOY.encode(documents(spark, records), n_shared_words)) == expected
 
 
-@settings(deadline=None)
-@given(st.lists(st.text(" \n\t\xa0a's1.é"), min_size=1))
-def test_reading_each_stretch_once_finds_the_same_words(texts):
-    words = bpe._split(pa.array(texts), SPLIT_PATTERN)
+def words_by_text(texts: list[str], pattern: str) -> list[list[str]]:
+    words = match_words(pa.array(texts), pattern)
     found = [word.decode() for word in words.vocabulary.take(words.codes).to_pylist()]
-    assert [found[a:b] for a, b in pairwise(words.offsets)] == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+    return [found[a:b] for a, b in pairwise(words.offsets)]
+
+
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\p{N}{1,3}|\P{N}+"])
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+def test_words_are_the_matches_of_the_pattern(pattern, texts):
+    assert words_by_text(texts, pattern) == [regex.findall(pattern, text) for text in texts]
+
+
+def test_no_word_reaches_into_the_next_text():
+    texts = [text for three in product(FRAGMENTS, repeat=3) for text in (three[0] + three[1], three[2], "".join(three))]
+    assert words_by_text(texts, SPLIT_PATTERN) == list(map(regex.compile(SPLIT_PATTERN).findall, texts))
 
 
 def test_decoding_keeps_partial_characters_and_marks_unknown_ids(spark):
