@@ -1,5 +1,6 @@
 """Token ids from a `tokenizers` vocabulary file, cut into pieces that fit a training sequence."""
 
+import string
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -43,7 +44,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | Path, end_id: int, max_l
 
 
 class _Encoder:
-    """A tokenizer that, if its vocabulary drops white space, tokenizes each distinct word only once."""
+    """A tokenizer that, if its vocabulary drops white space, tokenizes each distinct word only once.
+
+    If it also ignores case and parts punctuation from letters, then "Word," and "word" share that work too.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -51,14 +55,20 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         spaced = "a b\tc\nd\re\ff\vg  h"
-        self._by_word = self._ids(spaced) == [token for word in spaced.split() for token in self._ids(word)]
+        drops_space = self._ids(spaced) == [token for word in spaced.split() for token in self._ids(word)]
+        # An added token is matched before any splitting, and so may reach across words.
+        self._by_word = drops_space and all(t.special for t in self._tokenizer.get_added_tokens_decoder().values())
+        punctuated = " ".join(f"{string.ascii_letters}{mark} It{mark}s" for mark in string.punctuation)
+        self._by_plain_word = self._ids(punctuated) == self._ids(_plainly(pa.array([punctuated]))[0].as_py())
         self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_word:
             return pa.array([self._ids(text) for text in texts.to_pylist()], _IDS)
         words = split_at_white_space(texts.cast(pa.large_string()))
-        return expand_words(words.codes, words.offsets, self._recall(words.vocabulary))
+        parts = split_at_white_space(_plainly(words.vocabulary) if self._by_plain_word else words.vocabulary)
+        ids_by_word = expand_words(parts.codes, parts.offsets, self._recall(parts.vocabulary))
+        return expand_words(words.codes, words.offsets, ids_by_word)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -82,6 +92,15 @@ class _Encoder:
         return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
 
 
+def _plainly(words: pa.Array) -> pa.Array:
+    """Words in lower case and with a space between a letter and punctuation.
+
+    Only ASCII is touched, since a letter's case decides whether it composes with an accent that follows.
+    """
+    lowered = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
+    return pc.replace_substring_regex(lowered, "([A-Za-z])([[:punct:]])", r"\1 \2")
+
+
 def _cut(doc_ids: pa.Array, ids: pa.ListArray, end_id: int, max_length: int) -> pa.RecordBatch:
     offsets = ids.offsets.to_numpy().astype(np.int64)
     tokens = np.insert(ids.values.to_numpy(), offsets[1:], end_id).astype("<u4", copy=False)

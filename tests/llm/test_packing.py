@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from itertools import permutations
+from itertools import permutations, product
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +79,17 @@ def test_forgetting_words_changes_no_id(monkeypatch, sample_records):
         assert encoder.encode(pa.array([text])).to_pylist() == [encoder._ids(text)]
 
 
+@pytest.mark.parametrize("added_tokens", [[], ["j.s", "s J"]])
+def test_word_forms_that_share_work_keep_the_library_ids(added_tokens):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(WORD_TOKENIZER_FILE)))
+    tokenizer.add_tokens(added_tokens)
+    tokenizer.encode_special_tokens = True
+    fragments = [*"jJsS'.=1 İΣ", "\N{COMBINING CARON}", "\N{COMBINING LONG SOLIDUS OVERLAY}", "<|endoftext|>"]
+    texts = ["".join(parts) for parts in product(fragments, repeat=4)]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert tokens._Encoder(tokenizer.to_str()).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_exchanges_between_pools_save_sequences(spark):
     rng = random.Random(6)
     pieces = frame_of(spark, "length int", *((rng.randint(15, 60),) for _ in range(2000)))
