@@ -1,9 +1,11 @@
-"""Corpora on disk, for the queries."""
+"""Corpora on disk, for the queries, and a record of what they broadcast."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from campanel.operators import joins
 from tests.llm.corpus import ODD_RECORDS
 
 
@@ -30,3 +32,12 @@ def empty_corpus_dir(data_root, tmp_path_factory) -> str:
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(data_root / "sf0.001" / name).slice(0, 0), folder / name)
     return str(folder)
+
+
+@pytest.fixture
+def broadcast_sizes(monkeypatch) -> list[int]:
+    """Fills up with the rows of each table that is broadcast. Bitmaps are tiny, so they let wrong rows through."""
+    sizes, broadcast = [], F.broadcast
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", 8, raising=False)
+    monkeypatch.setattr(F, "broadcast", lambda table: sizes.append(table.count()) or broadcast(table))
+    return sizes

@@ -104,5 +104,12 @@ def test_rows_that_repeat_in_different_partitions_are_not_multiplied(spark):
     assert rows(near_duplicate_classes(documents(spark, records).repartition(4))) == by_all_pairs(records)
 
 
+def test_broadcasts_do_not_grow_with_the_number_of_near_copies(spark, broadcast_sizes):
+    records = [(n, " ".join(f"p{n // 2}w{at}" for at in range(40 + n % 2))) for n in range(400)]
+    records += [(n, f"alone {n}") for n in range(400, 500)]
+    assert rows(near_duplicate_classes(documents(spark, records))) == by_all_pairs(records)
+    assert max(broadcast_sizes) <= 8
+
+
 def test_higher_recall_takes_more_trees():
     assert trees_for(1.0, 0.999) == 1 < trees_for(0.75, 0.9) < trees_for(0.75, 0.999) < trees_for(0.75, 0.99999)

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from campanel.operators import edit_join
+from campanel.operators import components, edit_join
 from campanel.operators.calibration import calibrate
 from campanel.operators.clustering import k_means
 from campanel.operators.components import connected_components
@@ -74,6 +74,27 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert sorted(groups.agg(sorted)) == [list(range(300)), list(range(1000, 1400)), [2000, 2001, 2002]]
 
 
+def test_long_chain_takes_few_steps_and_leaves_no_joins_to_plan(spark, monkeypatch, capsys):
+    stored, store = [], components.materialize
+    monkeypatch.setattr(components, "materialize", lambda df: stored.append(df) or store(df))
+    labels = connected_components(spark.range(20_000).selectExpr("id AS a", "id + 1 AS b"))
+    labels.explain()
+    assert "Join" not in capsys.readouterr().out and len(stored) <= 4
+    assert rows(labels.groupBy("component").count().select("count")) == [(20_001,)]
+
+
+def test_components_that_span_many_blocks_are_whole(spark, monkeypatch, capsys):
+    monkeypatch.setattr(components, "_EDGES_PER_BLOCK", 100)
+    links = spark.range(600).selectExpr("concat('n', id) AS a", "concat('n', id + 3) AS b")
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        labels = connected_components(links)
+    labels.explain()
+    assert "Join" not in capsys.readouterr().out
+    groups = labels.toPandas().groupby("component").node.agg(sorted)
+    assert sorted(groups) == sorted(sorted(f"n{n}" for n in range(first, 603, 3)) for first in range(3))
+    assert all(component in nodes for component, nodes in groups.items())
+
+
 @pytest.mark.parametrize("crowd", [100, 1], ids=["one level", "searching crowded signatures again"])
 def test_near_pairs_equal_comparing_all_pairs(spark, monkeypatch, crowd):
     monkeypatch.setattr(edit_join, "_MOST_TEXTS_PER_SIGNATURE", crowd)
