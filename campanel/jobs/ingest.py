@@ -52,7 +52,8 @@ def ingest_extracts(extracts: Extracts, output: str) -> DataFrame:
 
     Nothing is written unless every extract has its required columns. Returns the stored tables' `control_totals`.
     """
-    tables = dict(zip(SOURCE_TABLES, extracts.require(*SOURCE_TABLES), strict=True))
+    read_once = Extracts(extracts.spark, extracts, keep_parsed=False)
+    tables = dict(zip(SOURCE_TABLES, read_once.require(*SOURCE_TABLES), strict=True))
     stored = publish_parquet(Folder(extracts.spark, output), tables)
     sources = {name: table for name, table in stored.items() if name not in RATE_SOURCES}
     sources["success_all"] = stored["success_overall"]
