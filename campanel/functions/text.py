Clean each CSV value once when casting it

Symptom: source_extracts_ingest spent half of its CPU time turning the student-load CSV into typed columns.
Evidence: strict_cast computed its input for a null test and again for the cast, which also grew the generated method to 9,235 bytes, past the 8,000 that the JVM compiles. That stage took 110 of 234 CPU seconds on 0.14 GB.
Fix: Cast first, and test for null only when the cast gives nothing. Values and error messages stay the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2596 -> 1799 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 6.32 GB, longest task 95 -> 45 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 12606 -> 8092 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 39.32 -> 38.09 GB, longest task 98 -> 44 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 2398 -> 1579 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 6.38 GB, longest task 90 -> 35 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -42,7 +42,8 @@ def whole_number(text: Column) -> Column:
 def strict_cast(text: Column, data_type: str, label: str) -> Column:
     """Cast text, failing the job with a message that names `label` if a value does not fit the type."""
     problem = F.concat(F.lit(f"{label} is not a valid {data_type}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(data_type), F.raise_error(problem)))
+    # The cast comes first, so that `text` is computed only once for a value that fits.
+    return F.coalesce(text.try_cast(data_type), F.when(text.isNotNull(), F.raise_error(problem)))
 
 
 def contains_any(text: Column, fragments: Iterable[str]) -> Column:

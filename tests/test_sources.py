@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -18,7 +19,7 @@ from campanel.sources import csv_files, csv_records
 from campanel.sources.csv_files import read_csv
 from campanel.sources.folders import Folder, VersionLog
 from campanel.sources.outputs import publish_csv
-from campanel.sources.schemas import SourceError, SourceSchema
+from campanel.sources.schemas import SCHEMAS, SourceError, SourceSchema
 from campanel.sources.scratch import materialize, spread_evenly
 from campanel.sources.stored_table import StoredTable
 from tests.support import assert_same_rows, frame_of, largest_task_share, rows
@@ -109,6 +110,20 @@ def test_whole_numbers_may_have_a_zero_fraction_but_no_other(spark, tmp_path):
         read_csv(spark, f"{tmp_path}/b.csv", NOTES).collect()
 
 
+def test_missing_numbers_are_null_and_repeated_records_stay(spark, tmp_path):
+    records = [f"{mark},x" for mark in (*NULL_MARKS, '""')] + ["7.0,", "7.0,"]
+    path = write_files(tmp_path, {"a.csv": "\n".join(["id,note", *records])})
+    assert rows(read_csv(spark, path, NOTES)) == [(7, None)] * 2 + [(None, "x")] * (len(NULL_MARKS) + 1)
+
+
+@pytest.mark.parametrize("source", SCHEMAS)
+def test_code_that_types_an_extract_is_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys, source):
+    write_files(tmp_path, {f"{source}.csv": ",".join(SCHEMAS[source].types)})
+    Extracts(spark, str(tmp_path), keep_parsed=False)[source].explain("codegen")
+    method_bytes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, method_bytes)) < 8000
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_csv_fields_may_span_lines_and_blocks(spark, tmp_path, ending):
     rng = random.Random(8)
