@@ -1,6 +1,7 @@
 """Helpers for comparing results."""
 
 import tomllib
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -46,6 +47,16 @@ def largest_task_share(df: DataFrame) -> float:
     return sizes.max() / sizes.sum()
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the session's tasks read from files while `action` runs."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both tables have the same columns and, in any order, the same rows. Null and NaN count as different."""
     actual, expected = _as_arrow(actual), _as_arrow(expected)

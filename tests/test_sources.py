@@ -1,10 +1,12 @@
 """Reading extracts, CSV round trips and stored tables. All file contents are made up for the tests."""
 
+import gzip
 import os
 import random
 import re
 import subprocess
 import sys
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -22,9 +24,10 @@ from campanel.sources.outputs import publish_csv
 from campanel.sources.schemas import SCHEMAS, SourceError, SourceSchema
 from campanel.sources.scratch import materialize, spread_evenly
 from campanel.sources.stored_table import StoredTable
-from tests.support import assert_same_rows, frame_of, largest_task_share, rows
+from tests.support import assert_same_rows, frame_of, largest_task_share, rows, rows_read
 
 NOTES = SourceSchema({"id": "int", "note": "string"})
+FREE_NOTES = replace(NOTES, has_free_text=True)
 
 
 def write_files(folder: Path, files: dict[str, str]) -> str:
@@ -97,6 +100,49 @@ def test_quote_left_open_is_reported_instead_of_swallowing_the_file(spark, tmp_p
             read_csv(spark, path, NOTES)
 
 
+def test_snapshot_is_scanned_once_for_headers_and_quotes_and_once_for_records(spark, tmp_path):
+    header = ",".join(SCHEMAS["regulator_outcomes"].types)
+    records = "".join(f'{i},,,,"one\ntwo",,,\n' for i in range(500))
+    path = write_files(tmp_path, {"header only.csv": header, "outcomes.csv": f"{header}\n{records}"})
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert rows_read(spark, lambda: read_outcomes_snapshot(spark, path)) == 2 * 1002
+
+
+@pytest.mark.parametrize(("n_spanning", "n_plain"), [(300, 5), (20, 600)])
+def test_free_text_is_read_whole_beside_files_of_other_layouts(spark, tmp_path, n_spanning, n_plain):
+    spanning = [(i % 7 or None, f'{i}\r\n\n"id", note' * (i % 3) or None) for i in range(n_spanning)]
+    quoted = "".join(f'{key or ""},"{(note or "").replace('"', '""')}"\r\n' for key, note in spanning)
+    files = {
+        "odd [name] 100%+.csv": "\n" * 9 + f"id,note\r\n{quoted}",
+        "plain.csv": "\ufeffNOTE,id\n" + 'a 5" disk,1.0\n \r \n' * n_plain,
+        "return.csv": 'id,extra,note\n2,,"a\rb"',
+        "blank.csv": " \n\n",
+        "empty.csv": "",
+    }
+    (tmp_path / "empty.csv.gz").write_bytes(gzip.compress(b""))
+    (tmp_path / "latin.csv.gz").write_bytes(gzip.compress(b'id,note,caf\xe9\n3,"x\ny",\n'))
+    expected = [*spanning, *[(1, 'a 5" disk')] * n_plain, (2, "a\rb"), (3, "x\ny")]
+    # Without a cost per file, where Spark cuts a file depends on the size of all that are read with it.
+    settings = {"spark.sql.files.openCostInBytes": "0", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with overriding(spark, settings):
+        for schema in (NOTES, FREE_NOTES):
+            found = read_csv(spark, write_files(tmp_path, files), schema)
+            assert rows(found) == rows(frame_of(spark, NOTES.ddl, *expected))
+
+
+@pytest.mark.parametrize(
+    ("content", "fault"),
+    [
+        ('id,note\n1,"open\n2,plain\n', r"not closed in .*a\.csv"),
+        ('title\nid,note\n1,"a\nb"\n', r"a\.csv lacks required columns: id, note"),
+        (" \n", "holds no CSV file with a header"),
+    ],
+)
+def test_faults_in_free_text_are_reported_at_once(spark, tmp_path, content, fault):
+    with pytest.raises(SourceError, match=fault):
+        read_csv(spark, write_files(tmp_path, {"a.csv": content}), FREE_NOTES)
+
+
 def test_looking_for_headers_sorts_no_data_lines(spark, tmp_path, capsys):
     csv_files._file_layouts(spark, write_files(tmp_path, {"a.csv": "id,note\n1,x\n"}), NOTES, None).explain()
     first_stage = capsys.readouterr().out.rpartition("Exchange")[2]
