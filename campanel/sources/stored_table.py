@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import log
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -123,9 +123,10 @@ class StoredTable:
         return lookup(changes, newest, [*state["keys"], "_version"], "semi", match_nulls=True)
 
     def _write_with_extent(self, rows: DataFrame, state: dict) -> tuple[str, dict]:
-        name, (key,) = self._write(rows), state["keys"]
+        extent, (key,) = Observation(), state["keys"]
         figures = (F.min(key).alias("lowest"), F.max(key).alias("highest"), F.count("*").alias("n_rows"))
-        return name, self._scan([name], _schema(state)).agg(*figures).first().asDict()
+        name = self._write(rows.observe(extent, *figures))
+        return name, extent.get
 
     def _scan(self, names: list[str], schema: StructType) -> DataFrame:
         if not names:

@@ -285,6 +285,26 @@ def test_small_changes_are_merged_with_each_other_and_leave_a_large_base_alone(s
     assert rows(table.read().where("id < 4")) == [(0, 0), (2, -3), (3, 3)]
 
 
+@pytest.mark.parametrize("ids", [[], [5], [7, None, -3, 7]])
+def test_append_records_its_range_of_keys_without_reading_the_rows_back(spark, tmp_path, ids):
+    table, appended = StoredTable(spark, str(tmp_path)), frame_of(spark, "id long", *zip(ids))
+    table.declare(appended.schema, ["id"])
+    assert rows_read(spark, lambda: table.append(appended)) == 0
+    keys = [key for key in ids if key is not None]
+    extents = [{"lowest": min(keys), "highest": max(keys), "n_rows": len(ids)}] if ids else []
+    assert list(VersionLog(Folder(spark, tmp_path)).newest()["extents"].values()) == extents
+    assert rows(table.read()) == rows(appended)
+
+
+def test_merged_folders_record_each_row_once(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.declare(spark.range(0).schema, ["id"])
+    for batch in range(6):
+        table.append(spark.range(batch, 60, 6))
+    (extent,) = VersionLog(Folder(spark, tmp_path)).newest()["extents"].values()
+    assert extent == {"lowest": 0, "highest": 59, "n_rows": 60}
+
+
 def test_fifty_appends_leave_few_folders_and_a_search_opens_only_one(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.declare(spark.range(0).schema, ["id"])

@@ -76,6 +76,17 @@ def test_leaders_are_added_overtaken_and_retracted(spark, feed):
         assert rows(feed.stored().read().select("primary_bfoe")) == list(zip(leaders))
 
 
+def test_batches_of_repeats_or_of_no_lines_add_nothing_and_lose_nothing(spark, feed):
+    def lines(*ids: int):
+        return frame_of(spark, SCHEMAS["student_load"].ddl, *((line_id, *[None] * 9) for line_id in ids))
+
+    for number, ids in enumerate([(), (4, 9, 4), (9, 4), (), (1, 6, 9, 12, 12), (12, 1)]):
+        pq.write_table(lines(*ids).toArrow(), f"{feed.inbox}/{number}.parquet")
+        load.store_lines_once(feed).awaitTermination()
+    assert rows(feed.stored().read()) == rows(lines(1, 4, 6, 9, 12))
+    assert len(feed.stored().live_folders()) == 2
+
+
 def test_lines_without_an_id_stop_the_job_instead_of_collapsing(awkward_dir, feed):
     lines = pq.read_table(f"{awkward_dir}/student_load.parquet")
     pq.write_table(lines.drop_columns("line_id"), f"{feed.inbox}/1.parquet")
