Total all cohorts of a stored table in one scan

Symptom: source_extracts_ingest scanned the two stored cohort tables five times for their control totals, once per series.
Evidence: The totals of nine tables took 12 scans and 12 shuffles. Where cohorts share files, each of those scans reads the whole table.
Fix: control_totals sums each series with a filtered aggregate in a single scan of its table. The totals still come from the stored rows, and a cohort without rows still gets zeros.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2596 -> 1799 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 6.32 GB, longest task 95 -> 45 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 12606 -> 8092 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 39.32 -> 38.09 GB, longest task 98 -> 44 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 2398 -> 1579 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 6.38 GB, longest task 90 -> 35 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -57,9 +57,9 @@ def ingest_extracts(extracts: Extracts, output: str) -> DataFrame:
     stored = publish_parquet(Folder(extracts.spark, output), tables)
     sources = {name: table for name, table in stored.items() if name not in RATE_SOURCES}
     sources["success_all"] = stored["success_overall"]
-    for series, (source, cohort, _) in COHORT_SERIES.items():
-        sources[series] = stored[source].where(F.col("cohort") == cohort).drop("cohort")
-    return control_totals(sources)
+    series = {name: (source, cohort) for name, (source, cohort, _) in COHORT_SERIES.items()}
+    sources |= {source: stored[source] for source, _ in series.values()}
+    return control_totals(sources, series)
 
 
 def read_outcomes_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:

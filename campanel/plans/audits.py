@@ -59,18 +59,27 @@ def check_load_lines(lines: DataFrame, providers: DataFrame) -> DataFrame:
     return marked.withColumn("reasons", reasons).drop("_unknown")
 
 
-def control_totals(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Per source and column: rows, nulls, and the sum of its numbers or text lengths, to reconcile with the sender."""
+def control_totals(sources: Mapping[str, DataFrame], series: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Per source and column: rows, nulls, and the sum of its numbers or text lengths, to reconcile with the sender.
+
+    `series` names pairs of a source and a value of its `cohort`. These are reported in its place, all from one scan.
+    """
     amounts = {"string": "length(`{}`)", "int": "`{}`", "bigint": "`{}`", "double": "`{}`"}
-    names = ("column_name", "n_rows", "n_missing", "control_total")
+    names = ("source_name", "column_name", "n_rows", "n_missing", "control_total")
     totals = []
     for source_name, table in sources.items():
+        parts = {name: f"cohort = '{cohort}'" for name, (of, cohort) in (series or {}).items() if of == source_name}
+        reported = table.drop("cohort").dtypes if parts else table.dtypes
         entries = []
-        for column, kind in table.dtypes:
-            summed = f"coalesce(sum(double({amounts[kind].format(column)})), 0)" if kind in amounts else "double(NULL)"
-            entries.append(f"struct('{column}', count(*), count(*) - count(`{column}`), {summed})")
+        for name, condition in (parts or {source_name: "true"}).items():
+            only = f"FILTER (WHERE {condition})"
+            for column, kind in reported:
+                counts = f"count(*) {only}, count(*) {only} - count(`{column}`) {only}"
+                amount = amounts.get(kind, "").format(column)
+                summed = f"coalesce(sum(double({amount})) {only}, 0)" if amount else "double(NULL)"
+                entries.append(f"struct('{name}', '{column}', {counts}, {summed})")
         columns = table.selectExpr(f"array({', '.join(entries)}) AS columns")
-        totals.append(columns.select(F.lit(source_name).alias("source_name"), F.inline("columns").alias(*names)))
+        totals.append(columns.select(F.inline("columns").alias(*names)))
     return stack(totals)
 
 

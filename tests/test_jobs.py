@@ -67,6 +67,25 @@ def test_strict_setting_fails_on_an_unreadable_year(extracts, tmp_path):
         publish.publish_analysis_table(extracts, str(tmp_path), strict_years=True)
 
 
+def test_each_stored_table_is_scanned_once_for_its_control_totals(spark, empty_dir, tmp_path, capsys):
+    rates = [("k", "domestic", 1.5), ("k", "domestic", 1.5), (None, "domestic", None), ("ké", "overall", float("nan"))]
+    unlisted = [("k", "Domestic", 8.0), ("k", None, 8.0)]
+    attrition = frame_of(spark, SCHEMAS["attrition_cohorts"].ddl, *rates, *unlisted)
+    totals = ingest.ingest_extracts(Extracts(spark, empty_dir, {"attrition_cohorts": attrition}), str(tmp_path))
+    totals.explain()
+    n_scans = capsys.readouterr().out.count("FileScan")
+
+    assert rows(totals.where("source_name LIKE 'attrition%'")) == [
+        ("attrition_all", "attrition_rate", 1, 1, 0),
+        ("attrition_all", "code_year", 1, 0, 2),
+        ("attrition_dom", "attrition_rate", 3, 1, 3),
+        ("attrition_dom", "code_year", 3, 1, 2),
+        ("attrition_int", "attrition_rate", 0, 0, 0),
+        ("attrition_int", "code_year", 0, 0, 0),
+    ]
+    assert (totals.count(), n_scans) == (59, len(ingest.SOURCE_TABLES))
+
+
 def test_files_in_a_folder_are_ingested_like_files_in_a_table(spark, extracts, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()
