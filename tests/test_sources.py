@@ -143,6 +143,26 @@ def test_faults_in_free_text_are_reported_at_once(spark, tmp_path, content, faul
         read_csv(spark, write_files(tmp_path, {"a.csv": content}), FREE_NOTES)
 
 
+def test_plain_lines_are_told_apart_before_any_pattern_is_tried(spark, tmp_path, capsys):
+    # Per line: whether it is blank, and whether it ends inside quotes if it begins outside or inside them.
+    flags = {
+        "": (True, False, True),
+        " \t\x00\r": (True, False, True),
+        " a": (False, False, True),
+        "!": (False, False, True),
+        "\xa0": (False, False, True),
+        'a",b': (False, False, False),
+        'a""b': (False, False, True),
+        'a,"b': (False, True, False),
+    }
+    lines = csv_records.read_lines(spark, write_files(tmp_path, {"a.csv": "\n".join(flags)}))
+    found = lines.select("value", "blank", "inside_from_outside", "inside_from_inside").collect()
+    assert {line.value: line[1:] for line in found} == flags
+    lines.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"< !\) AND RLIKE", plan) and re.search(r'NOT Contains\(value#\d+, "\) OR', plan)
+
+
 def test_looking_for_headers_sorts_no_data_lines(spark, tmp_path, capsys):
     csv_files._file_layouts(spark, write_files(tmp_path, {"a.csv": "id,note\n1,x\n"}), NOTES, None).explain()
     first_stage = capsys.readouterr().out.rpartition("Exchange")[2]
